@@ -257,7 +257,7 @@ WHERE r % 2 = 0
 """
 
 
-def hourly_counts(df: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_count_frame(df: DataFrame, watermark: str | None = None) -> DataFrame:
     """Readings per sensor and UTC hour of event time (batch or stream)."""
     rt = W.event_time(df.where(F.col("ts").isNotNull()))
     return W.window_aggregate(rt, ["id"], "rt", "1 hour", [F.count(F.lit(1)).alias("cnt")],
@@ -266,7 +266,7 @@ def hourly_counts(df: DataFrame, watermark: str | None = None) -> DataFrame:
 
 def hourly_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The result a restartable streaming hourly count must reach: the batch count."""
-    return hourly_counts(readings(spark, base_dir).select("id", "ts"))
+    return hourly_count_frame(readings(spark, base_dir).select("id", "ts"))
 
 
 HOURLY_COUNTS_SQL = """
