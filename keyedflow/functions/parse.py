@@ -1,17 +1,20 @@
 """Validation and typing of reading messages that arrive as CSV or JSON text.
 
-Each parser returns a struct ``(id, ts, temp, reason)``; ``reason`` is null exactly
-when the payload is a valid reading. Rules shared by both formats:
+``parse_csv`` and ``parse_json`` add a struct column ``(id, ts, temp, reason)``;
+``reason`` is null exactly when the payload is a valid reading. Rules shared by
+both formats:
 
 * ``ts`` is an optional minus sign followed by ASCII digits and must fit in 64 bits;
 * ``temp`` is a decimal number, optionally in exponent form, or ``NaN``.
 
-All checks are native column expressions, so parsing stays inside whole-stage codegen.
+All checks are native column expressions. Parsing runs in stages (split or JSON
+parse once, then typing, then the verdict) so no regular expression or JSON parse
+is evaluated more than once per message.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import split_keep_inner
@@ -23,58 +26,73 @@ SPACES = r"^ +| +$"
 JSON_READING_SCHEMA = "id STRING, ts STRING, temp STRING, _corrupt STRING"
 
 
-def _strip_spaces(text: Column) -> Column:
-    return F.regexp_replace(text, SPACES, "")
-
-
 def to_ts(text: Column, allow_spaces: bool = False) -> Column:
     """Text to bigint when it is ``-?digits`` within 64 bits, else null."""
-    text = _strip_spaces(text) if allow_spaces else text
+    text = F.regexp_replace(text, SPACES, "") if allow_spaces else text
     return F.when(text.rlike(TS_PATTERN), text.try_cast("bigint"))
 
 
 def to_temp(text: Column) -> Column:
     """Text to double when it is a decimal, exponent form or NaN (spaces around allowed)."""
-    text = _strip_spaces(text)
+    text = F.regexp_replace(text, SPACES, "")
     return F.when(text.rlike(TEMP_PATTERN), text.try_cast("double"))
 
 
-def _reading(id_col: Column, ts: Column, temp: Column, reason: Column) -> Column:
-    return F.struct(id_col.alias("id"), ts.alias("ts"), temp.alias("temp"), reason.alias("reason"))
-
-
-def parse_csv_reading(payload: Column | str) -> Column:
-    """Parse ``id,ts,temp[,extra...]`` text; extra fields are ignored."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    fields = split_keep_inner(payload, ",")
-    id_txt, ts_txt, temp_txt = fields.getItem(0), fields.getItem(1), fields.getItem(2)
-    ts = to_ts(ts_txt)
-    temp = to_temp(temp_txt)
-    reason = (F.when(payload.isNull(), F.lit("null payload"))
-              .when(F.size(fields) < 3, F.lit("fewer than three fields"))
-              .when(ts.isNull(), F.lit("bad ts"))
-              .when(temp.isNull(), F.lit("bad temp")))
+def _verdict(df: DataFrame, out: str, id_col: Column, reason: Column) -> DataFrame:
     ok = reason.isNull()
-    return _reading(F.when(ok, id_txt), F.when(ok, ts), F.when(ok, temp), reason)
+    return df.withColumn(out, F.struct(
+        F.when(ok, id_col).alias("id"), F.when(ok, F.col("_ts")).alias("ts"),
+        F.when(ok, F.col("_temp")).alias("temp"), reason.alias("reason")))
 
 
-def parse_json_reading(payload: Column | str, require_all: bool = False) -> Column:
+def parse_csv(df: DataFrame, payload: str = "payload", out: str = "r") -> DataFrame:
+    """Parse ``id,ts,temp[,extra...]`` text; extra fields are ignored."""
+    staged = (df.withColumn("_f", split_keep_inner(payload, ","))
+              .withColumn("_ts", to_ts(F.get(F.col("_f"), 1)))
+              .withColumn("_temp", to_temp(F.get(F.col("_f"), 2))))
+    reason = (F.when(F.col(payload).isNull(), F.lit("null payload"))
+              .when(F.size("_f") < 3, F.lit("fewer than three fields"))
+              .when(F.col("_ts").isNull(), F.lit("bad ts"))
+              .when(F.col("_temp").isNull(), F.lit("bad temp")))
+    return _verdict(staged, out, F.get(F.col("_f"), 0), reason).drop("_f", "_ts", "_temp")
+
+
+def parse_json(df: DataFrame, payload: str = "payload", out: str = "r",
+               require_all: bool = False) -> DataFrame:
     """Parse a JSON object with ``id``, ``ts`` and ``temp`` given as strings or numbers.
 
     Values are read as text and converted afterwards, so quoted numbers work. With
     ``require_all`` a missing field rejects the message; otherwise it stays null.
     """
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    obj = F.from_json(payload, JSON_READING_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    trimmed = F.trim(payload)
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & obj.isNotNull() & obj["_corrupt"].isNull()
-    ts = to_ts(obj["ts"], allow_spaces=True)
-    temp = to_temp(obj["temp"])
-    missing = obj["id"].isNull() | obj["ts"].isNull() | obj["temp"].isNull()
-    reason = (F.when(payload.isNull(), F.lit("null payload"))
+    p = F.col(payload)
+    staged = df.withColumn("_j", F.from_json(p, JSON_READING_SCHEMA,
+                                             {"columnNameOfCorruptRecord": "_corrupt"}))
+    staged = (staged.withColumn("_ts", to_ts(F.col("_j.ts"), allow_spaces=True))
+              .withColumn("_temp", to_temp(F.col("_j.temp"))))
+    j = F.col("_j")
+    trimmed = F.trim(p)
+    is_object = (trimmed.startswith("{") & trimmed.endswith("}") & j.isNotNull()
+                 & j["_corrupt"].isNull())
+    missing = j["id"].isNull() | j["ts"].isNull() | j["temp"].isNull()
+    reason = (F.when(p.isNull(), F.lit("null payload"))
               .when(~is_object, F.lit("not a JSON object"))
               .when(F.lit(require_all) & missing, F.lit("missing field"))
-              .when(obj["ts"].isNotNull() & ts.isNull(), F.lit("bad ts"))
-              .when(obj["temp"].isNotNull() & temp.isNull(), F.lit("bad temp")))
-    ok = reason.isNull()
-    return _reading(F.when(ok, obj["id"]), F.when(ok, ts), F.when(ok, temp), reason)
+              .when(j["ts"].isNotNull() & F.col("_ts").isNull(), F.lit("bad ts"))
+              .when(j["temp"].isNotNull() & F.col("_temp").isNull(), F.lit("bad temp")))
+    return _verdict(staged, out, j["id"], reason).drop("_j", "_ts", "_temp")
+
+
+def parse_by_topic(df: DataFrame, formats: dict[str, str], topic: str = "topic_name",
+                   payload: str = "payload", out: str = "r") -> DataFrame:
+    """Parse each message by its topic's format (``"csv"`` or ``"json"``, all fields
+    required); messages of other topics are rejected as ``unknown topic``."""
+    csv_topics = [t for t, f in formats.items() if f == "csv"]
+    json_topics = [t for t, f in formats.items() if f == "json"]
+    a = parse_csv(df, payload, "_rc")
+    b = parse_json(a, payload, "_rj", require_all=True)
+    unknown = F.struct(F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("ts"),
+                       F.lit(None).cast("double").alias("temp"), F.lit("unknown topic").alias("reason"))
+    t = F.col(topic)
+    r = (F.when(t.isin(csv_topics), F.col("_rc")).when(t.isin(json_topics), F.col("_rj"))
+         .otherwise(unknown))
+    return b.withColumn(out, r).drop("_rc", "_rj")

@@ -18,6 +18,14 @@ def first_copies(df: DataFrame, cols: list[str], order: str = "seq") -> DataFram
     return df.groupBy(*cols).agg(F.min(order).alias(order)).select(order, *cols)
 
 
-def distinct_messages(df: DataFrame, identity: tuple[str, ...] = ("topic_name", "part_no", "msg_offset")) -> DataFrame:
-    """One row per queue message; replayed copies are equal in every column."""
-    return df.dropDuplicates(list(identity))
+def distinct_messages(df: DataFrame, identity: tuple[str, ...] = ("topic_name", "part_no", "msg_offset"),
+                      watermark: str | None = None) -> DataFrame:
+    """One row per queue message.
+
+    Replayed copies are equal in every column, so a plain ``distinct`` over the
+    projected columns is exact; it runs as a hash aggregate with map-side
+    de-duplication. On a stream, state is bounded by a watermark on ``msg_time``.
+    """
+    if df.isStreaming:
+        return df.withWatermark("msg_time", watermark or "2 hours").dropDuplicatesWithinWatermark(list(identity))
+    return df.distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.parse import parse_csv_reading, parse_json_reading
+from keyedflow.functions.parse import parse_by_topic, parse_csv, parse_json
 from keyedflow.functions.text import split_keep_inner
 from keyedflow.operators import routing as RT
 from keyedflow.operators.dedup import distinct_messages
@@ -23,7 +23,7 @@ HOT_SENSOR = "th_ctr_000000"
 
 def _topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     msgs = feed_messages(spark, base_dir).where(F.col("topic_name") == F.lit(topic))
-    return distinct_messages(msgs)
+    return distinct_messages(msgs.select("topic_name", "part_no", "msg_offset", "payload"))
 
 
 def feed_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ FEED_REPLAY_DEDUP_SQL = "SELECT DISTINCT * FROM feed_messages"
 
 def parsed_csv(msgs: DataFrame) -> DataFrame:
     """CSV messages with their parse result ``r`` (id, ts, temp, reason)."""
-    return msgs.withColumn("r", parse_csv_reading("payload"))
+    return parse_csv(msgs, "payload", "r")
 
 
 def accepted_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ SELECT part_no, msg_offset, id, temp FROM ({_CSV_PARSED_SQL}) WHERE id = '{HOT_S
 
 def json_topic_sensor_filter(spark: SparkSession, base_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
     """JSON readings (numbers may be quoted) of one sensor, typed after reading as text."""
-    p = _topic(spark, base_dir, JSON_TOPIC).withColumn("r", parse_json_reading("payload"))
+    p = parse_json(_topic(spark, base_dir, JSON_TOPIC), "payload", "r")
     ok = p.where(F.col("r.reason").isNull() & (F.col("r.id") == F.lit(sensor)))
     return ok.select("part_no", "msg_offset", "r.id", "r.temp")
 
@@ -97,8 +97,8 @@ def reading_string_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = _topic(spark, base_dir, CSV_TOPIC).where(F.col("payload").isNotNull())
     fields = msgs.select("part_no", "msg_offset", split_keep_inner("payload", ",").alias("f"))
     return fields.where(F.size("f") >= 3).select(
-        "part_no", "msg_offset", F.col("f")[0].alias("id"), F.col("f")[1].alias("ts"),
-        F.col("f")[2].alias("temp"))
+        "part_no", "msg_offset", F.get(F.col("f"), 0).alias("id"), F.get(F.col("f"), 1).alias("ts"),
+        F.get(F.col("f"), 2).alias("temp"))
 
 
 READING_STRING_DOCS_SQL = """
@@ -131,14 +131,9 @@ SELECT 'topic' AS origin, part_no, msg_offset AS pos, id, ts, temp FROM ({_CSV_P
 
 def parse_feed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message of both topics validated and typed, with a reason for rejects."""
-    msgs = distinct_messages(feed_messages(spark, base_dir))
-    topic = F.col("topic_name")
-    r = (F.when(topic == F.lit(CSV_TOPIC), parse_csv_reading("payload"))
-         .when(topic == F.lit(JSON_TOPIC), parse_json_reading("payload", require_all=True))
-         .otherwise(F.struct(F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("ts"),
-                             F.lit(None).cast("double").alias("temp"),
-                             F.lit("unknown topic").alias("reason"))))
-    p = msgs.withColumn("r", r)
+    msgs = distinct_messages(feed_messages(spark, base_dir).select(
+        "topic_name", "part_no", "msg_offset", "payload"))
+    p = parse_by_topic(msgs, {CSV_TOPIC: "csv", JSON_TOPIC: "json"})
     return p.select("topic_name", "part_no", "msg_offset", F.col("r.reason").isNull().alias("valid"),
                     "r.id", "r.ts", "r.temp", "r.reason")
 
