@@ -110,6 +110,28 @@ WHERE rank <= 2
 """
 
 
+def keyed_process_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A general keyed function over readings in arrival order: keyed state (a count),
+    the main output and a ``low`` side output, both tagged in one frame.
+
+    The batch form replays each sensor's rows in ``seq`` order; the streaming form
+    runs the same fold with ``transformWithState`` (``streaming.keyed.keyed_fold``).
+    """
+    from keyedflow.operators.replay import replay_fold
+    from keyedflow.streaming.folds import TaggedCounter
+    df = readings(spark, base_dir).select("seq", "id", "ts", "temp")
+    return replay_fold(df, "id", ["seq"], TaggedCounter())
+
+
+KEYED_PROCESS_FUNCTION_SQL = """
+WITH c AS (SELECT seq, id, ts, temp, row_number() OVER (PARTITION BY id ORDER BY seq) AS cnt FROM readings)
+SELECT 'main' AS tag, seq, id, ts, temp, cnt FROM c
+UNION ALL
+SELECT 'low' AS tag, seq, id, CAST(NULL AS BIGINT) AS ts, temp, cnt FROM c
+WHERE temp IS NULL OR (lower(CAST(temp AS VARCHAR)) = 'nan') OR NOT temp > 30
+"""
+
+
 SITE_PATTERN = r"^th_([a-z]+)_"
 
 

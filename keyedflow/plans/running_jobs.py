@@ -160,6 +160,25 @@ def no_drop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.no_drop_alerts(readings(spark, base_dir).select("seq", "id", "temp", "pt"))
 
 
+def sensor_silence_gaps(spark: SparkSession, base_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Per sensor, the silences between consecutive arrivals longer than ``gap_seconds``:
+    ``(id, seq, gap_start, gap_end, gap_seconds)``, where ``seq`` is the reading that
+    ended the silence. Consecutive means adjacent in arrival order (``seq``)."""
+    df = readings(spark, base_dir).select("seq", "id", "pt")
+    with_prev = R.previous_value(df, "id", "pt", "seq", "gap_start")
+    gap = (F.unix_micros("pt") - F.unix_micros("gap_start")) / F.lit(1_000_000.0)
+    return (with_prev.where(gap > F.lit(gap_seconds))
+            .select("id", "seq", "gap_start", F.col("pt").alias("gap_end"), gap.alias("gap_seconds")))
+
+
+SENSOR_SILENCE_GAPS_SQL = """
+SELECT id, seq, gap_start, pt AS gap_end,
+       (epoch_us(pt) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM (SELECT seq, id, pt, lag(pt) OVER (PARTITION BY id ORDER BY seq) AS gap_start FROM readings)
+WHERE (epoch_us(pt) - epoch_us(gap_start)) / 1000000.0 > 60
+"""
+
+
 def delayed_followups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading at once and a follow-up from a timer 5 s after its arrival."""
     return A.delayed_followups(readings(spark, base_dir).select("seq", "id", "pt"))
