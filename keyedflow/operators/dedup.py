@@ -18,14 +18,19 @@ def first_copies(df: DataFrame, cols: list[str], order: str = "seq") -> DataFram
     return df.groupBy(*cols).agg(F.min(order).alias(order)).select(order, *cols)
 
 
-def distinct_messages(df: DataFrame, identity: tuple[str, ...] = ("topic_name", "part_no", "msg_offset"),
-                      watermark: str | None = None) -> DataFrame:
+def distinct_messages(df: DataFrame, identity: tuple[str, ...] = ("topic_name", "part_no", "msg_offset")) -> DataFrame:
     """One row per queue message.
 
-    Replayed copies are equal in every column, so a plain ``distinct`` over the
-    projected columns is exact; it runs as a hash aggregate with map-side
-    de-duplication. On a stream, state is bounded by a watermark on ``msg_time``.
+    Replayed copies are equal in every column, so on a table a plain ``distinct``
+    over the projected columns is exact; it runs as a hash aggregate with map-side
+    de-duplication. On a stream, offsets rise within a partition, so a message at
+    or below its partition's high-water offset is a replay: the state is one offset
+    per partition, and a lagging partition loses nothing (a time watermark would
+    drop its messages as late).
     """
     if df.isStreaming:
-        return df.withWatermark("msg_time", watermark or "2 hours").dropDuplicatesWithinWatermark(list(identity))
+        from keyedflow.streaming.folds import HighWaterDedup
+        from keyedflow.streaming.keyed import keyed_fold
+        topic, part, offset = identity
+        return keyed_fold(df, [topic, part], [offset], HighWaterDedup(df.schema, offset))
     return df.distinct()

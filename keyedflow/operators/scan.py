@@ -11,8 +11,9 @@ This module splits the work instead:
 1. ``plan_buckets`` counts rows per key. Keys with more rows than
    ``rows_per_bucket`` are cut into ranges of a numeric order column (the bucket),
    each holding about ``rows_per_bucket`` rows. Other keys keep one bucket. The
-   table of split keys has at most ``rows / rows_per_bucket`` rows, so it is
-   broadcast when it is below ``broadcast_rows`` and shuffle-joined otherwise.
+   table of split keys has at most ``rows / rows_per_bucket`` rows; up to
+   ``broadcast_rows`` of them are fetched in the same job and broadcast, and a
+   larger table is shuffle-joined instead.
 2. ``running`` evaluates each measure with a window over ``(key, bucket)``, then
    adds the carry: the same aggregate over all earlier buckets of the key, taken
    from a small table of bucket totals (one row per split bucket).
@@ -23,13 +24,14 @@ structs, which give "the value of the latest row" or "the row holding the maximu
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
-BROADCAST_ROWS = 1 << 20
+# Largest split-key or carry table that is broadcast (rows); beyond it, shuffle joins.
+BROADCAST_ROWS = 200_000
 BUCKET = "_bkt"
 HOT = "_hot"
 
@@ -42,7 +44,6 @@ class BucketPlan:
     keys: list[str]
     split: bool
     n_buckets: int = 1
-    stats: DataFrame | None = field(default=None, repr=False)
 
 
 @dataclass
@@ -96,20 +97,22 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
     stats = per_key.select(*[F.col(k).alias("_k_" + k) for k in keys], F.col("_lo"),
                            width.cast("long").alias("_w"),
                            (F.floor((F.col("_hi") - F.col("_lo")) / width) + 1).cast("long").alias("_nb"))
-    stats = stats.cache()
-    summary = stats.agg(F.count(F.lit(1)).alias("hot"), F.sum("_nb").alias("nb")).first()
-    n_hot = int(summary["hot"]) if summary else 0
-    if n_hot == 0:
-        stats.unpersist()
+    # One job: at most broadcast_rows + 1 split keys come back to the driver.
+    hot = stats.limit(broadcast_rows + 1).collect()
+    if not hot:
         return BucketPlan(df.withColumn(BUCKET, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)),
                           keys, False)
-    side = F.broadcast(stats) if n_hot <= broadcast_rows else stats
-    joined = df.join(side, _null_safe_on(df, stats, keys, "_k_"), "left")
+    if len(hot) <= broadcast_rows:
+        side = F.broadcast(df.sparkSession.createDataFrame(hot, stats.schema))
+        n_buckets = sum(r["_nb"] for r in hot)
+    else:
+        side, n_buckets = stats, broadcast_rows + 1
+    joined = df.join(side, _null_safe_on(df, side, keys, "_k_"), "left")
     bucket = F.coalesce(F.floor((order_num - F.col("_lo")) / F.col("_w")).cast("long"),
                         F.lit(0).cast("long"))
     out = (joined.withColumn(BUCKET, bucket).withColumn(HOT, F.col("_w").isNotNull())
            .drop(*["_k_" + k for k in keys], "_lo", "_w", "_nb"))
-    return BucketPlan(out, keys, True, int(summary["nb"] or 0) + n_hot, stats)
+    return BucketPlan(out, keys, True, n_buckets + len(hot))
 
 
 def _combine(agg: str, carry: Column, within: Column) -> Column:
@@ -174,7 +177,7 @@ def _drop_plan(df: DataFrame) -> DataFrame:
 
 def replan(plan: BucketPlan, df: DataFrame) -> BucketPlan:
     """The same bucket plan over ``df``, the output of ``running(..., keep_plan=True)``."""
-    return BucketPlan(df, plan.keys, plan.split, plan.n_buckets, plan.stats)
+    return BucketPlan(df, plan.keys, plan.split, plan.n_buckets)
 
 
 def drop_plan(df: DataFrame) -> DataFrame:

@@ -296,3 +296,28 @@ class TaggedCounter(Fold):
         if t is None or _nan(t) or not t > self.limit:
             out.append(("low", row["seq"], key, None, t, n))
         return (n,), out
+
+
+class HighWaterDedup(Fold):
+    """Drops replayed queue messages with one offset of state per partition.
+
+    Offsets rise within a partition, so a message at or below the partition's
+    high-water offset was already delivered. Keyed by (topic, partition); emits
+    the message rows unchanged.
+    """
+
+    def __init__(self, schema: T.StructType, offset: str = "msg_offset"):
+        self.offset = offset
+        self.names = [f.name for f in schema.fields]
+        self.state_schema = _schema(("hw", L))
+        self.output_schema = schema
+
+    def initial(self):
+        return (None,)
+
+    def step(self, key, state, row):
+        hw = state[0]
+        off = row[self.offset]
+        if hw is not None and off <= hw:
+            return state, []
+        return (off,), [tuple(row[c] for c in self.names)]

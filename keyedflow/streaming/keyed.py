@@ -29,7 +29,7 @@ class FoldProcessor(StatefulProcessor):
         self.state = handle.getValueState("acc", self.fold.state_schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        k = key[0] if isinstance(key, tuple) else key
+        k = key[0] if isinstance(key, tuple) and len(key) == 1 else key
         batch = sorted(rows, key=lambda r: tuple(r[c] for c in self.order))
         st = tuple(self.state.get()) if self.state.exists() else self.fold.initial()
         out = []
@@ -44,9 +44,11 @@ class FoldProcessor(StatefulProcessor):
         pass
 
 
-def keyed_fold(df: DataFrame, key: str, order: list[str], fold: Fold) -> DataFrame:
-    """Run ``fold`` per ``key`` on a batch or streaming DataFrame (append output)."""
-    return (df.groupBy(key).transformWithState(
+def keyed_fold(df: DataFrame, key: str | list[str], order: list[str], fold: Fold) -> DataFrame:
+    """Run ``fold`` per ``key`` (a column or a list of columns; the fold then gets a
+    tuple) on a batch or streaming DataFrame (append output)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return (df.groupBy(*keys).transformWithState(
         FoldProcessor(fold, order), fold.output_schema, "Append", "None"))
 
 
@@ -138,3 +140,39 @@ def event_deadline_stream(df: DataFrame, key: str = "id", seconds: int = 10,
     """Streaming event-time deadlines; needs an ``rt`` event-time column."""
     return (df.withWatermark("rt", delay).groupBy(key).transformWithState(
         DeadlineProcessor(seconds), "id string, deadline timestamp", "Append", "EventTime"))
+
+
+class FollowupProcessor(StatefulProcessor):
+    """Emits each row at once and, per key, one follow-up when a processing-time
+    timer set ``seconds`` after the row's arrival fires (equal instants share a timer)."""
+
+    def __init__(self, seconds: int = 5):
+        self.ms = seconds * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        import datetime as dt
+        now = timerValues.getCurrentProcessingTimeInMs()
+        k = key[0] if isinstance(key, tuple) else key
+        self.handle.registerTimer(now + self.ms)
+        for r in rows:
+            yield Row(id=k, kind="row", at=dt.datetime.fromtimestamp(now / 1000, dt.timezone.utc),
+                      seq=r["seq"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        import datetime as dt
+        k = key[0] if isinstance(key, tuple) else key
+        at = expiredTimerInfo.getExpiryTimeInMs()
+        yield Row(id=k, kind="timer", at=dt.datetime.fromtimestamp(at / 1000, dt.timezone.utc), seq=None)
+
+    def close(self) -> None:
+        pass
+
+
+def delayed_followup_stream(df: DataFrame, key: str = "id", seconds: int = 5) -> DataFrame:
+    """Streaming follow-ups with processing-time timers."""
+    return df.groupBy(key).transformWithState(
+        FollowupProcessor(seconds), "id string, kind string, at timestamp, seq long",
+        "Append", "ProcessingTime")

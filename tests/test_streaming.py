@@ -138,3 +138,55 @@ def test_daily_summary_same_function_on_stream(spark):
     table = latest_per_key(read_batches(spark, out), ["id", "window_start"])
     _same_rows(table.select("id", "window_start", "window_end", "cnt", "temp_sum"),
                windows_jobs.daily_sensor_summary(spark, BASE))
+
+
+def _messages_stream(spark, inbox):
+    from keyedflow.sources.tables import FEED_MESSAGES_SCHEMA
+    return spark.readStream.schema(FEED_MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .parquet(os.path.join(inbox, "*"))
+
+
+def test_route_pipeline_restart(spark):
+    from keyedflow.plans import feed_jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "feed_messages", "msg_offset", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        return SJ.start_route_high_low(_messages_stream(spark, inbox), out, ckpt, feed_jobs.CSV_TOPIC)
+    _run_twice(start, staging, inbox)
+    high = read_batches(spark, os.path.join(out, "high")).drop("batch_id").withColumn("route", F.lit("high"))
+    low = read_batches(spark, os.path.join(out, "low")).drop("batch_id").withColumn("route", F.lit("low"))
+    _same_rows(high.unionByName(low), feed_jobs.feed_route_high_low(spark, BASE))
+    quarantine = read_batches(spark, os.path.join(out, "quarantine"))
+    parsed = feed_jobs.parse_feed_readings(spark, BASE).where(
+        f"topic_name = '{feed_jobs.CSV_TOPIC}' AND NOT valid")
+    assert quarantine.count() == parsed.count()
+
+
+def test_word_doc_upsert_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "word_lines", "line_id", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        lines = spark.readStream.schema(WORD_LINES_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(inbox, "*"))
+        return SJ.start_word_doc_upsert(spark, lines, out, ckpt)
+    _run_twice(start, staging, inbox)
+    docs = latest_per_key(read_batches(spark, out), ["word"])
+    _same_rows(docs, word_jobs.word_count_doc_upsert(spark, BASE))
+
+
+def test_latest_temps_stream(spark):
+    from keyedflow.plans import reading_jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "readings", "seq", 3, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        stream = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(inbox, "*"))
+        return SJ.start_latest_temps(stream, out, ckpt)
+    _run_twice(start, staging, inbox)
+    _same_rows(SJ.latest_temps_state(spark, BASE, out), reading_jobs.latest_temp_upsert(spark, BASE))
