@@ -190,3 +190,57 @@ def test_latest_temps_stream(spark):
         return SJ.start_latest_temps(stream, out, ckpt)
     _run_twice(start, staging, inbox)
     _same_rows(SJ.latest_temps_state(spark, BASE, out), reading_jobs.latest_temp_upsert(spark, BASE))
+
+
+def _one_row_files(rows: list[tuple], folder: str) -> None:
+    """Made-up readings written one row per Parquet file, in arrival order."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    os.makedirs(folder)
+    for i, (seq, ts) in enumerate(rows):
+        path = os.path.join(folder, f"r{i:04d}.parquet")
+        pq.write_table(pa.table({"seq": [seq], "id": ["a"], "ts": [ts], "temp": [1.0]}), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+
+def _lateness_run(spark, times, size, slide):
+    from keyedflow.streaming.lateness import lateness_stream
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox = os.path.join(root, "in")
+    _one_row_files([(i + 1, t) for i, t in enumerate(times)], inbox)
+    stream = spark.readStream.schema("seq long, id string, ts long, temp double") \
+        .option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = os.path.join(root, "out")
+    SJ._start(lateness_stream(stream, size=size, slide=slide), os.path.join(root, "ckpt"), None,
+              sink_path=out).awaitTermination(600)
+    return spark.read.parquet(out)
+
+
+def test_tumbling_lateness_stream(spark):
+    res = _lateness_run(spark, [100, 104, 107, 103, 109, 102, 106], 5, 5)
+    wins = res.where("kind = 'window'").groupBy("window_start").agg(F.max("cnt").alias("cnt"),
+                                                                    F.max("emits").alias("late_emits"))
+    assert sorted(map(tuple, wins.collect())) == [(100, 3, 1), (105, 3, 0)]
+    assert [r.ts for r in res.where("kind = 'late'").collect()] == [102]
+
+
+def test_sliding_lateness_stream(spark):
+    res = _lateness_run(spark, [100, 109, 102, 114, 103], 10, 5)
+    assert [r.ts for r in res.where("kind = 'late'").collect()] == [103]
+    wins = dict(res.where("kind = 'window'").groupBy("window_start").agg(F.max("cnt")).collect())
+    assert wins[95] == 1 and wins[100] == 3
+
+
+def test_event_time_count_stream(spark):
+    from keyedflow.streaming.lateness import event_time_count_stream
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox = os.path.join(root, "in")
+    # Order values 1, 2, 2, 3, 4, 5 arrive out of order; a far-future row closes the input.
+    _one_row_files([(1, 2), (2, 1), (3, 2), (4, 4), (5, 3), (6, 5), (7, 10_000)], inbox)
+    stream = spark.readStream.schema("seq long, id string, ts long, temp double") \
+        .option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = os.path.join(root, "out")
+    SJ._start(event_time_count_stream(stream, delay=1), os.path.join(root, "ckpt"), None,
+              sink_path=out).awaitTermination(600)
+    got = sorted((r.ts, r.cnt) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 1), (2, 3), (2, 3), (3, 4), (4, 5), (5, 6)]
