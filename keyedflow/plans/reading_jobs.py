@@ -180,6 +180,12 @@ def readings_csv_export(spark: SparkSession, base_dir: str, sensor: str = HOT_SE
     return RT.filter_equals(readings(spark, base_dir), "id", sensor).select("id", "temp")
 
 
+def export_readings_csv(spark: SparkSession, base_dir: str, out: str, sensor: str = HOT_SENSOR) -> None:
+    """Append one sensor's (id, temp) rows as headerless CSV files under ``out``."""
+    from keyedflow.sinks.files import write_csv
+    write_csv(readings_csv_export(spark, base_dir, sensor), out)
+
+
 READINGS_CSV_EXPORT_SQL = f"SELECT id, temp FROM readings WHERE id = '{HOT_SENSOR}'"
 
 
