@@ -43,6 +43,35 @@ def window_aggregate(df: DataFrame, keys: list[str], time_col: str, size: str,
                       *[c for c in out.columns if c not in keys and c != "w"])
 
 
+_MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+_PARTIAL = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+
+
+def sliding_panes(df: DataFrame, keys: list[str], t_num: Column | str, size: int, slide: int,
+                  aggs: dict[str, tuple[str, Column | str]], to_time=F.timestamp_seconds) -> DataFrame:
+    """Sliding windows ``[s, s + size)`` for every ``s`` divisible by ``slide``, computed
+    from panes: each key's rows are first aggregated per ``slide``-long pane (map-side
+    combined), then every pane's partial result is copied to the ``size / slide``
+    windows that contain it and merged. Rows are expanded after aggregation, not before.
+
+    ``t_num`` is a numeric time in the unit of ``size`` and ``slide``; ``aggs`` maps an
+    output name to (``count`` | ``sum`` | ``min`` | ``max``, column). ``to_time`` turns
+    window bounds back into timestamps.
+    """
+    if size % slide:
+        raise ValueError("size must be a multiple of slide")
+    t = F.col(t_num) if isinstance(t_num, str) else t_num
+    pane = (t - F.pmod(t, F.lit(slide))).alias("_pane")
+    partial = df.where(t.isNotNull()).groupBy(*keys, pane).agg(
+        *[_PARTIAL[kind](expr).alias(name) for name, (kind, expr) in aggs.items()])
+    starts = F.sequence(F.col("_pane") - F.lit(size - slide), F.col("_pane"), F.lit(slide))
+    expanded = partial.select(*keys, F.explode(starts).alias("_s"), *aggs)
+    merged = expanded.groupBy(*keys, "_s").agg(
+        *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()])
+    return merged.select(*keys, to_time(F.col("_s")).alias("window_start"),
+                         to_time(F.col("_s") + F.lit(size)).alias("window_end"), *aggs)
+
+
 def gapped_hop(df: DataFrame, key: str, ts_col: str, size: int, slide: int,
                aggs: list[Column]) -> DataFrame:
     """Windows ``[s, s + size)`` for every ``s`` divisible by ``slide`` with ``size < slide``.

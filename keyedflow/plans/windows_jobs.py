@@ -78,10 +78,9 @@ GROUP BY id, s
 
 
 def event_slide_counts(spark: SparkSession, base_dir: str, size: int = 30, slide: int = 5) -> DataFrame:
-    """Readings per sensor in sliding event-time windows (30 s every 5 s)."""
-    rt = W.event_time(_timed(spark, base_dir, "id", "ts"))
-    return W.window_aggregate(rt, ["id"], "rt", f"{size} seconds", [F.count(F.lit(1)).alias("cnt")],
-                              slide=f"{slide} seconds")
+    """Readings per sensor in sliding event-time windows (30 s every 5 s), from 5 s panes."""
+    return W.sliding_panes(_timed(spark, base_dir, "id", "ts"), ["id"], "ts", size, slide,
+                           {"cnt": ("count", F.lit(1))})
 
 
 EVENT_SLIDE_COUNTS_SQL = """
@@ -179,10 +178,12 @@ FROM (SELECT id, CAST(floor(epoch(pt) / 5) * 5 AS BIGINT) AS s FROM readings) GR
 
 
 def arrival_slide_counts(spark: SparkSession, base_dir: str, size: int = 30, slide: int = 5) -> DataFrame:
-    """Readings per sensor in sliding arrival-time windows (30 s every 5 s)."""
-    df = readings(spark, base_dir).select("id", "pt")
-    return W.window_aggregate(df, ["id"], "pt", f"{size} seconds", [F.count(F.lit(1)).alias("cnt")],
-                              slide=f"{slide} seconds")
+    """Readings per sensor in sliding arrival-time windows (30 s every 5 s), from 5 s panes
+    of arrival time in microseconds."""
+    df = readings(spark, base_dir).select("id", F.unix_micros("pt").alias("pt_us"))
+    us = 1_000_000
+    return W.sliding_panes(df, ["id"], "pt_us", size * us, slide * us, {"cnt": ("count", F.lit(1))},
+                           to_time=F.timestamp_micros)
 
 
 ARRIVAL_SLIDE_COUNTS_SQL = """
