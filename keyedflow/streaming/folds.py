@@ -163,17 +163,18 @@ class CountChangelog(Fold):
         return (n + 1,), out
 
 
-MICRO = 1_000_000
+# Exact mean accumulator: integers of ten-thousandths (as in operators.changelog).
+MEAN_SCALE = 10_000
 
 
 class MeanChangelog(Fold):
     """``(seq, is_add, id, temp_avg)``: the mean after each row, emitted when it changes.
 
-    The sum is kept exactly in millionths, so an unchanged mean is detected exactly.
+    The sum is kept exactly in ten-thousandths, so an unchanged mean is detected exactly.
     """
 
     def __init__(self):
-        self.state_schema = _schema(("sum_micro", L), ("n", L), ("nan", L))
+        self.state_schema = _schema(("sum_scaled", L), ("n", L), ("nan", L))
         self.output_schema = _schema(("seq", L), ("is_add", B), ("id", S), ("temp_avg", D))
 
     def initial(self):
@@ -181,7 +182,7 @@ class MeanChangelog(Fold):
 
     @staticmethod
     def _mean(s, n, nan):
-        return math.nan if nan else (s / MICRO) / n
+        return math.nan if nan else (s / MEAN_SCALE) / n
 
     def step(self, key, state, row):
         s, n, nan = state
@@ -189,7 +190,7 @@ class MeanChangelog(Fold):
         if _nan(t):
             s2, nan2 = s, nan + 1
         else:
-            s2, nan2 = s + round(t * MICRO), nan
+            s2, nan2 = s + round(t * MEAN_SCALE), nan
         n2 = n + 1
         new = self._mean(s2, n2, nan2)
         out = []
