@@ -78,6 +78,17 @@ def id_token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select("seq", "pos", "id", "word", F.char_length("word").alias("length"))
 
 
+ID_TOKEN_LENGTHS_SQL = """
+WITH s AS (SELECT seq, id,
+                  CASE WHEN id = '' THEN ['']
+                       WHEN regexp_replace(id, '_+$', '') = '' THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(id, '_+$', ''), '_') END AS parts
+           FROM readings)
+SELECT seq, CAST(p.pos - 1 AS INTEGER) AS pos, id, p.word, CAST(length(p.word) AS INTEGER) AS length
+FROM s, LATERAL (SELECT unnest(parts) AS word, generate_subscripts(parts, 1) AS pos) p
+"""
+
+
 def scalar_udf_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length of each sensor id through a named SQL function (also callable from SQL)."""
     name = udfs.register_id_length(spark)
@@ -220,6 +231,16 @@ def latest_temp_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.hash_fields(latest, "sensor")
 
 
+_LATEST_TEXT_SQL = """
+SELECT id, CASE WHEN lower(CAST(t AS VARCHAR)) = 'nan' THEN 'NaN' ELSE CAST(t AS VARCHAR) END AS temp
+FROM (SELECT id, arg_max(temp, seq) AS t FROM readings WHERE temp IS NOT NULL GROUP BY id)
+"""
+
+LATEST_TEMP_HASH_SQL = f"""
+SELECT 'sensor' AS hash_key, id AS field, temp AS value FROM ({_LATEST_TEXT_SQL})
+"""
+
+
 def latest_temp_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest-value store after merging each sensor's last temperature as text."""
     latest = stores.latest_by_key(readings(spark, base_dir).select("seq", "id", "temp"))
@@ -227,6 +248,12 @@ def latest_temp_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.merge_latest(prior, latest)
 
 
+LATEST_TEMP_UPSERT_SQL = f"""
+SELECT coalesce(n.id, s.id) AS id, coalesce(n.temp, s.temp) AS temp
+FROM latest_temps s FULL OUTER JOIN ({_LATEST_TEXT_SQL}) n ON s.id = n.id
+"""
+
+
 def approx_distinct_sensors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate number of distinct reporting sensors per UTC hour of event time."""
     df = readings(spark, base_dir).where(F.col("ts").isNotNull())
