@@ -4,74 +4,85 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import DEFAULT_BUCKET_ROWS, Measure, running_by_key
+from keyedflow.operators.scan import (DEFAULT_BUCKET_ROWS, Measure, drop_plan, plan_buckets,
+                                      replan, running, running_by_key)
 from keyedflow.operators.watermark import with_watermark_before
 
 NO_DROP_SCHEMA = "id string, alert_us long"
 
 
-def _no_drop_partition(delay_us: int):
-    """Per-partition replay of the no-drop rule over rows sorted by (id, seq).
+def _segment_chains(delay_us: int):
+    """Replay of the deadline chain inside each (key, segment), rows sorted by seq.
 
-    State per id is the last value and at most one deadline. Only the current key's
-    state is held, so memory stays constant however long a key's run is.
+    A segment starts at a key's first row or at a drop row; within it, the row that
+    sets the deadline is followed by the first row at least ``delay_us`` later, and
+    so on. Each setter's deadline fires unless the next segment starts before it.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key = None
-        last = None
-        deadline = None
-        for pdf in batches:
-            keys = pdf["id"].to_numpy(dtype=object)
-            clock = pdf["clock_us"].to_numpy(dtype=np.int64)
-            vals = pdf["value"].to_numpy(dtype=np.float64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cur = None
+        setter_due = None
+        for batch in batches:
+            keys = batch.column("id").to_pylist()
+            segs = batch.column("seg").to_pylist()
+            clock = batch.column("clock_us").to_pylist()
+            nxt = batch.column("next_us").to_pylist()
             out_k, out_t = [], []
-            for i in range(len(pdf)):
-                k = keys[i]
-                if k != cur_key:
-                    if deadline is not None:
-                        out_k.append(cur_key)
-                        out_t.append(deadline)
-                    cur_key, last, deadline = k, None, None
-                now, v = int(clock[i]), float(vals[i])
-                if deadline is not None and deadline <= now:
-                    out_k.append(k)
-                    out_t.append(deadline)
-                    deadline = None
-                if deadline is None:
-                    deadline = now + delay_us
-                elif last is not None and v < last:
-                    deadline = now + delay_us
-                last = v
+            for k, g, now, next_us in zip(keys, segs, clock, nxt):
+                if (k, g) != cur:
+                    cur, setter_due = (k, g), None
+                if setter_due is None or now >= setter_due:
+                    setter_due = now + delay_us
+                    if next_us is None or next_us >= setter_due:
+                        out_k.append(k)
+                        out_t.append(setter_due)
             if out_k:
-                yield pd.DataFrame({"id": out_k, "alert_us": np.asarray(out_t, dtype=np.int64)})
-        if deadline is not None:
-            yield pd.DataFrame({"id": [cur_key], "alert_us": np.asarray([deadline], dtype=np.int64)})
+                yield pa.RecordBatch.from_arrays([pa.array(out_k, pa.string()), pa.array(out_t, pa.int64())],
+                                                 names=["id", "alert_us"])
 
     return run
 
 
 def no_drop_alerts(df: DataFrame, key: str = "id", value: str = "temp", clock: str = "pt",
-                   order: str = "seq", seconds: int = 10) -> DataFrame:
+                   order: str = "seq", seconds: int = 10,
+                   rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Alert when a key's value has not fallen for ``seconds`` of processing time.
 
-    Rules per key, in ``order``: a due deadline (``<=`` the row's clock) fires first
-    and clears; with no deadline pending the row sets one at clock + seconds; a
-    strictly lower value than the last one moves a pending deadline; the last value
-    is always updated. Deadlines still pending at the end fire. Null values are
-    skipped. Each deadline depends on the one before, so the batch form replays rows
-    per key in order: hash-partitioned by key and sorted within partitions.
+    Rules per key, in ``order`` (the clock never decreases along it): a due deadline
+    (``<=`` the row's clock) fires first and clears; with no deadline pending the row
+    sets one at clock + seconds; a value strictly lower than the last one moves a
+    pending deadline (NaN comparisons never do); the last value is always updated.
+    Deadlines still pending at the end fire. Null values are skipped.
+
+    After a key's first row a deadline is always pending, so a drop row always sets
+    the next deadline: drop rows cut a key into independent segments. Two prefix
+    scans find each row's segment; each segment's first clock value tells the segment
+    before it when the next drop comes; the remaining sequential step, the chain of
+    deadline-setting rows inside one segment, runs per (key, segment), so a hot key
+    is spread over as many tasks as it has segments.
     """
     rows = (df.where(F.col(value).isNotNull())
             .select(F.col(key).alias("id"), F.col(order).alias("seq"),
-                    F.unix_micros(F.col(clock)).alias("clock_us"), F.col(value).alias("value")))
-    alerts = (rows.repartition("id").sortWithinPartitions("id", "seq")
-              .mapInPandas(_no_drop_partition(seconds * 1_000_000), NO_DROP_SCHEMA))
+                    F.unix_micros(F.col(clock)).alias("clock_us"), F.col(value).alias("v")))
+    plan = plan_buckets(rows, ["id"], "seq", rows_per_bucket)
+    with_prev = running(plan, ["seq"], [
+        Measure("_prev", "max", F.struct(F.col("seq").alias("o"), F.col("v").alias("v")), inclusive=False)],
+        keep_plan=True)
+    prev = F.col("_prev.v")
+    drop = prev.isNotNull() & ~F.isnan("v") & ~F.isnan(prev) & (F.col("v") < prev)
+    starts = with_prev.withColumn("_start", (prev.isNull() | drop).cast("int"))
+    segged = drop_plan(running(replan(plan, starts), ["seq"], [Measure("seg", "sum", F.col("_start"))],
+                               keep_plan=True)).drop("_prev", "_start")
+    firsts = segged.groupBy("id", "seg").agg(F.min("clock_us").alias("next_us"))
+    following = firsts.select(F.col("id").alias("_id"), (F.col("seg") - 1).alias("_seg"), "next_us")
+    joined = segged.join(following, (segged["id"] == following["_id"]) & (segged["seg"] == following["_seg"]),
+                         "left").select("id", "seg", "seq", "clock_us", "next_us")
+    ordered = joined.repartition("id", "seg").sortWithinPartitions("id", "seg", "seq")
+    alerts = ordered.mapInArrow(_segment_chains(seconds * 1_000_000), NO_DROP_SCHEMA)
     return alerts.select(F.col("id").alias(key), F.timestamp_micros("alert_us").alias("alert_time"))
 
 

@@ -99,3 +99,24 @@ def test_sessions_match_sorted_gaps(spark, data, bucket, gap):
             cnt += 1
         want.append((k, start, last, cnt))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(data=st.lists(st.tuples(st.sampled_from(["a", "hot"]), st.integers(0, 6), temps), min_size=1, max_size=60),
+       bucket=st.integers(1, 12))
+def test_no_drop_alerts_equal_replay_model(spark, data, bucket):
+    import datetime as dt
+
+    from keyedflow.operators.alerts import no_drop_alerts
+    from tests.models import no_drop_alerts as model
+    # Made-up arrivals: the clock rises by 0-6 s per row, never decreasing with seq.
+    rows, clock = [], 0
+    for i, (k, step, v) in enumerate(data):
+        clock += step
+        rows.append({"seq": i, "id": k, "temp": v, "pt_us": clock * 1_000_000})
+    df = spark.createDataFrame(
+        [(r["seq"], r["id"], dt.datetime.fromtimestamp(r["pt_us"] / 1e6, dt.timezone.utc), r["temp"]) for r in rows],
+        "seq long, id string, pt timestamp, temp double")
+    got = sorted((r.id, int(r.alert_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
+                 for r in no_drop_alerts(df, rows_per_bucket=bucket).collect())
+    assert got == sorted(model(rows))
