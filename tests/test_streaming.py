@@ -244,3 +244,31 @@ def test_event_time_count_stream(spark):
               sink_path=out).awaitTermination(600)
     got = sorted((r.ts, r.cnt) for r in spark.read.parquet(out).collect())
     assert got == [(1, 1), (2, 3), (2, 3), (3, 4), (4, 5), (5, 6)]
+
+
+def test_sensor_summary_upsert_stream(spark):
+    from keyedflow.plans import reading_jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "readings", "seq", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        stream = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(inbox, "*"))
+        return SJ.start_keyed_upsert(SJ.sensor_summary(stream), out, ckpt)
+    _run_twice(start, staging, inbox)
+    _same_rows(latest_per_key(read_batches(spark, out), ["id"]), reading_jobs.sensor_count_avg_docs(spark, BASE))
+
+
+def test_json_topic_parse_stream(spark):
+    from keyedflow.plans import feed_jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "feed_messages", "msg_offset", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        return SJ.start_parse_topic(_messages_stream(spark, inbox), out, ckpt, feed_jobs.JSON_TOPIC, "json")
+    _run_twice(start, staging, inbox)
+    valid = read_batches(spark, os.path.join(out, "valid"))
+    hot = valid.where(F.col("id") == feed_jobs.HOT_SENSOR).select("part_no", "msg_offset", "id", "temp")
+    _same_rows(hot, feed_jobs.json_topic_sensor_filter(spark, BASE))
