@@ -96,3 +96,21 @@ def parse_by_topic(df: DataFrame, formats: dict[str, str], topic: str = "topic_n
     r = (F.when(t.isin(csv_topics), F.col("_rc")).when(t.isin(json_topics), F.col("_rj"))
          .otherwise(unknown))
     return b.withColumn(out, r).drop("_rc", "_rj")
+
+
+def _split_by_verdict(parsed: DataFrame, keep: list[str], valid: bool, out: str) -> DataFrame:
+    cond = (lambda x: x["reason"].isNull()) if valid else (lambda x: x["reason"].isNotNull())
+    # A generator over a filtered one-element array: the parse above it runs once per
+    # row. A plain filter on the parse result would be pushed below the projection
+    # and evaluate every regular expression twice.
+    return parsed.select(*keep, F.inline(F.filter(F.array(F.col(out)), cond)))
+
+
+def valid_readings(parsed: DataFrame, keep: list[str], out: str = "r") -> DataFrame:
+    """Accepted messages as ``keep`` columns plus ``id, ts, temp`` (and a null ``reason``)."""
+    return _split_by_verdict(parsed, keep, True, out).drop("reason")
+
+
+def rejected_messages(parsed: DataFrame, keep: list[str], out: str = "r") -> DataFrame:
+    """Rejected messages as ``keep`` columns plus the parse ``reason``."""
+    return _split_by_verdict(parsed, keep, False, out).drop("id", "ts", "temp")

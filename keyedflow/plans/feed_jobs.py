@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.parse import parse_by_topic, parse_csv, parse_json
+from keyedflow.functions.parse import parse_by_topic, parse_csv, parse_json, valid_readings
 from keyedflow.functions.text import split_keep_inner
 from keyedflow.operators import routing as RT
 from keyedflow.operators.dedup import distinct_messages
@@ -39,10 +39,14 @@ def parsed_csv(msgs: DataFrame) -> DataFrame:
     return parse_csv(msgs, "payload", "r")
 
 
-def accepted_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = parsed_csv(_topic(spark, base_dir, CSV_TOPIC))
-    return p.where(F.col("r.reason").isNull()).select(
-        "part_no", "msg_offset", "r.id", "r.ts", "r.temp")
+def accepted_csv(spark: SparkSession, base_dir: str, sensor: str | None = None) -> DataFrame:
+    """Valid CSV readings; with ``sensor``, only that sensor's, selected before parsing
+    (the first field equals the sensor exactly when the payload starts with it and a
+    comma)."""
+    msgs = _topic(spark, base_dir, CSV_TOPIC)
+    if sensor is not None:
+        msgs = msgs.where(F.col("payload").startswith(sensor + ","))
+    return valid_readings(parsed_csv(msgs), ["part_no", "msg_offset"])
 
 
 def feed_route_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,8 +80,7 @@ FROM ({_CSV_PARSED_SQL})
 
 def csv_topic_republish(spark: SparkSession, base_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
     """CSV readings of one sensor, as republished (id, temp) messages."""
-    return (RT.filter_equals(accepted_csv(spark, base_dir), "id", sensor)
-            .select("part_no", "msg_offset", "id", "temp"))
+    return accepted_csv(spark, base_dir, sensor).select("part_no", "msg_offset", "id", "temp")
 
 
 CSV_TOPIC_REPUBLISH_SQL = f"""
@@ -88,8 +91,8 @@ SELECT part_no, msg_offset, id, temp FROM ({_CSV_PARSED_SQL}) WHERE id = '{HOT_S
 def json_topic_sensor_filter(spark: SparkSession, base_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
     """JSON readings (numbers may be quoted) of one sensor, typed after reading as text."""
     p = parse_json(_topic(spark, base_dir, JSON_TOPIC), "payload", "r")
-    ok = p.where(F.col("r.reason").isNull() & (F.col("r.id") == F.lit(sensor)))
-    return ok.select("part_no", "msg_offset", "r.id", "r.temp")
+    ok = valid_readings(p, ["part_no", "msg_offset"])
+    return ok.where(F.col("id") == F.lit(sensor)).select("part_no", "msg_offset", "id", "temp")
 
 
 def reading_string_docs(spark: SparkSession, base_dir: str) -> DataFrame:
