@@ -99,9 +99,12 @@ def reading_string_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV messages as raw-text documents: the first three fields, untouched."""
     msgs = _topic(spark, base_dir, CSV_TOPIC).where(F.col("payload").isNotNull())
     fields = msgs.select("part_no", "msg_offset", split_keep_inner("payload", ",").alias("f"))
-    return fields.where(F.size("f") >= 3).select(
-        "part_no", "msg_offset", F.get(F.col("f"), 0).alias("id"), F.get(F.col("f"), 1).alias("ts"),
-        F.get(F.col("f"), 2).alias("temp"))
+    doc = F.struct(F.get(F.col("f"), 0).alias("id"), F.get(F.col("f"), 1).alias("ts"),
+                   F.get(F.col("f"), 2).alias("temp"), F.size("f").alias("n"))
+    # The split runs once: the field-count test sits in a generator, not in a filter
+    # that would be pushed below the projection.
+    docs = fields.select("part_no", "msg_offset", F.inline(F.filter(F.array(doc), lambda d: d["n"] >= 3)))
+    return docs.drop("n")
 
 
 READING_STRING_DOCS_SQL = """
