@@ -104,28 +104,35 @@ def late_class_counts(df: DataFrame, by: str = "src_part", size: int = 5, delay:
         F.count(F.when(c == DROPPED, 1)).alias(DROPPED))
 
 
-def _sliding_pairs(df: DataFrame, size: int, slide: int, delay: int, lateness: int,
-                   rows_per_bucket: int) -> DataFrame:
+def sliding_late_counts(df: DataFrame, key: str = "id", size: int = 30, slide: int = 5,
+                        delay: int = 2, lateness: int = 2,
+                        rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Per (key, sliding window): accepted (on time or late-but-accepted) rows.
+
+    A row's windows start at ``p - size + slide, ..., p`` (``p`` its pane); the ones
+    that drop it are the oldest ``j`` of them, those with start <= wm - size - L.
+    Rows are counted per (key, pane, j) first, and only those counts are expanded to
+    the accepted windows, so the expansion follows a map-side aggregation.
+    """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
+    n = size // slide
     res = with_watermark_before(df, "ts", "seq", delay, "wm", rows_per_bucket=rows_per_bucket)
     t = F.col("ts")
-    last_start = t - F.pmod(t, F.lit(slide))
-    starts = F.sequence(last_start - F.lit(size - slide), last_start, F.lit(slide))
-    pairs = res.withColumn("w_start", F.explode(starts))
-    return pairs.withColumn("late_class",
-                            late_class(F.col("wm"), F.col("w_start") + F.lit(size), lateness))
-
-
-def sliding_late_counts(df: DataFrame, key: str = "id", size: int = 30, slide: int = 5,
-                        delay: int = 2, lateness: int = 2,
-                        rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Per (key, sliding window): accepted (on time or late-but-accepted) rows."""
-    pairs = _sliding_pairs(df, size, slide, delay, lateness, rows_per_bucket)
-    return (pairs.where(F.col("late_class") != F.lit(DROPPED))
-            .groupBy(key, "w_start").agg(F.count(F.lit(1)).alias("cnt"))
-            .select(key, F.timestamp_seconds("w_start").alias("window_start"),
-                    F.timestamp_seconds(F.col("w_start") + F.lit(size)).alias("window_end"), "cnt"))
+    pane = t - F.pmod(t, F.lit(slide))
+    oldest = pane - F.lit(size - slide)
+    dropped = F.when(F.col("wm").isNull(), F.lit(0)).otherwise(
+        F.least(F.lit(n), F.greatest(F.lit(0), F.floor(
+            (F.col("wm") - F.lit(size + lateness) - oldest) / F.lit(slide)) + 1))).cast("int")
+    grouped = (res.select(key, pane.alias("_p"), dropped.alias("_j"))
+               .where(F.col("_j") < F.lit(n))
+               .groupBy(key, "_p", "_j").agg(F.count(F.lit(1)).alias("_c")))
+    starts = F.sequence(F.col("_p") - F.lit(size - slide) + F.col("_j") * F.lit(slide), F.col("_p"),
+                        F.lit(slide))
+    per_window = (grouped.select(key, F.explode(starts).alias("w_start"), "_c")
+                  .groupBy(key, "w_start").agg(F.sum("_c").alias("cnt")))
+    return per_window.select(key, F.timestamp_seconds("w_start").alias("window_start"),
+                             F.timestamp_seconds(F.col("w_start") + F.lit(size)).alias("window_end"), "cnt")
 
 
 def sliding_dropped(df: DataFrame, key: str = "id", size: int = 30, slide: int = 5,
