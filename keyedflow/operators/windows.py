@@ -26,6 +26,16 @@ def event_time(df: DataFrame, ts_col: str = "ts", out: str = "rt", unit: str = "
     return df.withColumn(out, conv(F.col(ts_col)))
 
 
+def with_processing_time(df: DataFrame, out: str = "pt", supplied: str | None = None) -> DataFrame:
+    """Add the processing (arrival) time: the micro-batch clock on a stream, or a
+    supplied arrival column on a table, where no clock ran."""
+    if df.isStreaming and supplied is None:
+        return df.withColumn(out, F.current_timestamp())
+    if supplied is None:
+        raise ValueError("a batch table needs its arrival-time column")
+    return df.withColumn(out, F.col(supplied))
+
+
 def window_aggregate(df: DataFrame, keys: list[str], time_col: str, size: str,
                      aggs: list[Column], slide: str | None = None, offset: str | None = None,
                      watermark: str | None = None) -> DataFrame:

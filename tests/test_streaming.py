@@ -272,3 +272,20 @@ def test_json_topic_parse_stream(spark):
     valid = read_batches(spark, os.path.join(out, "valid"))
     hot = valid.where(F.col("id") == feed_jobs.HOT_SENSOR).select("part_no", "msg_offset", "id", "temp")
     _same_rows(hot, feed_jobs.json_topic_sensor_filter(spark, BASE))
+
+
+def test_stream_sessions_match_batch_rule(spark):
+    from keyedflow.operators.windows import event_time, stream_sessions
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox = os.path.join(root, "in")
+    # Made-up times 0, 5, 11 (gap 5 joins, 6 splits); a far-future row closes the input.
+    _one_row_files([(1, 100), (2, 105), (3, 111), (4, 10_000)], inbox)
+    stream = spark.readStream.schema("seq long, id string, ts long, temp double") \
+        .option("maxFilesPerTrigger", 1).parquet(inbox)
+    sessions = stream_sessions(event_time(stream), "id", "rt", "5 seconds",
+                               [F.count(F.lit(1)).alias("cnt")], watermark="0 seconds")
+    out = os.path.join(root, "out")
+    SJ._start(sessions, os.path.join(root, "ckpt"), None, sink_path=out).awaitTermination(600)
+    got = sorted((int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.cnt)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(100, 110, 2), (111, 116, 1)]
