@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
+# Session setting that overrides the default bucket size (rows), e.g. for tuning.
+BUCKET_ROWS_CONF = "keyedflow.rowsPerBucket"
 # Largest split-key or carry table that is broadcast (rows); beyond it, shuffle joins.
 BROADCAST_ROWS = 200_000
 BUCKET = "_bkt"
@@ -73,8 +75,12 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
     ``rows_per_bucket`` rows. ``order_num`` must be numeric and non-decreasing in the
     order that later windows use, so ties of that order share a bucket.
 
-    With no keys the whole table is one ordered sequence (a global prefix).
+    With no keys the whole table is one ordered sequence (a global prefix). When
+    ``rows_per_bucket`` is left at its default, the session setting
+    ``keyedflow.rowsPerBucket`` overrides it if present.
     """
+    if rows_per_bucket == DEFAULT_BUCKET_ROWS:
+        rows_per_bucket = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
     order_num = F.col(order_num) if isinstance(order_num, str) else order_num
     if not keys:
         # Three scalars: row count and the order range of the whole input.
