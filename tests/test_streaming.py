@@ -289,3 +289,39 @@ def test_stream_sessions_match_batch_rule(spark):
     got = sorted((int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.cnt)
                  for r in spark.read.parquet(out).collect())
     assert got == [(100, 110, 2), (111, 116, 1)]
+
+
+def test_first_seen_words_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "word_lines", "line_id", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        lines = spark.readStream.schema(WORD_LINES_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(inbox, "*"))
+        return SJ._start(SJ.first_seen_words(lines), ckpt, None, sink_path=out)
+    _run_twice(start, staging, inbox)
+    _same_rows(spark.read.parquet(out), word_jobs.first_seen_words(spark, BASE))
+
+
+def test_event_deadline_stream(spark):
+    from keyedflow.operators.windows import event_time
+    from keyedflow.streaming.keyed import event_deadline_stream
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox = os.path.join(root, "in")
+    # Made-up readings of sensor "a" at 100, 105 and 130; each cancels the previous
+    # deadline. A far-future reading of another sensor moves the watermark on.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    os.makedirs(inbox)
+    for i, (seq, key, ts) in enumerate([(1, "a", 100), (2, "a", 105), (3, "a", 130), (4, "b", 10_000)]):
+        path = os.path.join(inbox, f"r{i}.parquet")
+        pq.write_table(pa.table({"seq": [seq], "id": [key], "ts": [ts], "temp": [1.0]}), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream = spark.readStream.schema("seq long, id string, ts long, temp double") \
+        .option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = os.path.join(root, "out")
+    SJ._start(event_deadline_stream(event_time(stream)), os.path.join(root, "ckpt"), None,
+              sink_path=out).awaitTermination(600)
+    got = sorted((r.id, int(r.deadline.timestamp())) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 140)]
