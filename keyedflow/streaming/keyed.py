@@ -90,8 +90,10 @@ class NoDropProcessor(StatefulProcessor):
         at = expiredTimerInfo.getExpiryTimeInMs()
         self.deadline.clear()
         k = key[0] if isinstance(key, tuple) else key
-        yield Row(id=k, alert_time=dt.datetime.fromtimestamp(at / 1000, dt.timezone.utc),
-                  message=f"sensor {k}: temperature has not fallen for {self.ms // 1000} s")
+        when = dt.datetime.fromtimestamp(at / 1000, dt.timezone.utc)
+        yield Row(id=k, alert_time=when,
+                  message=f"sensor {k}: temperature has not fallen for {self.ms // 1000} s "
+                          f"(deadline {when.isoformat()})")
 
     def close(self) -> None:
         pass
