@@ -325,3 +325,23 @@ def test_event_deadline_stream(spark):
               sink_path=out).awaitTermination(600)
     got = sorted((r.id, int(r.deadline.timestamp())) for r in spark.read.parquet(out).collect())
     assert got == [("a", 140)]
+
+
+def test_no_drop_processing_time_timer_fires(spark):
+    import time
+
+    from keyedflow.streaming.keyed import no_drop_alert_stream
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox = os.path.join(root, "in")
+    _one_row_files([(1, 100), (2, 101)], inbox)   # made-up readings, equal temperatures
+    stream = spark.readStream.schema("seq long, id string, ts long, temp double").parquet(inbox)
+    q = (no_drop_alert_stream(stream, seconds=3).writeStream.format("memory").queryName("no_drop_alerts_test")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("no_drop_alerts_test").count() == 0:
+            time.sleep(1)
+    finally:
+        q.stop()
+    rows = spark.table("no_drop_alerts_test").collect()
+    assert len(rows) == 1 and rows[0].id == "a" and "sensor a" in rows[0].message
