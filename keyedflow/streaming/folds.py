@@ -287,6 +287,14 @@ class TaggedCounter(Fold):
         self.state_schema = _schema(("n", L))
         self.output_schema = _schema(("tag", S), ("seq", L), ("id", S), ("ts", L), ("temp", D), ("cnt", L))
 
+    def carry_measures(self):
+        """The state is a prefix count, so a batch replay can start mid-key from a carry."""
+        from pyspark.sql import functions as F
+        return [("_carry_n", "count", F.lit(1))]
+
+    def state_from(self, carry: dict) -> tuple:
+        return (carry["_carry_n"] or 0,)
+
     def initial(self):
         return (0,)
 
