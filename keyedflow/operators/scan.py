@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_ROWS = 1 << 20
 # Session setting that overrides the default bucket size (rows), e.g. for tuning.
 BUCKET_ROWS_CONF = "keyedflow.rowsPerBucket"
+# A keyless order is cut into at least as many buckets as the cluster runs tasks at
+# once, but buckets are kept above this many rows.
+MIN_GLOBAL_BUCKET_ROWS = 16_384
 # Largest split-key or carry table that is broadcast (rows); beyond it, shuffle joins.
 BROADCAST_ROWS = 200_000
 BUCKET = "_bkt"
@@ -75,7 +78,8 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
     ``rows_per_bucket`` rows. ``order_num`` must be numeric and non-decreasing in the
     order that later windows use, so ties of that order share a bucket.
 
-    With no keys the whole table is one ordered sequence (a global prefix). When
+    With no keys the whole table is one ordered sequence (a global prefix), cut into
+    at least ``defaultParallelism`` buckets once it is large enough. When
     ``rows_per_bucket`` is left at its default, the session setting
     ``keyedflow.rowsPerBucket`` overrides it if present.
     """
@@ -86,9 +90,14 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
         # Three scalars: row count and the order range of the whole input.
         st = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_num).alias("lo"),
                     F.max(order_num).alias("hi")).first()
-        if st is None or st["n"] <= rows_per_bucket or st["lo"] is None:
+        if st is None or st["lo"] is None:
             return BucketPlan(df.withColumn(BUCKET, F.lit(0).cast("long")), [], False)
-        width = max(1, -(-(int(st["hi"]) - int(st["lo"]) + 1) * rows_per_bucket // int(st["n"])))
+        n = int(st["n"])
+        parallel = df.sparkSession.sparkContext.defaultParallelism
+        target = max(-(-n // rows_per_bucket), min(parallel, n // MIN_GLOBAL_BUCKET_ROWS))
+        if target <= 1:
+            return BucketPlan(df.withColumn(BUCKET, F.lit(0).cast("long")), [], False)
+        width = max(1, -(-(int(st["hi"]) - int(st["lo"]) + 1) // target))
         n_buckets = (int(st["hi"]) - int(st["lo"])) // width + 1
         bucket = F.floor((order_num - F.lit(int(st["lo"]))) / F.lit(width)).cast("long")
         return BucketPlan(df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("long"))),
