@@ -345,3 +345,17 @@ def test_no_drop_processing_time_timer_fires(spark):
         q.stop()
     rows = spark.table("no_drop_alerts_test").collect()
     assert len(rows) == 1 and rows[0].id == "a" and "sensor a" in rows[0].message
+
+
+def test_hourly_word_counts_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "word_lines", "line_id", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        lines = spark.readStream.schema(WORD_LINES_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(inbox, "*"))
+        return SJ.start_hourly_word_counts(lines, out, ckpt)
+    _run_twice(start, staging, inbox)
+    table = latest_per_key(read_batches(spark, out), ["window_start", "word"])
+    _same_rows(table.select("window_start", "word", "cnt"), word_jobs.hourly_word_counts(spark, BASE))
