@@ -359,3 +359,24 @@ def test_hourly_word_counts_stream(spark):
     _run_twice(start, staging, inbox)
     table = latest_per_key(read_batches(spark, out), ["window_start", "word"])
     _same_rows(table.select("window_start", "word", "cnt"), word_jobs.hourly_word_counts(spark, BASE))
+
+
+def test_document_append_stream_stable_ids(spark):
+    import json
+
+    from tests.test_sinks import FileClient
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "readings", "seq", 2, os.path.join(root, "staging"))
+    inbox, docs, ckpt = (os.path.join(root, d) for d in ("inbox", "docs", "ckpt"))
+    os.makedirs(docs)
+
+    def start():
+        stream = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(os.path.join(inbox, "*"))
+        return SJ.start_document_append(stream, lambda: FileClient(docs), ckpt)
+    _run_twice(start, staging, inbox)
+    ids = set()
+    for name in os.listdir(docs):
+        with open(os.path.join(docs, name)) as f:
+            ids |= {json.loads(line)["id"] for line in f}
+    assert len(ids) == spark.read.parquet(os.path.join(BASE, "readings.parquet")).count()
