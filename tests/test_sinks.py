@@ -56,9 +56,9 @@ def test_word_count_of_text_files(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     for i in range(2):  # two equal made-up files
         with open(os.path.join(folder, f"{i}.txt"), "w") as f:
-            f.write("hello world\nhello flink\nhello spark\n")
+            f.write("hello world\nhello stream\nhello spark\n")
     got = dict(map(tuple, word_jobs.word_count_files(spark, folder).collect()))
-    assert got == {"hello": 6, "world": 2, "flink": 2, "spark": 2}
+    assert got == {"hello": 6, "world": 2, "stream": 2, "spark": 2}
 
 
 def test_hash_sink_one_field_per_sensor(spark):
