@@ -59,7 +59,8 @@ def no_drop_alerts(df: DataFrame, key: str = "id", value: str = "temp", clock: s
     Deadlines still pending at the end fire. Null values are skipped.
 
     After a key's first row a deadline is always pending, so a drop row always sets
-    the next deadline: drop rows cut a key into independent segments. Two prefix
+    the next deadline, and so does a row arriving ``seconds`` or more after the
+    previous one: such rows cut a key into independent segments. Two prefix
     scans find each row's segment; each segment's first clock value tells the segment
     before it when the next drop comes; the remaining sequential step, the chain of
     deadline-setting rows inside one segment, runs per (key, segment), so a hot key
@@ -70,11 +71,15 @@ def no_drop_alerts(df: DataFrame, key: str = "id", value: str = "temp", clock: s
                     F.unix_micros(F.col(clock)).alias("clock_us"), F.col(value).alias("v")))
     plan = plan_buckets(rows, ["id"], "seq", rows_per_bucket)
     with_prev = running(plan, ["seq"], [
-        Measure("_prev", "max", F.struct(F.col("seq").alias("o"), F.col("v").alias("v")), inclusive=False)],
+        Measure("_prev", "max", F.struct(F.col("seq").alias("o"), F.col("v").alias("v"),
+                                         F.col("clock_us").alias("c")), inclusive=False)],
         keep_plan=True)
     prev = F.col("_prev.v")
     drop = prev.isNotNull() & ~F.isnan("v") & ~F.isnan(prev) & (F.col("v") < prev)
-    starts = with_prev.withColumn("_start", (prev.isNull() | drop).cast("int"))
+    # A row at least ``seconds`` after the key's previous row also sets a new deadline
+    # (the pending one is already due), so it starts a segment as well.
+    quiet = F.col("clock_us") - F.col("_prev.c") >= F.lit(seconds * 1_000_000)
+    starts = with_prev.withColumn("_start", (prev.isNull() | drop | quiet).cast("int"))
     segged = drop_plan(running(replan(plan, starts), ["seq"], [Measure("seg", "sum", F.col("_start"))],
                                keep_plan=True)).drop("_prev", "_start")
     firsts = segged.groupBy("id", "seg").agg(F.min("clock_us").alias("next_us"))
