@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -49,16 +50,20 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (a local session) is a fresh folder made and recorded.
+    A cluster names it in ``spark.checkpoint.dir``, and that setting always wins. Only
+    a local session may leave it unset: it then gets a fresh temporary folder. On a
+    cluster such a folder would be the driver's own disk, so there it is an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    local = tempfile.mkdtemp(prefix="keyedflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="keyedflow-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def checkpoint_location(spark: SparkSession, query_name: str) -> str:
