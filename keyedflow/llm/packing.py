@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import saved, slices
+from keyedflow.llm.common import WordTable, saved, slices
 
 
 @dataclass
@@ -152,6 +152,38 @@ def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
     return plan
 
 
+class WordEncoder:
+    """Ids of single words, as the tokenizer gives them in a text.
+
+    Words are normalized and cut together in one call, and the parts, of which there are fewer
+    than words, are looked up in a table before the tokenizer's model is asked.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.parts = WordTable(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        text = b" ".join(words).decode()
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
+        if (not words or len(ends) != len(words) or not self.tokenizer.pre_tokenizer
+                or any(s in text for s in self.special)):
+            if len(words) < 2:
+                return [self._whole(w.decode()) for w in words]
+            half = len(words) // 2  # odd words end up alone
+            return self(words[:half]) + self(words[half:])
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        cuts = np.searchsorted([start for _, (start, _) in parts], ends).tolist()
+        ids = list(map(self.parts.__getitem__, [part for part, _ in parts]))
+        return [b"".join(ids[a:b]) for a, b in zip([0, *cuts], cuts)]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text plus ``end_id``, cut where longer than ``capacity``.
@@ -176,17 +208,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         tokenizer.no_padding()
 
         # Text repeats its words: each is encoded once per task, until the table is full.
+        encoder = WordEncoder(tokenizer)
         table: dict[bytes, bytes] = {}
         for batch in slices(batches, text_col, max_bytes=4 << 20):
             split = [(text.as_py() or "").encode().split() for text in batch.column(text_col)]
-            met = set().union(*split)
             if len(table) > 400_000:
                 table.clear()
-            new = list(met.difference(table))
-            for at in range(0, len(new), 10_000):
-                part = new[at:at + 10_000]
-                found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                table.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
+            new = list(set().union(*split).difference(table))
+            table.update(zip(new, encoder(new)))
             keys, piece, start, length, ids = [], [], [], [], []
             for key, words in zip(batch.column(id_col).to_pylist(), split):
                 whole = b"".join(map(table.__getitem__, words)) + end
