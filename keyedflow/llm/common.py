@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +59,53 @@ def text_or_empty(column: str = "text") -> Column:
 def crc_bucket(column: str, buckets: int) -> Column:
     """Stable split of rows by an id: the CRC-32 of the id as text, modulo ``buckets``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
+
+
+def deal_blocks(members: DataFrame, block_rows: int) -> DataFrame:
+    """Tasks for comparing the ``listed`` members of each ``key`` with all its members.
+
+    ``members`` has key, id and listed. A key with many members is cut into blocks of about
+    ``block_rows`` members, and each pair of blocks (i, j) is compared on its own. Columns: key,
+    i, j, ``role`` (0: left side of the comparison, 1: both sides, 2: right side), listed, id.
+    Keys with fewer than two members or none listed are left out.
+    """
+    crowded = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("listed").alias("any"))
+               .where("n > 1 and any").select("key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
+    turns = (members.join(crowded, "key")
+             .withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+             .withColumn("turn", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    left = turns.where("listed").selectExpr(
+        "key", "own as i", "turn as j", "if(turn = own, 1, 0) as role", "listed", "id")
+    right = turns.where("not (listed and turn = own)").selectExpr(
+        "key", "turn as i", "own as j", "2 as role", "listed", "id")
+    return left.union(right)
+
+
+def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The rows of each (key, i, j) as arrays by column; rows must come sorted by these."""
+    held: dict[str, np.ndarray] = {}  # the last block, which the next batch may continue
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
+        if held:
+            rows = {n: np.concatenate([held[n], rows[n]]) for n in rows}
+        changed = np.any([rows[n][1:] != rows[n][:-1] for n in ("key", "i", "j")], axis=0)
+        cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), len(rows["key"])]
+        for start, end in zip(cuts, cuts[1:-1]):
+            yield {n: x[start:end] for n, x in rows.items()}
+        held = {n: x[cuts[-2]:] for n, x in rows.items()}
+    if held:
+        yield held
+
+
+def arrow_chunks(rows: Iterator[tuple[np.ndarray, ...]], names: list[str], size: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Many small groups of columns as few Arrow batches."""
+    held = []
+    for columns in rows:
+        held.append(columns)
+        if len(held) == size:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held)], names)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held)], names)

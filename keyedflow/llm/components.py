@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,20 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
         mark, edges = now, saved(_shorten(_hook(edges)))
+
+
+def local_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """The smallest node that each of the nodes 0 to ``nodes`` - 1 reaches over the links (a, b).
+
+    For the links found inside one task: one edge per node keeps their components.
+    """
+    root = np.arange(nodes)
+    while True:
+        new = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

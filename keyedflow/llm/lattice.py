@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import saved
-from keyedflow.llm.components import components
+from keyedflow.llm.common import arrow_chunks, blocks_of, deal_blocks, saved
+from keyedflow.llm.components import components, local_roots
 
 TABLES, PROBES, SCALE = 8, 3, 1.0
 
@@ -91,20 +91,6 @@ def _with_cells(batches):
                 ["id", "weight", "unit", "own", "near"])
 
 
-def _roots_of(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    """The smallest node that each of ``nodes`` nodes reaches over the links (a, b)."""
-    root = np.arange(nodes)
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _first_meeting(own_u, near_u, own_v, near_v) -> np.ndarray:
     """Key of the first cell in which u and v meet."""
     same = own_u == own_v
@@ -119,8 +105,6 @@ def _compare(cosine: float):
     """Links inside each block of rows that share (key, i, j)."""
     def block(rows: dict) -> tuple | None:
         left, right = np.flatnonzero(rows["role"] <= 1), np.flatnonzero(rows["role"] >= 1)
-        if not len(left) or len(right) + len(left) < 3 and len(rows["id"]) < 2:
-            return None
         unit = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows["id"]), -1)
         a, b = np.nonzero(unit[left] @ unit[right].T >= cosine)
         a, b = left[a], right[b]
@@ -137,36 +121,13 @@ def _compare(cosine: float):
         if not len(a):
             return None
         links = (np.bincount(a, rows["weight"][b], len(ids)) + np.bincount(b, rows["weight"][a], len(ids)))
-        root = _roots_of(a, b, len(ids))
+        root = local_roots(a, b, len(ids))
         some = np.flatnonzero(links)
         return ids[some], links[some].astype(np.int64), ids[root[some]]
 
     def run(batches):
-        names = ["key", "i", "j", "role", "listed", "id", "weight", "unit", "own", "near"]
-        held: list[dict] = []  # rows of the last block, which the next batch may continue
-
-        def emit(rows: dict):
-            change = np.flatnonzero((np.diff(rows["key"]) != 0) | (np.diff(rows["i"]) != 0)
-                                    | (np.diff(rows["j"]) != 0)) + 1
-            edges = [0, *change.tolist(), len(rows["key"])]
-            return [{k: v[s:e] for k, v in rows.items()} for s, e in zip(edges, edges[1:])]
-
-        def out(found: list):
-            found = [f for f in found if f is not None]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
-                                                 ["id", "links", "root"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in names}
-            if held:
-                rows = {n: np.concatenate([h[n] for h in held] + [rows[n]]) for n in names}
-            *whole, last = emit(rows)
-            held = [last]
-            yield from out([block(b) for b in whole])
-        yield from out([block(b) for b in held])
+        found = (block(rows) for rows in blocks_of(batches))
+        yield from arrow_chunks((f for f in found if f is not None), ["id", "links", "root"])
 
     return run
 
@@ -198,16 +159,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec_id
         F.transform("own", lambda k: F.struct(k.alias("key"), F.lit(True).alias("listed"))),
         F.transform("near", lambda k: F.struct(k.alias("key"), F.lit(False).alias("listed"))))).alias("m")
     ).select("id", "m.key", "m.listed")
-    crowded = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("listed").alias("any"))
-               .where("n > 1 and any").select("key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
-    dealt = members.join(crowded, "key").withColumn("own_block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
-    # A listed vector is compared with all others of the cell; role 0: left side, 1: both, 2: right side.
-    turns = dealt.withColumn("turn", F.explode(F.expr("sequence(0, blocks - 1)")))
-    left = turns.where("listed").selectExpr(
-        "key", "own_block as i", "turn as j", "if(turn = own_block, 1, 0) as role", "listed", "id")
-    right = turns.where("not (listed and turn = own_block)").selectExpr(
-        "key", "turn as i", "own_block as j", "2 as role", "listed", "id")
-    found = saved(left.union(right).join(cells, "id")
+    found = saved(deal_blocks(members, block_rows).join(cells, "id")
                   .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
                   .select("key", "i", "j", "role", "listed", "id", "weight", "unit", "own", "near")
                   .mapInArrow(_compare(cosine), "id long, links long, root long"))

@@ -3,18 +3,19 @@
 1. Every document becomes its set of word shingles, a MinHash signature of that set and
    keys of signature bands. Documents with equal sets form a class with one representative.
 2. Representatives that share a band key are candidates. First each is compared only with
-   the smallest id of its bucket; components are built from the links found. Then what is
-   still in different components of one bucket is compared. So a large group of copies
-   costs one comparison per document, and no link between components is missed.
-3. A candidate pair's signatures are compared batch by batch. After each batch the pair is
+   one center of its bucket, the one that meets most others in all its buckets (the text that
+   the others were copied from, if it is there). Components are built from the links found.
+3. What is then still in different components of one bucket is compared in blocks, whose
+   tasks emit links only, never candidate pairs. So a large group of copies costs few
+   comparisons, and no link between components is missed.
+4. A candidate pair's signatures are compared batch by batch. After each batch the pair is
    dropped if, given the matches so far, a similarity at or above the threshold has a
    posterior probability below the chosen miss probability.
-4. Survivors are compared exactly, on their full shingle sets.
+5. Survivors are compared exactly, on their full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -23,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import WordTable, saved, slices
-from keyedflow.llm.components import components
+from keyedflow.llm.common import WordTable, arrow_chunks, blocks_of, deal_blocks, saved, slices
+from keyedflow.llm.components import components, local_roots
 
 BANDS, ROWS = 20, 6  # at a similarity of 0.85 all bands differ in one of 10,000 pairs
 HASHES = BANDS * ROWS
@@ -133,8 +134,60 @@ def least_matches(threshold: float, compared: int, miss: float) -> int:
     return compared
 
 
+def _cross_links(percent: int, least: dict[int, int]):
+    """Links between rows of different components inside each block, one edge per row."""
+    def block(rows: dict) -> tuple | None:
+        left, right = np.flatnonzero(rows["role"] <= 1), np.flatnonzero(rows["role"] >= 1)
+        signs = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, HASHES)
+        part = rows["component"]
+        a, b = [], []
+        for at in range(0, len(left), 64):
+            x, y = np.nonzero(part[left[at:at + 64], None] != part[right])
+            x, y = left[at + x], right[y]
+            matches = np.zeros(len(x), np.int64)
+            for n, enough in least.items():
+                batch = slice(n - BATCH, n)
+                matches += (signs[x, batch] == signs[y, batch]).sum(axis=1)
+                alive = matches >= enough
+                x, y, matches = x[alive], y[alive], matches[alive]
+            a.append(x)
+            b.append(y)
+        a, b = np.concatenate(a), np.concatenate(b)
+        if not len(a):
+            return None
+        # Exact sizes of all intersections: products of 0/1 rows over the shingles that occur twice.
+        used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+        sets = [rows["shingles"][i] for i in used]
+        sizes = np.array([len(s) for s in sets])
+        values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times > 1
+        column, row = (np.cumsum(shared) - 1)[column][shared[column]], np.repeat(np.arange(len(sets)), sizes)[shared[column]]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        for start in range(0, int(shared.sum()), 4096):
+            s, e = np.searchsorted(column, [start, start + 4096])
+            member = np.zeros((len(sets), 4096), np.float32)
+            member[row[s:e], column[s:e] - start] = 1
+            common += member @ member.T
+        u, v = places[:len(a)], places[len(a):]
+        both = common[u, v].astype(np.int64)
+        linked = 100 * both >= percent * (sizes[u] + sizes[v] - both)
+        if not linked.any():
+            return None
+        root = local_roots(u[linked], v[linked], len(used))
+        moved = np.flatnonzero(root != np.arange(len(used)))
+        return rows["id"][used[moved]], rows["id"][used[root[moved]]]
+
+    def run(batches):
+        found = (block(rows) for rows in blocks_of(batches))
+        yield from arrow_chunks((f for f in found if f is not None), ["a", "b"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, miss: float = 1e-6,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", block_rows: int = 500) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Columns: the id, ``n_shingles``, ``component_id`` (smallest id reachable over links, itself
@@ -146,50 +199,52 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, miss: fl
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("class"))
     chosen = saved(signed.join(classes, "set_key").where("id = class").select("id", "signature", "bands"))
 
-    bands = chosen.select("id", F.explode("bands").alias("band"))
-    centers = bands.groupBy("band").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
-    shared = saved(bands.join(centers.drop("last"), "band"))  # buckets of one are gone
+    bands = chosen.select("id", F.explode("bands").alias("key"))
+    crowds = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = saved(bands.join(crowds, "key"))  # buckets of one are gone
+    met = saved(shared.groupBy("id").agg(F.sum("n").alias("met")).join(chosen.select("id", "signature"), "id"))
+    # Only texts that share a bucket are read again, for their full sets.
+    sets = saved(shingle_sets(docs.select(F.col(id_col).alias("id"), text_col)
+                              .join(met.select("id"), "id", "left_semi"), width, text_col).dropDuplicates(["id"]))
+
+    least = {n: least_matches(percent / 100, n, miss) for n in range(BATCH, HASHES + 1, BATCH)}
 
     @F.pandas_udf("boolean")
-    def plausible(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        least = {n: least_matches(percent / 100, n, miss) for n in range(BATCH, HASHES + 1, BATCH)}
-        for left, right in batches:
-            x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(-1, HASHES) for s in (left, right))
-            alive, matches = np.arange(len(x)), np.zeros(len(x), np.int64)
-            for n, enough in least.items():
-                part = slice(n - BATCH, n)
-                matches[alive] += (x[alive, part] == y[alive, part]).sum(axis=1)
-                alive = alive[matches[alive] >= enough]
-            yield pd.Series(np.isin(np.arange(len(x)), alive))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar enough."""
-        signs = chosen.select("id", "signature")
-        likely = saved(pairs.join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b")
-                       .where(plausible("sign_a", "sign_b")).select("a", "b"))
-        needed = likely.select("a").union(likely.select("b")).distinct().toDF("id")
-        texts = docs.select(F.col(id_col).alias("id"), text_col).join(needed, "id", "left_semi")
-        sets = saved(shingle_sets(texts, width, text_col))
-        both = likely.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-        return (both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-                .where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
-                .select("a", "b"))
-
-    links = saved(linked(shared.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b"))
-                         .distinct()))
+    def plausible(left: pd.Series, right: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(-1, HASHES) for s in (left, right))
+        alive, matches = np.arange(len(x)), np.zeros(len(x), np.int64)
+        for n, enough in least.items():
+            part = slice(n - BATCH, n)
+            matches[alive] += (x[alive, part] == y[alive, part]).sum(axis=1)
+            alive = alive[matches[alive] >= enough]
+        return pd.Series(np.isin(np.arange(len(x)), alive))
+
+    ranked = shared.join(met.select("id", "met"), "id")
+    center = ranked.groupBy("key").agg(F.max(F.struct("met", -F.col("id"))).alias("c")).select(
+        "key", (-F.col("c.col2")).alias("center"))
+    centered = saved(shared.join(center, "key").select("key", "id", "center"))
+    signs = met.select("id", "signature")
+    likely = (centered.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
+              .join(signs.toDF("a", "sign_a"), "a").join(signs.toDF("b", "sign_b"), "b")
+              .where(plausible("sign_a", "sign_b")).select("a", "b"))
+    both = likely.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    links = saved(both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
+                  .where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
+                  .select("a", "b"))
     known = components(links)
 
-    labelled = (shared.join(known, shared["id"] == known["node"], "left")
-                .select("band", "center", "id", F.coalesce("component", "id").alias("component")))
-    main = labelled.where("id = center").select("band", F.col("component").alias("main")).distinct()
-    mixed = saved(labelled.join(main, "band"))
-    apart = mixed.where("component <> main").select("band", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    others = mixed.where("id <> center").join(apart.select("band").distinct(), "band", "left_semi")
-    pairs = (apart.join(others, "band")
-             .where("of_a <> component and (component = main or a < id)")
-             .select("a", F.col("id").alias("b")).distinct())
-    if pairs.take(1):
-        known = components(links.union(saved(linked(pairs))))
+    labelled = (centered.join(known, centered["id"] == known["node"], "left")
+                .select("key", "id", "center", F.coalesce("component", "id").alias("component")))
+    main = labelled.where("id = center").select("key", F.col("component").alias("main")).distinct()
+    members = labelled.join(main, "key").select("key", "id", (F.col("component") != F.col("main")).alias("listed"))
+    parts = (met.join(known, met["id"] == known["node"], "left")
+             .select("id", "signature", F.coalesce("component", "id").alias("component")))
+    kind = chosen.schema["id"].dataType.simpleString()
+    crossing = saved(deal_blocks(members, block_rows).join(parts, "id").join(sets, "id")
+                     .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+                     .mapInArrow(_cross_links(percent, least), f"a {kind}, b {kind}"))
+    if crossing.take(1):
+        known = components(links.union(crossing))
 
     found = (signed.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
              .join(known, F.col("class") == known["node"], "left")
