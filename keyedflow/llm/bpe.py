@@ -58,9 +58,9 @@ class BytePairCodec:
         self.split = regex.compile(SPLIT).findall
         self.chunks = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words = WordTable(lambda word: self.merge(word.encode()), 200_000)
-        self.table = WordTable(
-            lambda chunk: np.array([i for w in self.split(chunk) for i in self.words[w]], "<u4").tobytes())
+        # Chunks are found faster than words, and most are one word: both keep the ids as bytes.
+        self.words = WordTable(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes(), 600_000)
+        self.table = WordTable(lambda chunk: b"".join(map(self.words.__getitem__, self.split(chunk))), 600_000)
 
     def merge(self, word: bytes) -> list[int]:
         symbols, rank = [self.first[b] for b in word], self.rank.get
