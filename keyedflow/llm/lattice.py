@@ -105,6 +105,8 @@ def _compare(cosine: float):
     """Links inside each block of rows that share (key, i, j)."""
     def block(rows: dict) -> tuple | None:
         left, right = np.flatnonzero(rows["role"] <= 1), np.flatnonzero(rows["role"] >= 1)
+        if not len(left) or not len(right):
+            return None
         unit = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows["id"]), -1)
         a, b = np.nonzero(unit[left] @ unit[right].T >= cosine)
         a, b = left[a], right[b]

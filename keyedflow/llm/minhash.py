@@ -138,6 +138,8 @@ def _cross_links(percent: int, least: dict[int, int]):
     """Links between rows of different components inside each block, one edge per row."""
     def block(rows: dict) -> tuple | None:
         left, right = np.flatnonzero(rows["role"] <= 1), np.flatnonzero(rows["role"] >= 1)
+        if not len(left) or not len(right):
+            return None
         signs = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, HASHES)
         part = rows["component"]
         a, b = [], []
