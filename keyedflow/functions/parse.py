@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import split_keep_inner
 
-TS_PATTERN = r"^-?[0-9]+$"
-TEMP_PATTERN = r"^(?:[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)$"
-SPACES = r"^ +| +$"
+TS_PATTERN = r"^-?[0-9]+\z"
+TEMP_PATTERN = r"^(?:[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)\z"
+SPACES = r"^ +| +\z"
 
 JSON_READING_SCHEMA = "id STRING, ts STRING, temp STRING, _corrupt STRING"
 
@@ -66,11 +66,12 @@ def parse_json(df: DataFrame, payload: str = "payload", out: str = "r",
     """
     p = F.col(payload)
     staged = df.withColumn("_j", F.from_json(p, JSON_READING_SCHEMA,
-                                             {"columnNameOfCorruptRecord": "_corrupt"}))
+                                             {"columnNameOfCorruptRecord": "_corrupt",
+                                              "allowSingleQuotes": "false"}))
     staged = (staged.withColumn("_ts", to_ts(F.col("_j.ts"), allow_spaces=True))
               .withColumn("_temp", to_temp(F.col("_j.temp"))))
     j = F.col("_j")
-    trimmed = F.trim(p)
+    trimmed = F.regexp_replace(p, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
     is_object = (trimmed.startswith("{") & trimmed.endswith("}") & j.isNotNull()
                  & j["_corrupt"].isNull())
     missing = j["id"].isNull() | j["ts"].isNull() | j["temp"].isNull()

@@ -17,10 +17,12 @@ from dataclasses import dataclass
 from typing import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import arrow_udf, pandas_udf, udtf
 
 from keyedflow.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, HOT, plan_buckets
 
@@ -107,15 +109,16 @@ def _mean_finish(acc: dict[str, Column]) -> Column:
 MEAN = UserAggregate({"sum": F.sum, "count": F.count}, _mean_finish)
 
 
-@pandas_udf(T.DoubleType())
-def mean_udaf(v: pd.Series) -> float:
-    """Grouped-aggregate Python form of the mean, for SQL registration.
+@arrow_udf(T.DoubleType())
+def mean_udaf(v: pa.Array) -> float:
+    """Grouped-aggregate Python form of the mean, for SQL registration. Nulls are ignored
+    and a NaN makes the mean NaN.
 
-    Grouped pandas aggregates see a whole group at once; prefer ``MEAN`` for data
+    Grouped Python aggregates see a whole group at once; prefer ``MEAN`` for data
     with large groups.
     """
-    s = v.dropna()
-    return float(s.sum() / len(s)) if len(s) else None
+    n = len(v) - v.null_count
+    return pc.sum(v).as_py() / n if n else None
 
 
 def register_mean(spark: SparkSession, name: str = "mean_udaf") -> str:

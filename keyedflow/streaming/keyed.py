@@ -73,6 +73,11 @@ class NoDropProcessor(StatefulProcessor):
         now = timerValues.getCurrentProcessingTimeInMs()
         for r in sorted(rows, key=lambda r: r["seq"]):
             v = r[self.value]
+            if self.deadline.exists() and self.deadline.get()[0] <= now:
+                # Due, but its timer would only run after these rows, which may move it.
+                due = self.deadline.get()[0]
+                self.handle.deleteTimer(due)
+                yield self._alert(key, due)
             if v is None:
                 continue
             if not self.deadline.exists():
@@ -83,17 +88,18 @@ class NoDropProcessor(StatefulProcessor):
                 self.deadline.update((now + self.ms,))
                 self.handle.registerTimer(now + self.ms)
             self.last.update((v,))
-        return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield self._alert(key, expiredTimerInfo.getExpiryTimeInMs())
+
+    def _alert(self, key, at: int) -> Row:
         import datetime as dt
-        at = expiredTimerInfo.getExpiryTimeInMs()
         self.deadline.clear()
         k = key[0] if isinstance(key, tuple) else key
         when = dt.datetime.fromtimestamp(at / 1000, dt.timezone.utc)
-        yield Row(id=k, alert_time=when,
-                  message=f"sensor {k}: temperature has not fallen for {self.ms // 1000} s "
-                          f"(deadline {when.isoformat()})")
+        return Row(id=k, alert_time=when,
+                   message=f"sensor {k}: temperature has not fallen for {self.ms // 1000} s "
+                           f"(deadline {when.isoformat()})")
 
     def close(self) -> None:
         pass
@@ -118,20 +124,26 @@ class DeadlineProcessor(StatefulProcessor):
         self.pending = handle.getValueState("pending", "t long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs()
         for r in sorted(rows, key=lambda r: r["seq"]):
             if self.pending.exists():
-                self.handle.deleteTimer(self.pending.get()[0])
+                before = self.pending.get()[0]
+                self.handle.deleteTimer(before)
+                if before <= watermark:  # already due: this reading comes too late to cancel it
+                    yield self._fired(key, before)
             due = int(r["rt"].timestamp() * 1000) + self.ms
             self.pending.update((due,))
             self.handle.registerTimer(due)
-        return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        import datetime as dt
         self.pending.clear()
-        k = key[0] if isinstance(key, tuple) else key
-        yield Row(id=k, deadline=dt.datetime.fromtimestamp(expiredTimerInfo.getExpiryTimeInMs() / 1000,
-                                                          dt.timezone.utc))
+        yield self._fired(key, expiredTimerInfo.getExpiryTimeInMs())
+
+    @staticmethod
+    def _fired(key, at: int) -> Row:
+        import datetime as dt
+        return Row(id=key[0] if isinstance(key, tuple) else key,
+                   deadline=dt.datetime.fromtimestamp(at / 1000, dt.timezone.utc))
 
     def close(self) -> None:
         pass

@@ -1,7 +1,7 @@
 """Small hand-built inputs with boundary cases, and their expected results.
 
-The seven readings are a made-up sample: times are seconds after 1547718000 and
-``seq`` is the arrival order.
+The readings are made up for these tests: times are seconds after ``T0`` (a multiple of 30)
+and ``seq`` is the arrival order.
 """
 
 import datetime as dt
@@ -22,10 +22,9 @@ from keyedflow.operators.scan import Measure, running_by_key
 from keyedflow.operators.topk import top_k
 from keyedflow.sinks import stores
 
-T0 = 1547718000
-SAMPLE = [(1, "sensor_1", 199, 35.8), (2, "sensor_6", 201, 15.4), (3, "sensor_7", 202, 6.7),
-          (4, "sensor_10", 205, 38.1), (5, "sensor_1", 200, 36.0), (6, "sensor_1", 201, 35.0),
-          (7, "sensor_1", 255, 18.0)]
+T0 = 1600000020
+SAMPLE = [(1, "attic", 3, 21.5), (2, "boiler", 4, 40.0), (3, "boiler", 9, 44.5), (4, "pier", 11, -2.0),
+          (5, "boiler", 8, 43.0), (6, "vault", 12, 12.25), (7, "boiler", 31, 44.5), (8, "attic", 33, 33.0)]
 SCHEMA = "seq long, id string, ts long, temp double"
 
 
@@ -40,9 +39,9 @@ def _rows(df, order="seq"):
 
 def test_threshold_routes(sample):
     tagged = RT.side_output(sample, "temp", 30.0)
-    assert [r.seq for r in tagged.where("tag = 'main'").orderBy("seq").collect()] == [1, 4, 5, 6]
+    assert [r.seq for r in tagged.where("tag = 'main'").orderBy("seq").collect()] == [2, 3, 5, 7, 8]
     low = tagged.where("tag = 'low'").orderBy("seq").collect()
-    assert [r.seq for r in low] == [2, 3, 7] and all(r.ts is None for r in low)
+    assert [r.seq for r in low] == [1, 4, 6] and all(r.ts is None for r in low)
 
 
 def test_threshold_nan_and_equal_are_low(spark):
@@ -51,20 +50,20 @@ def test_threshold_nan_and_equal_are_low(spark):
 
 
 def test_running_max_keep_first(sample):
-    got = _rows(R.running_max_keep_first(sample).where("id = 'sensor_1'"))
-    assert [(ts - T0, t) for _, _, ts, t in got] == [(199, 35.8), (199, 36.0), (199, 36.0), (199, 36.0)]
+    got = _rows(R.running_max_keep_first(sample).where("id = 'boiler'"))
+    assert [(ts - T0, t) for _, _, ts, t in got] == [(4, 40.0), (4, 44.5), (4, 44.5), (4, 44.5)]
 
 
 def test_running_max_row_earliest_wins(spark, sample):
-    got = _rows(R.running_max_row(sample).where("id = 'sensor_1'"))
-    assert [(ts - T0, t) for _, _, _, ts, t in got] == [(199, 35.8), (200, 36.0), (200, 36.0), (200, 36.0)]
+    got = _rows(R.running_max_row(sample).where("id = 'boiler'"))
+    assert [(ts - T0, t) for _, _, _, ts, t in got] == [(4, 40.0), (9, 44.5), (9, 44.5), (9, 44.5)]
     tie = spark.createDataFrame([(1, "a", 10, 5.0), (2, "a", 20, 5.0)], SCHEMA)
     assert [r.max_seq for r in R.running_max_row(tie).orderBy("seq").collect()] == [1, 1]
 
 
 def test_running_reduce(sample):
-    got = _rows(R.running_reduce_max(sample).where("id = 'sensor_1'"))
-    assert [(ts - T0, t) for _, _, ts, t in got] == [(199, 35.8), (200, 36.0), (201, 36.0), (255, 36.0)]
+    got = _rows(R.running_reduce_max(sample).where("id = 'boiler'"))
+    assert [(ts - T0, t) for _, _, ts, t in got] == [(4, 40.0), (9, 44.5), (8, 44.5), (31, 44.5)]
 
 
 def test_nan_is_largest_and_stays(spark):
@@ -75,8 +74,8 @@ def test_nan_is_largest_and_stays(spark):
 
 def test_top2(spark, sample):
     got = {(r.id, r.rank): r.temp for r in top_k(sample, ["id"], "temp", 2).collect()}
-    assert got[("sensor_1", 1)] == 36.0 and got[("sensor_1", 2)] == 35.8
-    assert len(got) == 5
+    assert got[("boiler", 1)] == 44.5 and got[("attic", 2)] == 21.5
+    assert len(got) == 6
     edge = spark.createDataFrame([(1, "a", 1, 5.0), (2, "a", 1, 5.0), (3, "b", 1, -1.0), (4, "b", 1, 0.0)],
                                  SCHEMA)
     got = sorted((r.id, r.temp, r.rank) for r in top_k(edge, ["id"], "temp", 2).collect())
@@ -85,32 +84,32 @@ def test_top2(spark, sample):
 
 def test_tumbling_count_and_sum(sample):
     rt = W.event_time(sample)
-    out = W.window_aggregate(rt.where("id = 'sensor_1'"), ["id"], "rt", "5 seconds",
+    out = W.window_aggregate(rt.where("id = 'boiler'"), ["id"], "rt", "5 seconds",
                              [F.count(F.lit(1)).alias("cnt"), F.sum("temp").alias("s")])
     got = sorted((int(r.window_start.timestamp()) - T0, r.cnt, round(r.s, 6)) for r in out.collect())
-    assert got == [(195, 1, 35.8), (200, 2, 71.0), (255, 1, 18.0)]
+    assert got == [(0, 1, 40.0), (5, 2, 87.5), (30, 1, 44.5)]
 
 
 def test_gapped_hop(sample):
     out = W.gapped_hop(sample, "id", "ts", 2, 6, [F.collect_list("seq").alias("seqs")])
     got = sorted((int(r.window_start.timestamp()) - T0, r.seqs) for r in out.collect())
-    assert got == [(198, [1]), (204, [4])]
+    assert got == [(12, [6]), (30, [7])]
 
 
 def test_sessions_gap_rule(spark, sample):
-    s = W.sessions(sample.where("id = 'sensor_1'"), "id", "ts", 5, [F.count(F.lit(1)).alias("cnt")])
+    s = W.sessions(sample.where("id = 'boiler'"), "id", "ts", 5, [F.count(F.lit(1)).alias("cnt")])
     got = sorted((r._session - T0, r._last + 5 - T0, r.cnt) for r in s.collect())
-    assert got == [(199, 206, 3), (255, 260, 1)]
+    assert got == [(4, 14, 3), (31, 36, 1)]
     edge = spark.createDataFrame([(1, "a", 0, 1.0), (2, "a", 5, 1.0), (3, "a", 11, 1.0)], SCHEMA)
     s = W.sessions(edge, "id", "ts", 5, [F.count(F.lit(1)).alias("cnt")])
     assert sorted((r._session, r._last + 5, r.cnt) for r in s.collect()) == [(0, 10, 2), (11, 16, 1)]
 
 
 def test_offset_day_starts_at_16_utc(spark):
-    df = spark.createDataFrame([("a", dt.datetime.fromtimestamp(1547718199, dt.timezone.utc))], "id string, pt timestamp")
+    df = spark.createDataFrame([("a", dt.datetime.fromtimestamp(T0, dt.timezone.utc))], "id string, pt timestamp")
     out = W.window_aggregate(df, ["id"], "pt", "1 day", [F.count(F.lit(1)).alias("cnt")], offset="-8 hours")
     start = out.first().window_start.replace(tzinfo=dt.timezone.utc)
-    assert start == dt.datetime(2019, 1, 16, 16, 0, tzinfo=dt.timezone.utc)
+    assert start == dt.datetime(2020, 9, 12, 16, 0, tzinfo=dt.timezone.utc)
 
 
 def test_count_windows(spark):
@@ -148,7 +147,7 @@ def test_sliding_lateness(spark):
 
 def test_jump_alerts(spark, sample):
     got = [(r.id, r.prev_temp, r.temp) for r in R.jump_alerts(sample).collect()]
-    assert got == [("sensor_1", 35.0, 18.0)]
+    assert got == [("attic", 21.5, 33.0)]
     edge = spark.createDataFrame([(1, "a", 1, 20.0), (2, "a", 2, 30.0), (3, "a", 3, 40.5)], SCHEMA)
     assert [(r.prev_temp, r.temp) for r in R.jump_alerts(edge).collect()] == [(30.0, 40.5)]
 
@@ -164,10 +163,10 @@ def test_no_drop_timer_rules(spark):
 
 
 def test_count_changelog_trace(sample):
-    got = [(r.is_add, r.cnt) for r in C.count_changelog(sample).where("id = 'sensor_1'")
+    got = [(r.is_add, r.cnt) for r in C.count_changelog(sample).where("id = 'boiler'")
            .orderBy("seq", "is_add").collect()]
     assert got == [(True, 1), (False, 1), (True, 2), (False, 2), (True, 3), (False, 3), (True, 4)]
-    assert C.count_changelog(sample).where("id <> 'sensor_1'").count() == 3
+    assert C.count_changelog(sample).where("id <> 'boiler'").count() == 5
 
 
 def test_mean_changelog_skips_unchanged(spark):
@@ -178,15 +177,16 @@ def test_mean_changelog_skips_unchanged(spark):
 
 def test_latest_text(sample):
     got = {r.id: r.temp for r in stores.latest_by_key(sample).collect()}
-    assert got == {"sensor_1": "18.0", "sensor_6": "15.4", "sensor_7": "6.7", "sensor_10": "38.1"}
+    assert got == {"attic": "33.0", "boiler": "44.5", "pier": "-2.0", "vault": "12.25"}
 
 
 def test_csv_parse_cases(spark):
     # Made-up payloads covering an extra field, a bad number and a missing field.
-    df = spark.createDataFrame([("a,1,1.5,z",), ("a,x,1.5",), ("a,1",), (" a ,2, 3e1 ",), (None,)], "payload string")
+    df = spark.createDataFrame([("a,1,1.5,z",), ("a,x,1.5",), ("a,1",), (" a ,2, 3e1 ",), (None,), ("a,12\n,1.5",)], "payload string")
     got = [(r.r.id, r.r.ts, r.r.temp, r.r.reason is None) for r in parse_csv(df).collect()]
     assert got[0] == ("a", 1, 1.5, True)
     assert not got[1][3] and not got[2][3] and not got[4][3]
+    assert not got[5][3]  # a line break is not a digit
     assert got[3] == (" a ", 2, 30.0, True)
 
 

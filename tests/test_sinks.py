@@ -54,11 +54,11 @@ def test_csv_export_round_trip(spark):
 
 def test_word_count_of_text_files(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    for i in range(2):  # two equal made-up files
-        with open(os.path.join(folder, f"{i}.txt"), "w") as f:
-            f.write("hello world\nhello stream\nhello spark\n")
+    for name, lines in {"a": "rain over the harbour\n", "b": "the rain left at noon\nrain\n"}.items():  # made up
+        with open(os.path.join(folder, f"{name}.txt"), "w") as f:
+            f.write(lines)
     got = dict(map(tuple, word_jobs.word_count_files(spark, folder).collect()))
-    assert got == {"hello": 6, "world": 2, "stream": 2, "spark": 2}
+    assert got == {"rain": 3, "the": 2, "over": 1, "harbour": 1, "left": 1, "at": 1, "noon": 1}
 
 
 def test_hash_sink_one_field_per_sensor(spark):
@@ -110,7 +110,7 @@ def test_registered_functions_match_api(spark):
     mean = udfs.register_mean(spark)
     sql_mean = spark.sql(f"SELECT id, {mean}(temp) AS m FROM readings_for_udf GROUP BY id")
     native = udfs.MEAN.apply(readings, ["id"], "temp", "m")
-    assert diff(sql_mean.toArrow(), native.toArrow()) == [] or _close_ignoring_nan_as_null(sql_mean, native)
+    assert diff(sql_mean.toArrow(), native.toArrow()) == []
     split = udfs.register_split_words(spark)
     spark.udtf.register("split_words_py", udfs.SplitWordsPy)
     lines = spark.read.parquet(os.path.join(BASE, "word_lines.parquet")).where("line IS NOT NULL")
@@ -118,12 +118,3 @@ def test_registered_functions_match_api(spark):
     a = spark.sql(f"SELECT line_id, t.* FROM lines_for_udtf, LATERAL {split}(line, ' ') t")
     b = spark.sql("SELECT line_id, t.* FROM lines_for_udtf, LATERAL split_words_py(line, ' ') t")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def _close_ignoring_nan_as_null(a, b):
-    """The pandas aggregate sees NaN and null alike; compare the ids without NaN."""
-    import math
-    left = {r.id: r.m for r in a.collect()}
-    right = {r.id: r.m for r in b.collect()}
-    return all(right[k] is None or math.isnan(right[k]) or math.isclose(left[k], right[k], rel_tol=1e-9)
-               for k in left)

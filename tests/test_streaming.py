@@ -309,12 +309,13 @@ def test_event_deadline_stream(spark):
     from keyedflow.streaming.keyed import event_deadline_stream
     root = tempfile.mkdtemp(prefix="run-")
     inbox = os.path.join(root, "in")
-    # Made-up readings of sensor "a" at 100, 105 and 130; each cancels the previous
-    # deadline. A far-future reading of another sensor moves the watermark on.
+    # Made-up readings of sensor "a" at 100, 105 and 130: the second cancels the first one's
+    # deadline. Sensor "b" moves the watermark past 140 before "a" reports again, at 205, which
+    # comes too late to cancel that deadline; the last reading releases the deadline at 215.
     import pyarrow as pa
     import pyarrow.parquet as pq
     os.makedirs(inbox)
-    for i, (seq, key, ts) in enumerate([(1, "a", 100), (2, "a", 105), (3, "a", 130), (4, "b", 10_000)]):
+    for i, (seq, key, ts) in enumerate([(1, "a", 100), (2, "a", 105), (3, "a", 130), (4, "b", 160), (5, "a", 205), (6, "b", 10_000)]):
         path = os.path.join(inbox, f"r{i}.parquet")
         pq.write_table(pa.table({"seq": [seq], "id": [key], "ts": [ts], "temp": [1.0]}), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
@@ -324,7 +325,7 @@ def test_event_deadline_stream(spark):
     SJ._start(event_deadline_stream(event_time(stream)), os.path.join(root, "ckpt"), None,
               sink_path=out).awaitTermination(600)
     got = sorted((r.id, int(r.deadline.timestamp())) for r in spark.read.parquet(out).collect())
-    assert got == [("a", 140)]
+    assert got == [("a", 140), ("a", 215), ("b", 170)]
 
 
 def test_no_drop_processing_time_timer_fires(spark):
