@@ -1,11 +1,13 @@
 """Streaming forms: the same results as the batch jobs, across stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from keyedflow.operators import words as WD
 from keyedflow.plans import running_jobs, windows_jobs, word_jobs
 from keyedflow.sources.tables import READINGS_SCHEMA, WORD_LINES_SCHEMA
 from keyedflow.streaming import jobs as SJ
@@ -381,3 +383,22 @@ def test_document_append_stream_stable_ids(spark):
         with open(os.path.join(docs, name)) as f:
             ids |= {json.loads(line)["id"] for line in f}
     assert len(ids) == spark.read.parquet(os.path.join(BASE, "readings.parquet")).count()
+
+
+def test_lines_of_a_lagging_source_are_counted(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    root = tempfile.mkdtemp(prefix="run-")
+    inbox, out = os.path.join(root, "in"), os.path.join(root, "out")
+    os.makedirs(inbox)
+    # Made-up lines: the second arrives five hours before the first, in a later file.
+    for i, hour in enumerate([9, 4, 9]):
+        at = dt.datetime(2025, 6, 3, hour, tzinfo=dt.timezone.utc)
+        path = os.path.join(inbox, f"l{i}.parquet")
+        pq.write_table(pa.table({"line_id": [i], "arrival_time": pa.array([at], pa.timestamp("us", "UTC")),
+                                 "line": [f"word{i}"]}), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream = spark.readStream.schema("line_id long, arrival_time timestamp, line string") \
+        .option("maxFilesPerTrigger", 1).parquet(inbox)
+    SJ._start(WD.distinct_lines(stream), os.path.join(root, "ckpt"), None, sink_path=out).awaitTermination(600)
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["word0", "word1", "word2"]
