@@ -164,6 +164,10 @@ class WordEncoder:
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.parts = WordTable(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
 
+        # Whether letters stay whole and a comma or full stop after them is a part of its own.
+        cut = tokenizer.pre_tokenizer and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab, ab.")]
+        self.plain = cut == ["ab", ",", "ab", "."]
+
     def _whole(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -171,17 +175,26 @@ class WordEncoder:
         text = b" ".join(words).decode()
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
-        ends = np.cumsum([len(w) + 1 for w in text.split(" ")])
-        if (not words or len(ends) != len(words) or not self.tokenizer.pre_tokenizer
+        if (not words or text.count(" ") + 1 != len(words) or not self.tokenizer.pre_tokenizer
                 or any(s in text for s in self.special)):
             if len(words) < 2:
                 return [self._whole(w.decode()) for w in words]
             half = len(words) // 2  # odd words end up alone
             return self(words[:half]) + self(words[half:])
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        cuts = np.searchsorted([start for _, (start, _) in parts], ends).tolist()
-        ids = list(map(self.parts.__getitem__, [part for part, _ in parts]))
-        return [b"".join(ids[a:b]) for a, b in zip([0, *cuts], cuts)]
+        ids, odd = [b""] * len(words), []
+        for i, word in enumerate(text.split(" ")):
+            if self.plain and word.isascii() and word.isalpha():
+                ids[i] = self.parts[word]
+            elif self.plain and word[-1:] in (",", ".") and word.isascii() and word[:-1].isalpha():
+                ids[i] = self.parts[word[:-1]] + self.parts[word[-1]]
+            else:
+                odd.append((i, word))
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(word for _, word in odd))
+        cuts = np.searchsorted([start for _, (start, _) in parts], np.cumsum([len(word) + 1 for _, word in odd])).tolist()
+        found = [self.parts[part] for part, _ in parts]
+        for (i, _), start, end in zip(odd, [0, *cuts], cuts):
+            ids[i] = b"".join(found[start:end])
+        return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
