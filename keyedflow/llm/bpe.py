@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -59,34 +60,48 @@ class BytePairCodec:
         self.chunks = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         # Chunks are found faster than words, and most are one word: both keep the ids as bytes.
-        self.words = WordTable(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes(), 600_000)
-        self.table = WordTable(lambda chunk: b"".join(map(self.words.__getitem__, self.split(chunk))), 600_000)
+        self.words = WordTable(self.word_ids, 600_000)
+        self.table = WordTable(self.chunk_ids, 600_000)
 
     def merge(self, word: bytes) -> list[int]:
-        symbols, rank = [self.first[b] for b in word], self.rank.get
-        end = len(symbols)
+        symbols, rank = [*map(self.first.__getitem__, word), -1], self.rank.get  # -1 merges with none
+        end = len(word)
         after, before = list(range(1, end + 1)), list(range(-1, end))
-        symbols.append(-1)  # stands before the first symbol and after the last, and merges with none
-        queue = [r | i for i, r in enumerate(map(rank, [a << 32 | b for a, b in zip(symbols, symbols[1:])]))
-                 if r is not None]
+        # The queue entry that holds for each symbol and its right neighbour, if they merge.
+        due = [r if r is None else r | i
+               for i, r in enumerate(map(rank, [a << 32 | b for a, b in zip(symbols, symbols[1:])]))]
+        queue = [entry for entry in due if entry is not None]
         heapify(queue)
         while queue:
             entry = heappop(queue)
             at = entry & POSITION
-            gone = after[at]
-            if symbols[at] < 0 or rank(symbols[at] << 32 | symbols[gone]) != entry - at:
+            if due[at] != entry:
                 continue  # stale: one of the two symbols has been merged since
+            gone = after[at]
             symbols[at] = new = self.joined[entry >> 32]
             symbols[gone] = -1
             after[at] = right = after[gone]
             before[right] = at
-            left = before[at]
+            due[at] = due[gone] = None
             if (r := rank(new << 32 | symbols[right])) is not None:
-                heappush(queue, r | at)
-            if left >= 0 and (r := rank(symbols[left] << 32 | new)) is not None:
-                heappush(queue, r | left)
+                due[at] = r = r | at
+                heappush(queue, r)
+            if (left := before[at]) >= 0:
+                due[left] = None
+                if (r := rank(symbols[left] << 32 | new)) is not None:
+                    due[left] = r = r | left
+                    heappush(queue, r)
         return [s for s in symbols if s >= 0]
 
+    def word_ids(self, word: str) -> bytes:
+        ids = self.merge(word.encode())
+        return pack(f"<{len(ids)}I", *ids)
+
+    def chunk_ids(self, chunk: str) -> bytes:
+        if chunk.isascii() and (chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha()):
+            return self.words[chunk]  # letters alone, after at most one space, are one word
+        return b"".join(map(self.words.__getitem__, self.split(chunk)))
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers. Special tokens in the text get their own id."""
         if self.at_special is None or not any(s in text for s in self.special):
