@@ -42,6 +42,19 @@ def select_tags(df: DataFrame, names: list[str], tags_col: str = "tags") -> Data
     return df.where(F.arrays_overlap(F.col(tags_col), wanted))
 
 
+def tagged_streams(df: DataFrame, selections: dict[str, list[str]], tags_col: str = "tags",
+                   out: str = "stream") -> DataFrame:
+    """Each row once per stream that takes at least one of its tags, with the stream's name.
+
+    ``selections`` maps a stream's name to the tags that it takes. Rows that no stream
+    takes are left out.
+    """
+    streams = [F.when(F.arrays_overlap(tags_col, F.array(*map(F.lit, tags))), F.lit(name))
+               for name, tags in selections.items()]
+    return df.select(F.explode(F.array_compact(F.array(*streams))).alias(out),
+                     *[c for c in df.columns if c != tags_col])
+
+
 def side_output(df: DataFrame, col: str = "temp", limit: float = 30.0,
                 main_cols: tuple[str, ...] = ("id", "ts", "temp"),
                 side_cols: tuple[str, ...] = ("id", "temp"), keep: tuple[str, ...] = ("seq",),

@@ -14,7 +14,7 @@ For a window ending at ``end`` and an allowed lateness ``L`` a (row, window) pai
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.scan import DEFAULT_BUCKET_ROWS, Measure, running_by_key
@@ -152,6 +152,68 @@ def sliding_dropped(df: DataFrame, key: str = "id", size: int = 30, slide: int =
             .select("seq", key, "ts"))
 
 
+def delay_choice(df: DataFrame, per_mille: list[int], size: int = 5) -> DataFrame:
+    """The smallest whole watermark delay with which each share of rows is on time.
+
+    A row needs a delay that keeps the watermark before it below its window's end. Rows
+    are counted per needed delay, and the running total over these counts gives the share.
+    """
+    t = F.col("ts")
+    needed = F.greatest(F.lit(0), F.coalesce(F.col("seen") - (t - F.pmod(t, F.lit(size)) + F.lit(size)) + 1,
+                                             F.lit(0)))
+    counts = (with_watermark_before(df.select("seq", "ts"), delay=0, out="seen")
+              .groupBy(needed.cast("long").alias("delay_seconds")).agg(F.count(F.lit(1)).alias("n")))
+    reached = running_by_key(counts, [], ["delay_seconds"], "delay_seconds",
+                             [Measure("on_time", "sum", F.col("n"))])
+    rows = df.where(t.isNotNull()).agg(F.count(F.lit(1))).scalar()
+    return (reached.withColumn("total", rows)
+            .withColumn("per_mille", F.explode(F.array(*map(F.lit, per_mille))))
+            .where(F.col("on_time") * 1000 >= F.col("total") * F.col("per_mille"))
+            .groupBy("per_mille").agg(F.min(F.struct("delay_seconds", "on_time")).alias("_d"))
+            .select("per_mille", "_d.delay_seconds", "_d.on_time"))
+
+
+def micro_batch_windows(df: DataFrame, batch_ms: int = 200, size: int = 5, delay: int = 2,
+                        lateness: int = 2) -> DataFrame:
+    """Window updates and late rows of a stream that is read in batches of ``batch_ms``.
+
+    Rows arriving (``pt``) in one slot form a batch, whose watermark is the largest ``ts`` of
+    earlier batches minus ``delay``. A window fires in the first batch whose watermark has
+    reached its end, then in each batch that adds rows to it. Windows that never fire come
+    last, without a batch. Columns: batch_start, kind (``window`` or ``late``), id,
+    window_start, cnt, seq.
+    """
+    width, never = batch_ms * 1000, (1 << 63) - 1
+    t, at = F.col("ts"), F.unix_micros("pt")
+    rows = df.where(t.isNotNull()).select(
+        "seq", "id", "ts", (at - F.pmod(at, F.lit(width))).alias("slot"),
+        (t - F.pmod(t, F.lit(size)) + F.lit(size)).alias("end"))
+    slots = running_by_key(rows.groupBy("slot").agg(F.max("ts").alias("top")), [], ["slot"], "slot",
+                           [Measure("wm", "max", F.col("top") - F.lit(delay), inclusive=False)]).select("slot", "wm")
+    judged = rows.join(slots, "slot")
+    is_late = F.coalesce(F.col("wm") >= F.col("end") + F.lit(lateness), F.lit(False))
+
+    # The first batch that fires a window: the earliest of those whose watermark is at its end or beyond.
+    gained = judged.where(~is_late).groupBy("id", "end", "slot").agg(F.count(F.lit(1)).alias("n"))
+    marks = (slots.where("wm is not null").select((-F.col("wm")).alias("v"), F.lit(0).alias("ask"), "slot")
+             .union(gained.select(-F.col("end"), F.lit(1), F.lit(None).cast("long")).distinct()))
+    due = (running_by_key(marks, [], ["v", "ask"], "v", [Measure("first", "min", F.col("slot"))])
+           .where("ask = 1").select((-F.col("v")).alias("end"), F.coalesce("first", F.lit(never)).alias("first")))
+    windows = gained.select("id", "end").distinct().join(due, "end")
+    steps = (gained.join(due, "end").select("id", "end", "first", "slot", "n")
+             .union(windows.select("id", "end", "first", F.col("first"), F.lit(0).cast("long")))
+             .groupBy("id", "end", "first", "slot").agg(F.sum("n").alias("n")))
+    so_far = Window.partitionBy("id", "end").orderBy("slot")
+    fired = (steps.withColumn("cnt", F.sum("n").over(so_far)).where("slot >= first and cnt > 0")
+             .select(F.when(F.col("slot") < never, F.timestamp_micros("slot")).alias("batch_start"),
+                     F.lit("window").alias("kind"), "id", "end", "cnt", F.lit(None).cast("long").alias("seq")))
+    late = judged.where(is_late).select(F.timestamp_micros("slot"), F.lit("late"), "id", "end",
+                                        F.lit(None).cast("long"), "seq")
+    return fired.union(late).select("batch_start", "kind", "id",
+                                    F.timestamp_seconds(F.col("end") - F.lit(size)).alias("window_start"),
+                                    "cnt", "seq")
+
+
 def partition_lag(df: DataFrame, part: str = "src_part", time_col: str = "ts",
                   delay: int = 2) -> DataFrame:
     """Event-time progress per source partition and its lead over the slowest one.
@@ -159,7 +221,6 @@ def partition_lag(df: DataFrame, part: str = "src_part", time_col: str = "ts",
     The per-partition table has one row per source partition, so the global
     minimum is a window over that small table.
     """
-    from pyspark.sql import Window
     per = (df.where(F.col(time_col).isNotNull()).groupBy(part)
            .agg(F.max(time_col).alias("_max")))
     everyone = Window.partitionBy()

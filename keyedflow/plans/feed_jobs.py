@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.parse import parse_by_topic, parse_csv, parse_json, valid_readings
+from keyedflow.functions.parse import parse_by_topic, parse_csv, parse_json, rejected_messages, valid_readings
 from keyedflow.functions.text import split_keep_inner
 from keyedflow.operators import routing as RT
 from keyedflow.operators.dedup import distinct_messages
+from keyedflow.operators.scan import Measure, running_by_key
 from keyedflow.sources.tables import feed_messages, readings
 
 CSV_TOPIC = "plant.readings.csv"
@@ -135,11 +136,16 @@ SELECT 'topic' AS origin, part_no, msg_offset AS pos, id, ts, temp FROM ({_CSV_P
 """
 
 
-def parse_feed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every message of both topics validated and typed, with a reason for rejects."""
+def parsed_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message of both topics once, with its parse result ``r``."""
     msgs = distinct_messages(feed_messages(spark, base_dir).select(
         "topic_name", "part_no", "msg_offset", "payload"))
-    p = parse_by_topic(msgs, {CSV_TOPIC: "csv", JSON_TOPIC: "json"})
+    return parse_by_topic(msgs, {CSV_TOPIC: "csv", JSON_TOPIC: "json"})
+
+
+def parse_feed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message of both topics validated and typed, with a reason for rejects."""
+    p = parsed_topics(spark, base_dir)
     return p.select("topic_name", "part_no", "msg_offset", F.col("r.reason").isNull().alias("valid"),
                     "r.id", "r.ts", "r.temp", "r.reason")
 
@@ -161,3 +167,45 @@ def require_valid(parsed: DataFrame) -> DataFrame:
     if n_bad:
         raise BadRowsError("some messages failed validation; see the quarantine table")
     return parsed
+
+
+def clean_reading_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct reading of the file source and both topics, with its number of records."""
+    files = readings(spark, base_dir).select("id", "ts", "temp").dropna(subset=["id", "ts"])
+    files = files.where(F.col("temp").isNotNull())  # dropna would drop NaN as well
+    topics = valid_readings(parsed_topics(spark, base_dir), [])
+    return RT.union_all(files, topics).groupBy("id", "ts", "temp").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that the archive leaves out: source, position there, payload and reason."""
+    missing = F.when(F.col("id").isNull(), "no id").when(F.col("ts").isNull(), "no ts").when(
+        F.col("temp").isNull(), "no temp")
+    files = readings(spark, base_dir).where("id is null or ts is null or temp is null").select(
+        F.lit("file").alias("source"), F.col("src_part").alias("part_no"), F.col("seq").alias("pos"),
+        F.to_json(F.struct("id", "ts", "temp")).alias("payload"), missing.alias("reason"))
+    topics = rejected_messages(parsed_topics(spark, base_dir), ["topic_name", "part_no", "msg_offset", "payload"])
+    return RT.union_all(files, topics.withColumnsRenamed({"topic_name": "source", "msg_offset": "pos"}))
+
+
+def write_reading_archive(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Write ``<out>/archive`` and ``<out>/quarantine``; tables already there stay as they are."""
+    clean_reading_archive(spark, base_dir).write.mode("ignore").parquet(f"{out}/archive")
+    rejected_records(spark, base_dir).write.mode("ignore").parquet(f"{out}/quarantine")
+
+
+def topic_file_crosscheck(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each topic reading beside the same sensor's latest file reading at that time.
+
+    Both sources are put in one time order per sensor, file readings first at equal times,
+    and the latest file reading so far is a running maximum. A busy sensor is split by time.
+    """
+    keep = ["topic_name", "part_no", "msg_offset"]
+    topics = valid_readings(parsed_topics(spark, base_dir), keep).withColumn("from_topic", F.lit(1))
+    files = (readings(spark, base_dir).where("ts is not null and temp is not null")
+             .select("id", "ts", F.lit(0).alias("from_topic"), F.struct("ts", "seq", "temp").alias("file")))
+    both = topics.unionByName(files, allowMissingColumns=True)
+    found = running_by_key(both, ["id"], ["ts", "from_topic"], "ts", [Measure("latest", "max", F.col("file"))])
+    return found.where("from_topic = 1").select(
+        *keep, "id", "ts", "temp", F.col("latest.seq").alias("file_seq"), F.col("latest.ts").alias("file_ts"),
+        F.col("latest.temp").alias("file_temp"), (F.col("temp") - F.col("latest.temp")).alias("diff"))

@@ -47,6 +47,23 @@ FROM readings
 """
 
 
+# Which tags each delivered stream takes.
+TAG_STREAMS = {"high": ["high"], "low": ["low"], "all": ["high", "low"]}
+
+
+def reading_tag_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings tagged high (above 30) or low, once per stream that takes their tag."""
+    tagged = RT.split_tags(readings(spark, base_dir).select("seq", "id", "ts", "temp"))
+    return RT.tagged_streams(tagged, TAG_STREAMS)
+
+
+READING_TAG_STREAMS_SQL = """
+WITH t AS (SELECT seq, id, ts, temp, CASE WHEN temp > 30 AND NOT (lower(CAST(temp AS VARCHAR)) = 'nan')
+                                          THEN 'high' ELSE 'low' END AS tag FROM readings)
+SELECT tag AS stream, seq, id, ts, temp FROM t UNION ALL SELECT 'all', seq, id, ts, temp FROM t
+"""
+
+
 def connect_high_low(spark: SparkSession, base_dir: str) -> DataFrame:
     """A high stream (id, temp) and a low stream of whole readings mapped into one shape."""
     df = readings(spark, base_dir).where(F.col("temp").isNotNull())

@@ -305,3 +305,25 @@ SLIDING_LATE_DROPPED_ROWS_SQL = f"""
 SELECT seq, id, ts FROM ({_SLIDING_PAIRS_SQL}) GROUP BY seq, id, ts
 HAVING bool_and(cls = 'dropped')
 """
+
+
+def watermark_delay_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long the watermark delay must be for a share of readings to reach their 5 s
+    window in time, for shares from half to all."""
+    return WM.delay_choice(readings(spark, base_dir), [500, 900, 950, 990, 999, 1000])
+
+
+WATERMARK_DELAY_CHOICE_SQL = """
+WITH n AS (SELECT greatest(0, coalesce(max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                                       - CAST(floor(ts / 5) * 5 AS BIGINT) - 4, 0)) AS d
+           FROM readings WHERE ts IS NOT NULL),
+c AS (SELECT DISTINCT d, count(*) OVER (ORDER BY d) AS reached, count(*) OVER () AS total FROM n)
+SELECT CAST(p AS INTEGER) AS per_mille, CAST(min(d) AS BIGINT) AS delay_seconds, min(reached) AS on_time
+FROM c, (SELECT unnest([500, 900, 950, 990, 999, 1000]) AS p) WHERE reached * 1000 >= total * p GROUP BY p
+"""
+
+
+def late_windows_stream(spark: SparkSession, base_dir: str, batch_ms: int = 200) -> DataFrame:
+    """What a stream of readings emits per micro-batch: updates of 5 s windows and late rows,
+    with 2 s watermark delay and 2 s allowed lateness."""
+    return WM.micro_batch_windows(readings(spark, base_dir).select("seq", "id", "ts", "pt"), batch_ms)
