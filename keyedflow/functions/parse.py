@@ -23,7 +23,7 @@ TS_PATTERN = r"^-?[0-9]+\z"
 TEMP_PATTERN = r"^(?:[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)\z"
 SPACES = r"^ +| +\z"
 
-JSON_READING_SCHEMA = "id STRING, ts STRING, temp STRING, _corrupt STRING"
+JSON_READINGS_SCHEMA = "array<struct<id: variant, ts: string, temp: string>>"
 
 
 def to_ts(text: Column, allow_spaces: bool = False) -> Column:
@@ -62,25 +62,28 @@ def parse_json(df: DataFrame, payload: str = "payload", out: str = "r",
     """Parse a JSON object with ``id``, ``ts`` and ``temp`` given as strings or numbers.
 
     Values are read as text and converted afterwards, so quoted numbers work. With
-    ``require_all`` a missing field rejects the message; otherwise it stays null.
+    ``require_all`` a missing field or an ``id`` that is not a string rejects the message;
+    otherwise a missing field stays null and numbers are ids too. The payload is read as
+    the only element of a list, which rules out further text after the object.
     """
     p = F.col(payload)
-    staged = df.withColumn("_j", F.from_json(p, JSON_READING_SCHEMA,
-                                             {"columnNameOfCorruptRecord": "_corrupt",
-                                              "allowSingleQuotes": "false"}))
-    staged = (staged.withColumn("_ts", to_ts(F.col("_j.ts"), allow_spaces=True))
-              .withColumn("_temp", to_temp(F.col("_j.temp"))))
-    j = F.col("_j")
-    trimmed = F.regexp_replace(p, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
-    is_object = (trimmed.startswith("{") & trimmed.endswith("}") & j.isNotNull()
-                 & j["_corrupt"].isNull())
-    missing = j["id"].isNull() | j["ts"].isNull() | j["temp"].isNull()
+    staged = df.withColumn("_a", F.from_json(F.concat(F.lit("["), p, F.lit("]")), JSON_READINGS_SCHEMA,
+                                             {"allowSingleQuotes": "false"}))
+    j = F.get("_a", F.lit(0))
+    staged = (staged.withColumn("_id", F.try_variant_get(j["id"], "$", "string"))
+              .withColumn("_kind", F.schema_of_variant(j["id"]))
+              .withColumn("_ts", to_ts(j["ts"], allow_spaces=True))
+              .withColumn("_temp", to_temp(j["temp"])))
+    is_object = F.coalesce((F.size("_a") == 1) & j.isNotNull(), F.lit(False))
+    id_kinds = r"^(STRING|VOID)\z" if require_all else r"^(STRING|VOID|BIGINT|DOUBLE|DECIMAL.*)\z"
+    missing = F.col("_id").isNull() | j["ts"].isNull() | j["temp"].isNull()
     reason = (F.when(p.isNull(), F.lit("null payload"))
               .when(~is_object, F.lit("not a JSON object"))
+              .when(~F.col("_kind").rlike(id_kinds), F.lit("bad id"))
               .when(F.lit(require_all) & missing, F.lit("missing field"))
               .when(j["ts"].isNotNull() & F.col("_ts").isNull(), F.lit("bad ts"))
               .when(j["temp"].isNotNull() & F.col("_temp").isNull(), F.lit("bad temp")))
-    return _verdict(staged, out, j["id"], reason).drop("_j", "_ts", "_temp")
+    return _verdict(staged, out, F.col("_id"), reason).drop("_a", "_id", "_kind", "_ts", "_temp")
 
 
 def parse_by_topic(df: DataFrame, formats: dict[str, str], topic: str = "topic_name",

@@ -5,10 +5,9 @@
   Python versions (Arrow-batched) are offered for logic SQL cannot express.
 * Aggregates are declared as mergeable accumulators (built-in aggregate columns
   plus a finishing expression), so Spark combines them before the shuffle.
-* Table aggregates (several rows per group) run a pandas function twice: on
-  slices of each group, then on the union of the partial results. That is exact
-  for functions such as top-k whose result over a union equals the result over
-  the union of the partial results, and it keeps a hot group off a single task.
+* Table aggregates (several rows per group) are a partial pandas function for slices
+  of a group and a merge function for the partial results, which keeps a hot group off
+  a single task.
 """
 
 from __future__ import annotations
@@ -126,22 +125,18 @@ def register_mean(spark: SparkSession, name: str = "mean_udaf") -> str:
     return name
 
 
-def table_aggregate(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                    schema: str, order_num: str | None = None,
-                    rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Apply a table aggregate ``fn`` (pandas frame in, rows of ``schema`` out) per group.
+def table_aggregate(df: DataFrame, keys: list[str], partial: Callable[[pd.DataFrame], pd.DataFrame],
+                    partial_schema: str, merge: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                    order_num: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Apply a table aggregate (several result rows per group) in two steps.
 
-    Large groups are first cut into slices (the hot-key buckets of ``plan_buckets``),
-    ``fn`` runs per slice and then once more over the slices' outputs. ``fn`` must
-    keep the key columns and accept its own output as input.
+    ``partial`` turns the rows of a slice of a group into rows of ``partial_schema``, which
+    keep the key columns; ``merge`` turns all partial rows of a group into its result. Both
+    always run, so the result does not depend on how many slices a large group is cut into.
     """
-    if order_num is None:
-        return df.groupBy(*keys).applyInPandas(fn, schema)
     plan = plan_buckets(df, keys, order_num, rows_per_bucket)
-    if not plan.split:
-        return df.groupBy(*keys).applyInPandas(fn, schema)
-    partial = plan.df.drop(HOT).groupBy(*keys, BUCKET).applyInPandas(fn, schema)
-    return partial.groupBy(*keys).applyInPandas(fn, schema)
+    slices = plan.df.drop(HOT).groupBy(*keys, BUCKET).applyInPandas(partial, partial_schema)
+    return slices.groupBy(*keys).applyInPandas(merge, schema)
 
 
 def top2_table_aggregate(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -10,11 +10,14 @@ def first_copies(df: DataFrame, cols: list[str], order: str = "seq") -> DataFram
     """Keep the first arrival (smallest ``order``) of each group of copies.
 
     Copies agree on ``cols``; grouping treats null as equal to null and NaN as
-    equal to NaN. On a stream, state is kept per copy key (bound it with a watermark
-    upstream for unbounded input).
+    equal to NaN. On a stream, the first arrival is that of the first micro-batch which
+    holds a copy, and one flag per group of copies is kept as state.
     """
     if df.isStreaming:
-        return df.dropDuplicates(cols)
+        from keyedflow.streaming.folds import FirstCopy
+        from keyedflow.streaming.keyed import keyed_fold
+        df = df.select(order, *cols)
+        return keyed_fold(df, cols, [order], FirstCopy(df.schema))
     return df.groupBy(*cols).agg(F.min(order).alias(order)).select(order, *cols)
 
 
@@ -23,14 +26,12 @@ def distinct_messages(df: DataFrame, identity: tuple[str, ...] = ("topic_name",
 
     Replayed copies are equal in every column, so on a table a plain ``distinct``
     over the projected columns is exact; it runs as a hash aggregate with map-side
-    de-duplication. On a stream, offsets rise within a partition, so a message at
-    or below its partition's high-water offset is a replay: the state is one offset
-    per partition, and a lagging partition loses nothing (a time watermark would
-    drop its messages as late).
+    de-duplication. On a stream, the state is the ranges of offsets seen per
+    partition, so neither a lagging partition nor files out of offset order lose messages.
     """
     if df.isStreaming:
-        from keyedflow.streaming.folds import HighWaterDedup
+        from keyedflow.streaming.folds import NewOffsets
         from keyedflow.streaming.keyed import keyed_fold
         topic, part, offset = identity
-        return keyed_fold(df, [topic, part], [offset], HighWaterDedup(df.schema, offset))
+        return keyed_fold(df, [topic, part], [offset], NewOffsets(df.schema, offset))
     return df.distinct()

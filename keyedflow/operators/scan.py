@@ -9,8 +9,8 @@ key) would run the whole table on one core.
 This module splits the work instead:
 
 1. ``plan_buckets`` counts rows per key. Keys with more rows than
-   ``rows_per_bucket`` are cut into ranges of a numeric order column (the bucket),
-   each holding about ``rows_per_bucket`` rows. Other keys keep one bucket. The
+   ``rows_per_bucket`` are cut at quantiles of a numeric order column into ranges
+   (buckets), each holding about ``rows_per_bucket`` rows. Other keys keep one bucket. The
    table of split keys has at most ``rows / rows_per_bucket`` rows; up to
    ``broadcast_rows`` of them are fetched in the same job and broadcast, and a
    larger table is shuffle-joined instead.
@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedflow.session import checkpoint_root
+
 DEFAULT_BUCKET_ROWS = 1 << 20
 # Session setting that overrides the default bucket size (rows), e.g. for tuning.
 BUCKET_ROWS_CONF = "keyedflow.rowsPerBucket"
@@ -37,6 +39,8 @@ BUCKET_ROWS_CONF = "keyedflow.rowsPerBucket"
 MIN_GLOBAL_BUCKET_ROWS = 16_384
 # Largest split-key or carry table that is broadcast (rows); beyond it, shuffle joins.
 BROADCAST_ROWS = 200_000
+# A key is cut in at most this many places.
+MAX_CUTS = 4095
 BUCKET = "_bkt"
 HOT = "_hot"
 
@@ -103,31 +107,41 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
         return BucketPlan(df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("long"))),
                           [], True, n_buckets)
 
-    per_key = (df.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("_n"), F.min(order_num).alias("_lo"),
-                    F.max(order_num).alias("_hi"))
-               .where(F.col("_n") > rows_per_bucket))
-    width = F.greatest(F.lit(1).cast("long"),
-                       F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")))
-    stats = per_key.select(*[F.col(k).alias("_k_" + k) for k in keys], F.col("_lo"),
-                           width.cast("long").alias("_w"),
-                           (F.floor((F.col("_hi") - F.col("_lo")) / width) + 1).cast("long").alias("_nb"))
+    n_buckets = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)).cast("int")
+    crowded = df.groupBy(*keys).agg(n_buckets.alias("_nb")).where("_nb > 1").select(
+        *[F.col(k).alias("_k_" + k) for k in keys], F.least("_nb", F.lit(MAX_CUTS + 1)).alias("_nb"))
     # One job: at most broadcast_rows + 1 split keys come back to the driver.
-    hot = stats.limit(broadcast_rows + 1).collect()
+    hot = crowded.limit(broadcast_rows + 1).collect()
     if not hot:
         return BucketPlan(df.withColumn(BUCKET, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)),
                           keys, False)
-    if len(hot) <= broadcast_rows:
-        side = F.broadcast(df.sparkSession.createDataFrame(hot, stats.schema))
-        n_buckets = sum(r["_nb"] for r in hot)
+    few = len(hot) <= broadcast_rows
+    side = F.broadcast(df.sparkSession.createDataFrame(hot, crowded.schema)) if few else crowded
+    # Quantiles of the order column give buckets of near-equal size whatever its spread.
+    points = max(r["_nb"] for r in hot) if few else MAX_CUTS + 1
+    shares = [i / points for i in range(1, points)]
+    ranks = F.expr(f"transform(sequence(1, _nb - 1), j -> cast(ceil(j * {points} / _nb) as int))")
+    cuts = (df.withColumn("_o", order_num).join(side, _null_safe_on(df, side, keys, "_k_"))
+            .groupBy(*["_k_" + k for k in keys], "_nb")
+            .agg(F.percentile_approx("_o", shares, 20 * points + 10_000).alias("_q"))
+            .withColumn("_r", ranks)
+            .select(*["_k_" + k for k in keys],
+                    F.expr(f"array_distinct(transform(_r, r -> _q[least(r, {points - 1}) - 1]))").alias("_cuts")))
+    total = sum(r["_nb"] for r in hot)
+    # Computed once, so that every later use of the plan cuts at the same places.
+    if total <= broadcast_rows:
+        cuts = F.broadcast(df.sparkSession.createDataFrame(cuts.collect(), cuts.schema))
     else:
-        side, n_buckets = stats, broadcast_rows + 1
-    joined = df.join(side, _null_safe_on(df, side, keys, "_k_"), "left")
-    bucket = F.coalesce(F.floor((order_num - F.col("_lo")) / F.col("_w")).cast("long"),
-                        F.lit(0).cast("long"))
-    out = (joined.withColumn(BUCKET, bucket).withColumn(HOT, F.col("_w").isNotNull())
-           .drop(*["_k_" + k for k in keys], "_lo", "_w", "_nb"))
-    return BucketPlan(out, keys, True, n_buckets + len(hot))
+        checkpoint_root(df.sparkSession)
+        cuts = cuts.checkpoint()
+    joined = df.join(cuts, _null_safe_on(df, cuts, keys, "_k_"), "left")
+    # The number of cuts at or below the row's order value, by binary search.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(points.bit_length()))])
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_cuts", at + step - 1) <= order_num, at + step).otherwise(at))
+    out = (joined.withColumn(BUCKET, F.when(F.col("_cuts").isNull(), 0).otherwise(bucket).cast("long"))
+           .withColumn(HOT, F.col("_cuts").isNotNull()).drop(*["_k_" + k for k in keys], "_cuts"))
+    return BucketPlan(out, keys, True, total if few else broadcast_rows + 1)
 
 
 def _combine(agg: str, carry: Column, within: Column) -> Column:

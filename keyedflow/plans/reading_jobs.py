@@ -126,8 +126,8 @@ UDAF_MEAN_SQL = "SELECT id, avg(temp) AS temp_avg FROM readings GROUP BY id"
 def table_aggregate_udf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-2 temperatures per sensor through the pandas table-aggregate extension point."""
     df = readings(spark, base_dir).where(F.col("temp").isNotNull() & ~F.isnan("temp")).select("seq", "id", "temp")
-    return udfs.table_aggregate(df, ["id"], udfs.top2_table_aggregate, "id string, temp double, rank int",
-                                order_num="seq")
+    top2, schema = udfs.top2_table_aggregate, "id string, temp double, rank int"
+    return udfs.table_aggregate(df, ["id"], top2, schema, top2, schema, order_num="seq")
 
 
 TABLE_AGGREGATE_UDF_SQL = """

@@ -9,6 +9,7 @@ row by row for ``transformWithState``.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -307,26 +308,42 @@ class TaggedCounter(Fold):
         return (n,), out
 
 
-class HighWaterDedup(Fold):
-    """Drops replayed queue messages with one offset of state per partition.
+class NewOffsets(Fold):
+    """Drops replayed queue messages, in whatever order files or batches bring them.
 
-    Offsets rise within a partition, so a message at or below the partition's
-    high-water offset was already delivered. Keyed by (topic, partition); emits
-    the message rows unchanged.
+    Keyed by (topic, partition); emits the message rows unchanged. The state lists the
+    ranges of offsets seen, first and last of each: gapless offsets need one range.
     """
 
     def __init__(self, schema: T.StructType, offset: str = "msg_offset"):
         self.offset = offset
         self.names = [f.name for f in schema.fields]
-        self.state_schema = _schema(("hw", L))
+        self.state_schema = _schema(("seen", T.ArrayType(L)))
         self.output_schema = schema
 
     def initial(self):
-        return (None,)
+        return ([],)
 
     def step(self, key, state, row):
-        hw = state[0]
-        off = row[self.offset]
-        if hw is not None and off <= hw:
+        seen, off = list(state[0]), row[self.offset]
+        at = bisect_left(seen, off)
+        if at % 2 or (at < len(seen) and seen[at] == off):
             return state, []
-        return (off,), [tuple(row[c] for c in self.names)]
+        joins_left, joins_right = at > 0 and seen[at - 1] == off - 1, at < len(seen) and seen[at] == off + 1
+        seen[at - joins_left:at + joins_right] = [off] * (2 - joins_left - joins_right)
+        return (seen,), [tuple(row[c] for c in self.names)]
+
+
+class FirstCopy(Fold):
+    """The first row of each key, unchanged; later rows of the key are copies."""
+
+    def __init__(self, schema: T.StructType):
+        self.names = [f.name for f in schema.fields]
+        self.state_schema = _schema(("seen", B))
+        self.output_schema = schema
+
+    def initial(self):
+        return (False,)
+
+    def step(self, key, state, row):
+        return (True,), [] if state[0] else [tuple(row[c] for c in self.names)]
