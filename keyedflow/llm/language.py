@@ -82,7 +82,7 @@ def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str =
     # The sample is bounded by per_language rows of each language.
     rows = (usable.select(id_col, text_col).join(F.broadcast(chosen), id_col)
             .select("_label", F.xxhash64(id_col).alias("_order"), features(text_col).alias("_x"))
-            .toPandas().sort_values(["_order", "_label"], ignore_index=True))
+            .toArrow().to_pandas().sort_values(["_order", "_label"], ignore_index=True))
     languages = sorted(rows["_label"].unique())
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))

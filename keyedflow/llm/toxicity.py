@@ -1,9 +1,13 @@
 """Toxicity of texts and of their sentences, learned from labels of whole texts only.
 
 Multiple-instance learning: a sentence is toxic with a probability that comes from its
-words, and a text is toxic if at least one of its sentences is (noisy-or). Training fits
-the text probability to the labels, so the model finds out by itself which sentences
-make a text toxic, and scoring can point at them.
+words, and a text is toxic if at least one of its sentences is (noisy-or, with a small
+leak for texts without evidence). Training fits the text probability to the labels, so the
+model finds out by itself which sentences make a text toxic, and scoring can point at them.
+
+Each different word of a sentence adds its weight, so several weak signs in one sentence
+weigh more than one. Sentences with the same signs count once: a repeated line is no new
+evidence, and a long text without signs scores no higher than a short one.
 """
 
 from __future__ import annotations
@@ -25,14 +29,18 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 def word_features(word: str) -> list[str]:
-    """The word, and its beginnings of 4 to 6 letters, which inflected forms share."""
-    return [word, *(word[:n] + "*" for n in (4, 5, 6) if len(word) >= n)]
+    """The word's beginnings of 4 to 6 letters, which inflected forms share; a shorter word itself.
+
+    Longer words are no features of their own: most are too rare to learn from.
+    """
+    return [word[:n] for n in (4, 5, 6) if len(word) >= n] or [word]
 
 
 @dataclass
 class ToxicityModel:
     weights: dict[str, float]
-    bias: float  # of a sentence in which nothing speaks for toxicity
+    bias: float  # of a sentence, before its words add their weights
+    leak: float  # -log(1 - probability) of a text without evidence
 
     def of_word(self, word: str) -> float:
         get = self.weights.get
@@ -57,7 +65,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 
     @F.pandas_udf("array<array<string>>")
     def sentences(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [sorted({f for w in WORD.findall(s) for f in word_features(w)})
+        return texts.map(lambda t: [[f for w in sorted(set(WORD.findall(s))) for f in word_features(w)]
                                     for s in SENTENCE.findall(t.lower())])
 
     rows = (docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(F.broadcast(chosen), id_col)
@@ -67,7 +75,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
             .groupBy("feature").agg(F.sum("_label").alias("toxic"), F.count(F.lit(1)).alias("all")))
     sizes = {r["_label"]: r["count"] for r in chosen.groupBy("_label").count().collect()}
     if set(sizes) != {0, 1}:
-        return ToxicityModel({}, -12.0)
+        return ToxicityModel({}, -12.0, 1e-4)
     other = sizes[1] / sizes[0]
     evidence = seen.where((F.col("toxic") >= least_texts)
                           & (F.col("toxic") > 4 * other * (F.col("all") - F.col("toxic") + 0.25)))
@@ -76,66 +84,64 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 
     @F.pandas_udf("array<array<int>>")
     def indexed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [[index[f] for f in s if f in index] for s in t])
+        signs = texts.map(lambda t: {tuple(index[f] for f in s if f in index) for s in t})
+        return signs.map(lambda t: sorted(t - {()}))
 
-    texts = rows.select("_label", "_order", indexed("_sentences").alias("x")).toPandas()
+    texts = rows.select("_label", "_order", indexed("_sentences").alias("x")).toArrow().to_pandas()
     texts = texts.sort_values(["_order", "_label"], ignore_index=True)
     label = texts["_label"].to_numpy(np.float64)
-    feature, sentence, text, plain = [], [], [], np.zeros(len(texts))
+    feature, sentence, text = [], [], []
     for t, found in enumerate(texts["x"]):
         for s in found:
-            if len(s):
-                feature.extend(s)
-                sentence.extend([len(text)] * len(s))
-                text.append(t)
-            else:
-                plain[t] += 1  # only the bias speaks for these sentences
+            feature.extend(s)
+            sentence.extend([len(text)] * len(s))
+            text.append(t)
     feature, sentence, text = (np.array(x, np.int64) for x in (feature, sentence, text))
 
-    # Adam on the noisy-or likelihood: P(toxic) = 1 - exp(-sum of softplus(z) over sentences).
-    w = np.zeros(len(names) + 1)
-    w[:-1], w[-1] = 1.0, -6.0
+    # Adam on the noisy-or likelihood: P(toxic) = 1 - exp(-leak - sum of softplus(z) over sentences).
+    w = np.ones(len(names) + 2)  # features, then the sentence bias and the leak before its softplus
+    w[-2:] = -6.0
     first, second = np.zeros_like(w), np.zeros_like(w)
     for n in range(1, iterations + 1):
-        z = np.bincount(sentence, w[feature], len(text)) + w[-1]
-        total = np.bincount(text, _soft_plus(z), len(texts)) + plain * _soft_plus(w[-1])
+        z = np.bincount(sentence, w[feature], len(text)) + w[-2]
+        total = np.bincount(text, _soft_plus(z), len(texts)) + _soft_plus(w[-1])
         by_total = np.where(label == 1, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0) / len(texts)
         by_z = by_total[text] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(feature, by_z[sentence], len(names)),
-                             by_z.sum() + (by_total * plain).sum() / (1 + np.exp(-w[-1])))
-        gradient[:-1] += shrink / 10
+        gradient = np.concatenate([np.bincount(feature, by_z[sentence], len(names)),
+                                   [by_z.sum(), by_total.sum() / (1 + np.exp(-w[-1]))]])
+        gradient[:-2] += shrink / 10
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
         w -= rate * first / (1 - 0.9 ** n) / (np.sqrt(second / (1 - 0.99 ** n)) + 1e-8)
-        w[:-1] = np.maximum(w[:-1], 0)  # words are evidence for toxicity, never against it
-    return ToxicityModel({f: float(x) for f, x in zip(names, w) if x > 0.01}, float(w[-1]))
+        w[:-2] = np.maximum(w[:-2], 0)  # words are evidence for toxicity, never against it
+    weights = {f: float(x) for f, x in zip(names, w) if x > 0.01}
+    return ToxicityModel(weights, float(w[-2]), float(_soft_plus(w[-1])))
 
 
 def score_toxicity(model: ToxicityModel, text: Column | str = "text", offending: float = 0.5) -> Column:
     """A struct per text: ``score`` (0 to 1) and ``sentences``, those with a probability of
     at least ``offending``, as (start, end, score) in characters of the text.
 
-    An empty or null text scores 0 and has no sentences.
+    A text without evidence, also an empty or null one, has the leak's small score and no sentences.
     """
     @F.pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weight_of = WordTable(model.of_word)
-        least = float(_soft_plus(model.bias))
         for texts in batches:
             out = []
             for text in texts:
-                lower, total, found = (text or "").lower(), 0.0, []
+                lower, total, found, counted = (text or "").lower(), model.leak, [], set()
                 if any(map(weight_of.__getitem__, WORD.findall(lower))):
                     for m in SENTENCE.finditer(lower):
-                        # Each feature of a sentence counts once, as in training.
-                        weight = sum(model.weights.get(f, 0.0) for f in {
-                            f for w in WORD.findall(m[0]) if weight_of[w] for f in word_features(w)})
-                        z = float(_soft_plus(model.bias + weight))
-                        total += z
+                        signs = frozenset(w for w in WORD.findall(m[0]) if weight_of[w])
+                        if not signs:
+                            continue
+                        z = float(_soft_plus(model.bias + sum(weight_of[w] for w in sorted(signs))))
+                        if signs not in counted:
+                            counted.add(signs)
+                            total += z
                         if (p := -np.expm1(-z)) >= offending:
                             found.append((m.start(), m.end(), float(p)))
-                else:
-                    total = least * len(SENTENCE.findall(lower))
                 out.append((float(-np.expm1(-total)), found))
             yield pd.DataFrame(out, columns=["score", "sentences"])
 
