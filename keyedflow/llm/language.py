@@ -51,10 +51,18 @@ class LanguageModel:
 
 
 def sample_rows(rows: DataFrame, label: str, per_label: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``per_label`` rows of each label, the same ones whenever it runs."""
+    """At most ``per_label`` rows of each label, those whose ids have the smallest hashes.
+
+    Rows whose hash is far too large for that are left out first, so about twice ``per_label``
+    rows of a label meet in one task, however many it has. The labels are a model's classes
+    and few, so their counts are broadcast.
+    """
+    place = F.xxhash64(id_col) / F.lit(2.0 ** 64) + 0.5  # even between 0 and 1
+    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_all"))
+    near = rows.join(F.broadcast(counts), label).where(place * F.col("_all") <= 2 * per_label + 50)
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
-    return (rows.withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= per_label).drop("_n"))
+    return (near.withColumn("_n", F.row_number().over(order))
+            .where(F.col("_n") <= per_label).select(rows.columns))
 
 
 def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",

@@ -125,6 +125,24 @@ def test_toxicity_is_learned_from_text_labels_and_located(spark):
     assert all(r["p"]["score"] < 0.7 for r in odd_docs(spark).select(toxicity.score_toxicity(model).alias("p")).collect())
 
 
+def test_repeated_and_plain_sentences_are_no_new_evidence(spark):
+    model = toxicity.ToxicityModel({"zugg": 4.0}, -5.0, 0.001)  # made-up sign of toxicity
+    texts = ["a zugga b.", "a zugga b. " * 500, "a b. " * 5000, "", "a zugga zuggo b."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    once, often, long, empty, two = (r["p"]["score"] for r in docs.select(
+        "n", toxicity.score_toxicity(model).alias("p")).orderBy("n").collect())
+    assert once == often < 0.7 < two and long == empty < once
+
+
+def test_training_sample_has_the_smallest_hashes_of_each_label(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', 'many') as label")
+    got = {(r["label"], r["doc_id"]) for r in language.sample_rows(rows, "label", 500).collect()}
+    by_label = {"few": [], "many": []}
+    for r in rows.selectExpr("label", "doc_id", "xxhash64(doc_id) as h").collect():
+        by_label[r["label"]].append((r["h"], r["doc_id"]))
+    assert got == {(label, i) for label, found in by_label.items() for _, i in sorted(found)[:500]}
+
+
 def reachable(nodes, links):
     root = {n: n for n in nodes}
     while True:
