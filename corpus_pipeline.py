@@ -17,6 +17,7 @@ from keyedflow.llm.queries import table, tokenizer_file
 from keyedflow.session import checkpoint_root
 
 TOXIC = 0.7
+SIMILAR = 80  # percent of shared word shingles from which texts count as near-duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    copies = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = minhash.near_duplicates(docs, SIMILAR).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

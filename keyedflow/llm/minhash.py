@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import WordTable, arrow_chunks, blocks_of, deal_blocks, saved, slices
 from keyedflow.llm.components import components, local_roots
 
-BANDS, ROWS = 20, 6  # at a similarity of 0.85 all bands differ in one of 10,000 pairs
-HASHES = BANDS * ROWS
+HASHES = 120
 BATCH = 30
+UNMET = 1e-4  # the largest share of pairs at the threshold that may differ in all bands
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,14 +76,23 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(sign: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in sign.reshape(BANDS, ROWS).T:
+def band_rows(threshold: float) -> int:
+    """Most hashes per band with which at most ``UNMET`` of the pairs at the threshold share no band.
+
+    Longer bands make fewer candidates. Below a threshold of about 0.08 even bands of one hash miss more.
+    """
+    return max((rows for rows in range(1, HASHES + 1)
+                if HASHES % rows == 0 and (1 - threshold ** rows) ** (HASHES // rows) <= UNMET), default=1)
+
+
+def band_keys(sign: np.ndarray, rows: int) -> np.ndarray:
+    keys = np.arange(HASHES // rows, dtype=np.uint64)
+    for row in sign.reshape(-1, rows).T:
         keys = _scatter(keys + row)
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
+def signatures(docs: DataFrame, width: int, band: int, id_col: str, text_col: str) -> DataFrame:
     """Per document: n_shingles, and unless that is 0, set_key, signature and bands."""
     def run(batches):
         shingler = Shingler(width)
@@ -95,7 +104,7 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
                 s = shingler(text.as_py())
                 if len(s):
                     sign = signature(s)
-                    rows.append((len(s), xxh3_128_digest(s.tobytes()), sign.tobytes(), band_keys(sign).tolist()))
+                    rows.append((len(s), xxh3_128_digest(s.tobytes()), sign.tobytes(), band_keys(sign, band).tolist()))
                 else:
                     rows.append((0, None, None, None))
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
@@ -197,7 +206,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, miss: fl
     text link with nothing. Rows that repeat an id count as one document each and share
     its component. Ids must not be null; other columns are ignored.
     """
-    signed = saved(signatures(docs, width, id_col, text_col).withColumnRenamed(id_col, "id"))
+    signed = saved(signatures(docs, width, band_rows(percent / 100), id_col, text_col).withColumnRenamed(id_col, "id"))
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("class"))
     chosen = saved(signed.join(classes, "set_key").where("id = class").select("id", "signature", "bands"))
 

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from keyedflow.llm import bpe, chat, hamming, language, lattice, licenses, minhash, packing, shards, toxicity
 from keyedflow.llm.components import components
 
@@ -185,6 +186,21 @@ def test_near_duplicate_texts_equal_brute_force(spark):
     assert minhash.near_duplicates(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 90])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    rows = minhash.band_rows(percent / 100)
+    assert (1 - (percent / 100) ** rows) ** (minhash.HASHES // rows) <= 1e-4
+    assert minhash.band_keys(np.arange(minhash.HASHES, dtype=np.uint32), rows).shape == (minhash.HASHES // rows,)
+
+
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]  # made-up texts of 100 shingles
+    changed = {1: 0, 2: 10, 3: 12}  # shared shingles: all, 90 of 110, 88 of 112
+    docs = spark.createDataFrame([(i, " ".join(words[:104 - n] + [f"new{i}x{j}" for j in range(n)]))
+                                  for i, n in changed.items()], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1, 3]
+
+
 def docs_note():
     from pyspark.sql import functions as F
     return F.lit("a column whose name the operator also uses")
