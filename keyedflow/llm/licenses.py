@@ -1,8 +1,8 @@
 """License detection with ordered signature rules, as DataFrame expressions only.
 
 Rules are regular expressions over a text's lower-case words, joined by single spaces. A
-rule runs only on texts that contain its keyword, and the rules as a whole only on texts that
-contain one of a few words. Each rule has a priority: where one detection lies inside
+rule runs only on texts that contain its keyword, and the rules as a whole only on texts with
+wording that some rule needs. Each rule has a priority: where one detection lies inside
 another of the same or a higher priority, only the outer one counts. The plain phrases of
 ``PHRASES`` always count.
 """
@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Texts without any of these cannot match a rule.
-GATE = ["license", "licence", "licensed", "permission", "redistribut", "copyleft", "public domain", "warrant"]
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -75,11 +73,11 @@ NAMES = [
     ("blueoak", "blue oak", r"blue oak model"),
     ("upl", "universal permissive", r"universal permissive"),
 ]
+UNDER = r"(?:licensed|released|distributed|published|available|provided) under "
 # How a text refers to a license by name, with the priority and certainty of that form.
 FORMS = [
     (1, 1.0, r"spdx license identifier (?:{name})"),
-    (2, 0.9, r"(?:licensed|released|distributed|published|available|provided) under (?:the )?"
-             r"(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?"),
+    (2, 0.9, UNDER + r"(?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?"),
     (2, 0.9, r"(?:{name}) licen[cs]e (?:version|v) ?[0-9]+(?: [0-9]+)?"),
     (3, 0.7, r"(?:{name}) licen[cs]e"),
 ]
@@ -110,8 +108,10 @@ WORDINGS = [
     ("warranty", "warrant", r"without warranty of any kind express or implied"),
     ("warranty", "merchantability", r"implied warranty of merchantability or fitness for a particular purpose"),
     ("proprietary", "all rights reserved", r"all rights reserved (?:no part|unauthorized|proprietary)"),
-    ("proprietary", "prior written", r"without (?:the )?(?:express |prior )*written permission"),
+    ("proprietary", "written permission", r"without (?:the )?(?:express |prior )*written permission"),
 ]
+# Words without any of these cannot match a rule: each form by name has one of the first two, each wording its keyword.
+GATE = "|".join(["licen[cs]e", UNDER, *sorted({keyword for _, keyword, _ in WORDINGS})])
 
 
 def rules() -> list[tuple[str, str, str, int, float, bool]]:
@@ -134,11 +134,9 @@ def detections(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     and last word of the place (``first``, ``last``, from 0), with ``inside``, true where another
     detection of the same or a higher priority covers it. Repeated rows are listed once.
     """
-    lower = F.lower(text_col)
-    gated = docs.where(lower.rlike("|".join(GATE))).select(
-        F.col(id_col), F.xxhash64(text_col).alias("text_key"),
-        F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), " "), F.lit(" "))
-        .alias("words"))
+    words = F.array_join(F.regexp_extract_all(F.lower(text_col), F.lit(WORD), F.lit(0)), " ")
+    gated = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_key"),
+                        F.concat(F.lit(" "), words, F.lit(" ")).alias("words")).where(F.col("words").rlike(GATE))
     tried = gated.select("*", F.explode(F.filter(
         _rule_column(), lambda r: F.col("words").contains(r["keyword"]))).alias("rule"))
     # Matches are marked in the text, so that one pass over its words gives all their places.

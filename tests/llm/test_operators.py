@@ -290,6 +290,48 @@ def test_licenses(spark):
     assert licenses.scan_licenses(empty(docs)).count() == 0
 
 
+def samples(pattern):
+    """Texts for a regular expression: every alternative, with and without each optional part."""
+    def texts(parts):
+        found = [""]
+        for kind, value in parts:
+            name = str(kind)
+            if name == "LITERAL":
+                own = [chr(value)]
+            elif name == "IN":
+                own = [chr(x if str(k) == "LITERAL" else x[0]) for k, x in value]
+            elif name == "BRANCH":
+                own = [t for branch in value[1] for t in texts(branch)]
+            elif name == "SUBPATTERN":
+                own = texts(value[3])
+            elif name == "MAX_REPEAT":
+                own = [t * n for n in {value[0], max(value[0], 1)} for t in texts(value[2])]
+            else:
+                assert name == "ASSERT"  # fits what is added at the end
+                own = [""]
+            found = [a + b for a in found for b in own]
+        return found
+
+    ended = ([f" {t} ", f" {t} license "] for t in texts(re._parser.parse(pattern)))
+    return {next(t for t in pair if re.match(f" (?:{pattern})(?= )", t)) for pair in ended}
+
+
+def test_texts_that_a_license_rule_matches_pass_the_gate():
+    for label, _, pattern, *_ in licenses.rules():
+        found = samples(pattern)
+        assert found and all(re.search(licenses.GATE, text) for text in found), (label, pattern)
+
+
+def test_licenses_of_texts_without_the_word_license(spark):
+    # Made-up notices.
+    want = {"This is distributed under the GNU GPL v3.": "gpl", "All rights reserved. No part of this may be copied.": "proprietary",
+            "with Reserved Font Name Plain": "ofl", "placed in the public-domain": "public-domain",
+            "released into the public\ndomain by its author": "public-domain", "It is under the table.": "",
+            "may be used to endorse or promote products derived from this software": "bsd"}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert [r["labels"] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(want.values())
+
+
 def test_shards_are_contiguous_and_even(spark):
     docs = odd_docs(spark).unionByName(odd_docs(spark).selectExpr("doc_id + 100 as doc_id", "text", "size", "ids"))
     rows = sorted(shards.shard_by_bytes(docs, 4).collect(), key=lambda r: r["doc_id"])
