@@ -16,10 +16,12 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# label, keyword, names that the license goes by
+# label, keyword, names that the license goes by; each of them contains the keyword
 NAMES = [
-    ("mit", " mit ", r"mit|expat|mit x11"),
-    ("apache", "apache", r"apache|apache software|asl"),
+    ("mit", " mit ", r"mit|mit x11"),
+    ("mit", "expat", r"expat"),
+    ("apache", "apache", r"apache|apache software"),
+    ("apache", " asl ", r"asl"),
     ("gpl", "gpl", r"(?:gnu )?gpl ?v?[123]?"),
     ("gpl", "general public", r"gnu general public|general public"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl ?v?[23]?(?: 1)?"),
@@ -32,14 +34,16 @@ NAMES = [
     ("mpl", "mozilla", r"mozilla public"),
     ("mpl", " mpl ", r"mpl(?: [12] [01])?"),
     ("epl", "eclipse", r"eclipse public"),
-    ("edl", "distribution license", r"eclipse distribution"),
+    ("edl", "eclipse distribution", r"eclipse distribution(?= licen[cs]e)"),
     ("cddl", "common development", r"common development and distribution"),
     ("cpl", "common public", r"common public"),
-    ("isc", " isc ", r"isc|internet systems consortium"),
+    ("isc", " isc ", r"isc"),
+    ("isc", "internet systems", r"internet systems consortium"),
     ("zlib", "zlib", r"zlib|zlib libpng"),
     ("boost", "boost", r"boost software|boost"),
     ("unlicense", "unlicense", r"unlicense"),
-    ("cc0", "cc0", r"cc0|creative commons zero"),
+    ("cc0", "cc0", r"cc0"),
+    ("cc0", "creative commons zero", r"creative commons zero"),
     ("cc-by", "creative commons", r"creative commons attribution|creative commons"),
     ("cc-by-sa", "sharealike", r"creative commons attribution sharealike"),
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial"),
@@ -47,17 +51,19 @@ NAMES = [
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("ofl", "open font", r"sil open font|open font"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("psf", "python software", r"python software foundation|psf"),
+    ("psf", "python software", r"python software foundation"),
+    ("psf", " psf ", r"psf"),
     ("php", " php ", r"php"),
     ("ruby", " ruby ", r"ruby"),
-    ("openssl", "openssl", r"openssl|ssleay"),
+    ("openssl", "openssl", r"openssl"),
+    ("openssl", "ssleay", r"ssleay"),
     ("ms-pl", "microsoft public", r"microsoft public"),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal"),
     ("eupl", "european union public", r"european union public"),
     ("cecill", "cecill", r"cecill(?: b| c)?"),
     ("ecl", "educational community", r"educational community"),
     ("afl", "academic free", r"academic free"),
-    ("osl", "open software license", r"open software"),
+    ("osl", "open software", r"open software(?= licen[cs]e)"),
     ("apsl", "apple public", r"apple public source"),
     ("qpl", "q public", r"q public"),
     ("sleepycat", "sleepycat", r"sleepycat"),

@@ -322,6 +322,20 @@ def test_texts_that_a_license_rule_matches_pass_the_gate():
         assert found and all(re.search(licenses.GATE, text) for text in found), (label, pattern)
 
 
+def test_texts_that_a_license_rule_matches_contain_its_keyword():
+    for label, keyword, pattern, *_ in licenses.rules():
+        assert all(keyword in text for text in samples(pattern)), (label, keyword, pattern)
+
+
+def test_licenses_by_their_other_names(spark):
+    # Made-up mentions.
+    want = {"Expat License": "mit", "See the ASL license": "apache", "Internet Systems Consortium license": "isc",
+            "licensed under Creative Commons Zero": "cc0", "SSLeay license": "openssl", "PSF license": "psf",
+            "Open Software Licence": "osl", "Eclipse Distribution Licence": "edl", "available under open software": ""}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert [r["labels"] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(want.values())
+
+
 def test_licenses_of_texts_without_the_word_license(spark):
     # Made-up notices.
     want = {"This is distributed under the GNU GPL v3.": "gpl", "All rights reserved. No part of this may be copied.": "proprietary",
