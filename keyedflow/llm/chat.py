@@ -1,10 +1,12 @@
 """Conversations as prefix trees: shared initial turns are formatted and emitted once.
 
-Every turn is identified by a digest of all turns up to it. Sorting conversations by the
-digests of their first turns puts those that begin alike side by side, in depth-first
-order, so one pass over a partition emits each tree: a turn already on the current path is
-shared, any other is a new node. A node carries its tokens, the position of its first token
-on its path, and the intervals of earlier tokens that it may attend to, its ancestors.
+Every turn is identified by a digest of all turns up to it. Where conversations branch, most
+of them follow the main branch. A conversation is sorted by the turns at which it leaves a
+main branch, latest first, which are few however long it is. This puts conversations that
+begin alike side by side, in depth-first order, so one pass over a partition emits each tree:
+a turn already on the current path is shared, any other is a new node. A node carries its
+tokens, the position of its first token on its path, and the intervals of earlier tokens that
+it may attend to, its ancestors.
 """
 
 from __future__ import annotations
@@ -48,10 +50,11 @@ def _chained(batches):
     """Number the turns of each conversation and chain their digests; rows come in order."""
     conversation, at, digest = object(), 0, b""
     for batch in batches:
-        nodes, numbers = [], []
+        nodes, numbers, parents = [], [], []
         for c, role, text in zip(*(batch.column(n).to_pylist() for n in ("conv_id", "role", "text"))):
             if c != conversation:
                 conversation, at, digest = c, 0, b""
+            parents.append(digest)
             digest = blake2b(b"%s%d:%s%s" % (digest, len(role.encode()), role.encode(), text.encode()),
                              digest_size=16).digest()
             nodes.append(digest)
@@ -59,7 +62,25 @@ def _chained(batches):
             at += 1
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in ("conv_id", "role", "text")), pa.array(numbers, pa.int64()),
-             pa.array(nodes, pa.binary())], ["conv_id", "role", "text", "number", "node"])
+             pa.array(nodes, pa.binary()), pa.array(parents, pa.binary())],
+            ["conv_id", "role", "text", "number", "node", "parent"])
+
+
+def _branch_paths(chained: DataFrame) -> DataFrame:
+    """Per conversation its sort key ``path``: where it leaves a main branch, and its end.
+
+    Leaving a main branch at least halves the conversations that go the same way, so a key has
+    at most log2(conversations) + 2 entries.
+    """
+    nodes = chained.groupBy("parent", "node").agg(F.count(F.lit(1)).alias("n"))
+    main = nodes.groupBy("parent").agg(F.max(F.struct("n", "node")).alias("most")).select("most.node")
+    left = chained.select("conv_id", "number", "node").join(nodes.select("node").join(main, "node", "left_anti"), "node")
+    ends = chained.groupBy("conv_id").agg((F.max("number") + 1).alias("number"))
+    steps = left.select("conv_id", "number", "node").union(ends.select("conv_id", "number", F.lit(b"")))
+    # Numbers are negative in the key, so that conversations that leave a branch later come first.
+    path = F.transform("steps", lambda s: F.struct((-s["number"]).alias("number"), s["node"].alias("node")))
+    return (steps.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("number", "node"))).alias("steps"))
+            .select("conv_id", path.alias("path")))
 
 
 def _depth_first(tokenizer_file: str, trained_role: str):
@@ -109,8 +130,7 @@ def _depth_first(tokenizer_file: str, trained_role: str):
     return run
 
 
-def prefix_trees(conversations: DataFrame, tokenizer_file: str, trained_role: str = "assistant",
-                 levels: int = 8) -> DataFrame:
+def prefix_trees(conversations: DataFrame, tokenizer_file: str, trained_role: str = "assistant") -> DataFrame:
     """One row per turn of every conversation (conv_id, turn, role, text), with its place in a tree.
 
     ``number`` is the turn's place in its conversation, ``tree`` the token sequence that holds it,
@@ -120,17 +140,14 @@ def prefix_trees(conversations: DataFrame, tokenizer_file: str, trained_role: st
     for others these are null.
 
     Turns are ordered by turn, role and text; null roles and texts count as empty. Beginnings
-    are merged within a partition, and beyond ``levels`` turns only between neighbours. A
-    conversation is read as a stream, so it may have any number of turns.
+    of any length are merged within a partition. A conversation is read as a stream, so it may
+    have any number of turns.
     """
     turns = conversations.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     kind = turns.schema["conv_id"].dataType.simpleString()
     chained = saved(turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-                    .mapInArrow(_chained, f"conv_id {kind}, role string, text string, number long, node binary"))
-    first = F.when(F.col("number") < levels, F.struct("number", "node"))
-    paths = (chained.groupBy("conv_id").agg(F.sort_array(F.collect_list(first)).alias("path"))
-             .select("conv_id", F.col("path.node").alias("path")))
-    return saved(chained.join(paths, "conv_id").repartitionByRange("path", "conv_id")
+                    .mapInArrow(_chained, f"conv_id {kind}, role string, text string, number long, node binary, parent binary"))
+    return saved(chained.join(_branch_paths(chained), "conv_id").repartitionByRange("path", "conv_id")
                  .sortWithinPartitions("path", "conv_id", "number").select("conv_id", "number", "role", "text", "node")
                  .mapInArrow(_depth_first(tokenizer_file, trained_role), f"""
                      conv_id {kind}, number long, tree long, start long, end long, position long,

@@ -276,6 +276,23 @@ def test_conversations_share_beginnings_and_read_back(spark):
         assert sum(s["end"] - s["start"] for s in n["attends"]) == n["position"]
 
 
+def test_shared_turns_of_any_depth_are_emitted_once(spark):
+    # Made-up conversations that branch after 3, 12 and 20 turns; some end at a branch.
+    said = {c: [("user" if t % 2 == 0 else "assistant", f"turn {t} " + "".join(
+        str(c % k) for at, k in ((3, 2), (12, 3), (20, 5)) if t >= at)) for t in range((24, 12, 21)[c % 7 % 3])]
+        for c in range(60)}
+    table = spark.createDataFrame([(c, t, *turn) for c, turns in said.items() for t, turn in enumerate(turns)],
+                                  "conv_id long, turn long, role string, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = chat.prefix_trees(table, BYTES).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(rows) == sum(map(len, said.values()))
+    assert sum(r["ids"] is not None for r in rows) == len({tuple(x[:n + 1]) for x in said.values() for n in range(len(x))})
+
+
 def test_licenses(spark):
     texts = [None, "", "No license here", "Under the MIT License, or the GNU General Public License version 3.",
              "Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: BSD-3-Clause",
