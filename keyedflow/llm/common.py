@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,19 @@ class WordTable(dict):
     """A value per word, computed when the word is first met.
 
     Text repeats its words, so per-word work is done once per word and task. The
-    table is emptied when it reaches ``limit`` words, which bounds its memory.
+    table is emptied when it reaches ``limit`` words or about ``max_bytes``.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 400_000, max_bytes: int = 48 << 20):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.max_bytes, self.held = compute, limit, max_bytes, 0
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
+        if len(self) >= self.limit or self.held >= self.max_bytes:
             self.clear()
+            self.held = 0
         value = self[word] = self.compute(word)
+        self.held += getsizeof(word) + getsizeof(value) + 100  # 100: the place in the table
         return value
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import bpe, hamming, language, lattice, licenses, minhash, packing, shards, toxicity
+from keyedflow.llm import (alignment, bpe, hamming, language, lattice, licenses, minhash, packing, shards,
+                           tokenfiles, toxicity)
 from keyedflow.llm.common import crc_bucket
+from keyedflow.session import checkpoint_root
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -75,3 +78,19 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest binary codes of every hundredth vector, among all vectors."""
     codes = hamming.binary_codes(table(spark, base_dir, "embeddings"))
     return hamming.nearest_codes(codes, codes.where("id % 100 = 0"), 10)
+
+
+def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document cut by two vocabularies, aligned, and how usual its links are."""
+    docs = table(spark, base_dir, "documents")
+    return alignment.rate_links(alignment.align_tokens(
+        docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents written as token files to the shared checkpoint folder, and read back."""
+    folder = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
+    tokenfiles.write_token_files(table(spark, base_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
+    found = tokenfiles.read_token_files(tokenfiles.token_index(spark, folder), folder)
+    return found.select("doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
