@@ -16,19 +16,24 @@ from keyedflow.session import checkpoint_root
 class WordTable(dict):
     """A value per word, computed when the word is first met.
 
-    Text repeats its words, so per-word work is done once per word and task. The
-    table is emptied when it reaches ``limit`` words or about ``max_bytes``.
+    Text repeats its words, so per-word work is done once per word and task. The table holds
+    at most about ``limit`` words and ``max_bytes``: when half of that is reached, its words are
+    set aside, and those that have not returned when this happens again are dropped.
     """
 
     def __init__(self, compute: Callable, limit: int = 400_000, max_bytes: int = 48 << 20):
         super().__init__()
-        self.compute, self.limit, self.max_bytes, self.held = compute, limit, max_bytes, 0
+        self.compute, self.limit, self.max_bytes = compute, limit // 2, max_bytes // 2
+        self.held, self.aside = 0, {}
 
     def __missing__(self, word):
         if len(self) >= self.limit or self.held >= self.max_bytes:
+            self.aside, self.held = dict(self), 0
             self.clear()
-            self.held = 0
-        value = self[word] = self.compute(word)
+        value = self.aside.pop(word, None)
+        if value is None:
+            value = self.compute(word)
+        self[word] = value
         self.held += getsizeof(word) + getsizeof(value) + 100  # 100: the place in the table
         return value
 

@@ -6,10 +6,12 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
+import regex
 
-from keyedflow.llm.bpe import SPACE
+from keyedflow.llm.bpe import SPACE, SPLIT, byte_letters
 from keyedflow.llm.common import WordTable
 
 
@@ -18,8 +20,9 @@ class TextEncoder:
 
     Byte-level vocabularies never join a word with the white space after it, so the words of a
     text, each with the white space before it, are encoded on their own and looked up when they
-    return. Other vocabularies encode each text in one call. Special tokens inside a text get
-    their own id, or with ``plain_special`` count as ordinary text.
+    return. New words are cut by the vocabulary's pattern, and new parts go to the library's model.
+    Other vocabularies encode each text in one call. Special tokens inside a text get their own
+    id, or with ``plain_special`` count as ordinary text.
     """
 
     def __init__(self, tokenizer_file: str, plain_special: bool = False, table_bytes: int = 48 << 20):
@@ -39,11 +42,26 @@ class TextEncoder:
         self.at_special = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.words = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self.cut = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])").search
-        self.table = WordTable(self._whole, max_bytes=table_bytes)
+        self.split = regex.compile(SPLIT).findall
+        self.letters = byte_letters()
+        self.parts = WordTable(self._part, max_bytes=table_bytes // 2)
+        self.table = WordTable(self._word, max_bytes=table_bytes // 2)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _part(self, part: str) -> bytes:
+        # The model reads a letter for every byte; of printable ASCII only the space has another one.
+        letters = (part.replace(" ", self.letters[32]) if part.isascii() and part.isprintable()
+                   else part.encode().decode("latin-1").translate(self.letters))
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and (word.isalpha() or word[0] == " " and word[1:].isalpha()):
+            return self._part(word)  # letters alone, after at most one space, are one part
+        return b"".join(map(self.parts.__getitem__, self.split(word)))
+
     def _stretches(self, text: str, size: int = 1 << 20) -> Iterator[str]:
         """The text in stretches of about ``size`` characters that end where a word ends."""
         at = 0

@@ -198,7 +198,7 @@ class WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 32 << 20) -> DataFrame:
     """Token ids of every whole text plus ``end_id``, cut where longer than ``capacity``.
 
     Columns: the id, ``piece`` (from 0), ``start`` (ids of the document before it),
@@ -220,15 +220,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        # Text repeats its words: each is encoded once per task, until the table is full.
+        # Text repeats its words: each is encoded once per task. When the table holds ``table_bytes``
+        # its words are set aside, and those that have not returned by the next time are dropped.
         encoder = WordEncoder(tokenizer)
         table: dict[bytes, bytes] = {}
+        aside: dict[bytes, bytes] = {}
+        held = 0
         for batch in slices(batches, text_col, max_bytes=4 << 20):
             split = [(text.as_py() or "").encode().split() for text in batch.column(text_col)]
-            if len(table) > 400_000:
-                table.clear()
-            new = list(set().union(*split).difference(table))
-            table.update(zip(new, encoder(new)))
+            if held > table_bytes:
+                table, aside, held = {}, table, 0
+            new = set().union(*split).difference(table)
+            back = new.intersection(aside)
+            table.update(zip(back, map(aside.__getitem__, back)))
+            new = list(new - back)
+            ids = encoder(new)
+            table.update(zip(new, ids))
+            held += sum(map(len, new)) + sum(map(len, ids)) + 170 * len(new) + 200 * len(back)
             keys, piece, start, length, ids = [], [], [], [], []
             for key, words in zip(batch.column(id_col).to_pylist(), split):
                 whole = b"".join(map(table.__getitem__, words)) + end

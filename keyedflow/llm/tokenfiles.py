@@ -62,14 +62,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Null counts as empty and gives the end id alone. Rows come in ascending id order, null ids
     first; rows with equal ids are all kept, in an order that their texts decide. The dictionary is
-    trained on the beginnings (4,096 characters) of the ``sample_docs`` rows with the smallest hashes.
+    trained on the beginnings (4,096 characters) of about ``sample_docs`` rows, chosen by a hash.
     ``tokenizer_file`` and ``folder`` must be the same places on every executor.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    begins = (rows.where("_text != ''")
-              .select(F.xxhash64(id_col, "_text").alias("h"), F.substring("_text", 1, 4096).alias("t"))
-              .orderBy("h").limit(sample_docs))
+    count = max(rows.count(), sample_docs)
+    begins = (rows.where(F.pmod(F.xxhash64(id_col, "_text"), F.lit(count)) < sample_docs)
+              .select(F.substring("_text", 1, 4096).alias("t")).limit(sample_docs))
     encoder = TextEncoder(tokenizer_file)
     width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
     kind = WIDTHS[width]
