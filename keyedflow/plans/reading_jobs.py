@@ -18,6 +18,8 @@ from keyedflow.functions.text import explode_pieces
 from keyedflow.operators import approx as AP
 from keyedflow.operators import routing as RT
 from keyedflow.operators.dedup import first_copies
+from keyedflow.operators.functions import SensorWatch
+from keyedflow.operators.process import process_table
 from keyedflow.sinks import stores
 from keyedflow.sources.tables import read_table, readings
 
@@ -139,25 +141,13 @@ WHERE rank <= 2
 
 
 def keyed_process_function(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A general keyed function over readings in arrival order: keyed state (a count),
-    the main output and a ``low`` side output, both tagged in one frame.
+    """A general keyed function over readings in arrival order: a count in keyed state, a ``low`` side
+    output, and deadlines for the next reading on the event clock and on the processing clock.
 
-    The batch form replays each sensor's rows in ``seq`` order; the streaming form
-    runs the same fold with ``transformWithState`` (``streaming.keyed.keyed_fold``).
+    ``streaming.process.process_stream`` runs the same function on a stream.
     """
-    from keyedflow.operators.replay import replay_fold
-    from keyedflow.streaming.folds import TaggedCounter
-    df = readings(spark, base_dir).select("seq", "id", "ts", "temp")
-    return replay_fold(df, "id", ["seq"], TaggedCounter())
-
-
-KEYED_PROCESS_FUNCTION_SQL = """
-WITH c AS (SELECT seq, id, ts, temp, row_number() OVER (PARTITION BY id ORDER BY seq) AS cnt FROM readings)
-SELECT 'main' AS tag, seq, id, ts, temp, cnt FROM c
-UNION ALL
-SELECT 'low' AS tag, seq, id, CAST(NULL AS BIGINT) AS ts, temp, cnt FROM c
-WHERE temp IS NULL OR (lower(CAST(temp AS VARCHAR)) = 'nan') OR NOT temp > 30
-"""
+    df = readings(spark, base_dir).select("seq", "id", "ts", "temp", "pt")
+    return process_table(df, "id", SensorWatch(), "seq", F.col("ts") * 1000, F.unix_millis("pt"))
 
 
 SITE_PATTERN = r"^th_([a-z]+)_"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import types as T
 
@@ -164,45 +165,37 @@ class CountChangelog(Fold):
         return (n + 1,), out
 
 
-# Exact mean accumulator: integers of ten-thousandths (as in operators.changelog).
-MEAN_SCALE = 10_000
-
-
 class MeanChangelog(Fold):
     """``(seq, is_add, id, temp_avg)``: the mean after each row, emitted when it changes.
 
-    The sum is kept exactly in ten-thousandths, so an unchanged mean is detected exactly.
+    The sum of the finite values is kept exactly, as a whole number (in hexadecimal text) times a
+    power of two; ``odd`` is the sum of all others: 0, an infinity or NaN.
     """
 
-    def __init__(self):
-        self.state_schema = _schema(("sum_scaled", L), ("n", L), ("nan", L))
-        self.output_schema = _schema(("seq", L), ("is_add", B), ("id", S), ("temp_avg", D))
+    def __init__(self, order: str = "seq", key: str = "id", value: str = "temp", out: str = "temp_avg", key_type=S):
+        self.order, self.value = order, value
+        self.state_schema = _schema(("digits", S), ("power", L), ("n", L), ("odd", D))
+        self.output_schema = _schema((order, L), ("is_add", B), (key, key_type), (out, D))
 
     def initial(self):
-        return (0, 0, 0)
-
-    @staticmethod
-    def _mean(s, n, nan):
-        return math.nan if nan else (s / MEAN_SCALE) / n
+        return ("0x0", 0, 0, 0.0)
 
     def step(self, key, state, row):
-        s, n, nan = state
-        t = row["temp"]
-        if _nan(t):
-            s2, nan2 = s, nan + 1
-        else:
-            s2, nan2 = s + round(t * MEAN_SCALE), nan
-        n2 = n + 1
-        new = self._mean(s2, n2, nan2)
-        out = []
-        if n == 0:
-            out.append((row["seq"], True, key, new))
+        digits, power, n, odd = state
+        total, t = Fraction(int(digits, 16)) * Fraction(2) ** power, row[self.value]
+        before = odd if odd else total / n if n else None  # NaN and the infinities are true
+        if math.isfinite(t):
+            total += Fraction(t)
         else:
-            unchanged = (nan > 0 and nan2 > 0) or (nan2 == 0 and s2 * n == s * n2)
-            if not unchanged:
-                out.append((row["seq"], False, key, self._mean(s, n, nan)))
-                out.append((row["seq"], True, key, new))
-        return (s2, n2, nan2), out
+            odd += t
+        after = odd if odd else total / (n + 1)
+        power = 1 - total.denominator.bit_length()
+        state = hex(total.numerator), power, n + 1, odd
+        if before is None:
+            return state, [(row[self.order], True, key, float(after))]
+        if before == after or (_nan(before) and _nan(after)):
+            return state, []
+        return state, [(row[self.order], False, key, float(before)), (row[self.order], True, key, float(after))]
 
 
 class Top2Changelog(Fold):

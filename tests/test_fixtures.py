@@ -18,9 +18,11 @@ from keyedflow.operators import routing as RT
 from keyedflow.operators import running as R
 from keyedflow.operators import watermark as WM
 from keyedflow.operators import windows as W
+from keyedflow.operators.replay import replay_fold
 from keyedflow.operators.scan import Measure, running_by_key
 from keyedflow.operators.topk import top_k
 from keyedflow.sinks import stores
+from keyedflow.streaming import folds
 
 T0 = 1600000020
 SAMPLE = [(1, "attic", 3, 21.5), (2, "boiler", 4, 40.0), (3, "boiler", 9, 44.5), (4, "pier", 11, -2.0),
@@ -175,6 +177,23 @@ def test_mean_changelog_skips_unchanged(spark):
     assert got == [(True, 2.0), (False, 2.0), (True, 3.0)]
 
 
+@pytest.mark.parametrize("bucket,smallest,largest", [(1, 0.0, 1e16), (2, 0.0, 1e16), (2, 5e-324, 1.7e308)])
+def test_running_means_are_exact(spark, bucket, smallest, largest):
+    # Made-up values: tiny beside huge ones that cancel out, an unchanged mean, infinities and NaN.
+    inf, nan = float("inf"), float("nan")
+    values = {"a": [0.00001, 1e16, -1e16, smallest], "b": [0.1, 0.1, 0.1, 0.2], "c": [1.0, inf, 2.0, -inf, nan, 3.0],
+              "d": [largest, largest], "e": [-inf, -inf]}
+    rows = [(i, k, 0, v) for i, (k, v) in enumerate((k, v) for k, vs in values.items() for v in vs)]
+    means = {"a": [0.00001, 5e15, 0.00001 / 3, 0.0000025], "b": [0.1, 0.125], "c": [1.0, inf, nan], "d": [largest],
+             "e": [-inf]}
+    df = spark.createDataFrame(rows, SCHEMA)
+    for found in (C.mean_changelog(df, rows_per_bucket=bucket), replay_fold(df, "id", ["seq"], folds.MeanChangelog())):
+        added = found.where("is_add").orderBy("seq").collect()
+        for key, want in means.items():
+            assert [r.temp_avg for r in added if r.id == key] == pytest.approx(want, rel=1e-14, abs=0, nan_ok=True)
+        assert found.where("not is_add").count() == sum(len(want) - 1 for want in means.values())
+
+
 def test_latest_text(sample):
     got = {r.id: r.temp for r in stores.latest_by_key(sample).collect()}
     assert got == {"attic": "33.0", "boiler": "44.5", "pier": "-2.0", "vault": "12.25"}
