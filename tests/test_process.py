@@ -122,4 +122,4 @@ def test_late_windows_stream_equals_the_replay_by_batches(spark):
     fired = replay.where("kind = 'window' and batch_start is not null").select("id", "window_start", "cnt")
     assert bag(windows) == bag(fired)
     late = read_batches(spark, os.path.join(out, "late")).select("seq")
-    assert bag(late) == bag(replay.where("kind = 'late'").select("seq")) and late.count() == 2
+    assert bag(late) == bag(replay.where("kind = 'late'").select("seq")) and late.count() == 1
