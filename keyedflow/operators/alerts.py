@@ -4,19 +4,70 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import (DEFAULT_BUCKET_ROWS, Measure, drop_plan, plan_buckets,
-                                      replan, running, running_by_key)
+from keyedflow.operators.scan import (BUCKET, DEFAULT_BUCKET_ROWS, Measure, plan_buckets, replan, running,
+                                      running_by_key)
 from keyedflow.operators.watermark import with_watermark_before
 
 NO_DROP_SCHEMA = "id string, alert_us long"
 
 
+def _slices(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict]:
+    """Rows sorted by ``keys``, as NumPy columns for each of their values."""
+    held = None
+    for batch in batches:
+        pdf = batch.to_pandas()
+        held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+        cuts = np.flatnonzero((held[keys] != held[keys].shift()).any(axis=1))
+        for start, end in zip(cuts, cuts[1:]):
+            yield {c: held[c].to_numpy()[start:end] for c in held}
+        held = held.iloc[cuts[-1]:] if len(cuts) else None
+    if held is not None and len(held):
+        yield {c: held[c].to_numpy() for c in held}
+
+
+def _slice_exits(delay_us: int):
+    """For each row of a slice that can be the first to set a deadline there, the deadline that is
+    pending after the slice. Each row points to the next one that sets a deadline after it; following
+    pointers of pointers leads to the last such row of the slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches, ["id", "seg", BUCKET]):
+            clock = rows["clock_us"]
+            after = np.searchsorted(clock, clock + delay_us)
+            last = np.where(after < len(clock), after, np.arange(len(clock)))
+            while not np.array_equal(last, further := last[last]):
+                last = further
+            # An earlier deadline is over less than ``delay_us`` after the slice begins.
+            first = min(int(after[0]) + 1, len(clock))
+            yield pa.RecordBatch.from_pydict({
+                "id": rows["id"][:first], "seg": rows["seg"][:first], BUCKET: rows[BUCKET][:first],
+                "entry_us": clock[:first], "exit_us": clock[last[:first]] + delay_us})
+
+    return run
+
+
+def _pending_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The deadline pending before each slice of a segment, from the exits of the slices in order."""
+    segment, due = None, None
+    for rows in _slices(batches, ["id", "seg", BUCKET]):
+        key = rows["id"][0], rows["seg"][0]
+        if key != segment:
+            segment, due = key, None
+        yield pa.RecordBatch.from_pydict({"id": [key[0]], "seg": [key[1]], BUCKET: rows[BUCKET][:1],
+                                          "due_us": pa.array([due], pa.int64())})
+        entry = 0 if due is None else int(np.searchsorted(rows["entry_us"], due))
+        if entry < len(rows["entry_us"]):
+            due = int(rows["exit_us"][entry])
+
+
 def _segment_chains(delay_us: int):
-    """Replay of the deadline chain inside each (key, segment), rows sorted by seq.
+    """Replay of the deadline chain inside each slice of a segment, rows sorted by seq.
 
     A segment starts at a key's first row or at a drop row; within it, the row that
     sets the deadline is followed by the first row at least ``delay_us`` later, and
@@ -27,14 +78,11 @@ def _segment_chains(delay_us: int):
         cur = None
         setter_due = None
         for batch in batches:
-            keys = batch.column("id").to_pylist()
-            segs = batch.column("seg").to_pylist()
-            clock = batch.column("clock_us").to_pylist()
-            nxt = batch.column("next_us").to_pylist()
+            columns = (batch.column(c).to_pylist() for c in ("id", "seg", BUCKET, "clock_us", "next_us", "due_us"))
             out_k, out_t = [], []
-            for k, g, now, next_us in zip(keys, segs, clock, nxt):
-                if (k, g) != cur:
-                    cur, setter_due = (k, g), None
+            for k, g, part, now, next_us, due in zip(*columns):
+                if (k, g, part) != cur:
+                    cur, setter_due = (k, g, part), due
                 if setter_due is None or now >= setter_due:
                     setter_due = now + delay_us
                     if next_us is None or next_us >= setter_due:
@@ -62,9 +110,10 @@ def no_drop_alerts(df: DataFrame, key: str = "id", value: str = "temp", clock: s
     the next deadline, and so does a row arriving ``seconds`` or more after the
     previous one: such rows cut a key into independent segments. Two prefix
     scans find each row's segment; each segment's first clock value tells the segment
-    before it when the next drop comes; the remaining sequential step, the chain of
-    deadline-setting rows inside one segment, runs per (key, segment), so a hot key
-    is spread over as many tasks as it has segments.
+    before it when the next drop comes. What remains is the chain of deadline-setting rows
+    inside one segment. A segment of a busy key may span several slices of its rows: each slice
+    first tells which deadline it would leave behind for every row that the chain can enter at, these
+    few rows are followed in order, and then all slices are replayed at once.
     """
     rows = (df.where(F.col(value).isNotNull())
             .select(F.col(key).alias("id"), F.col(order).alias("seq"),
@@ -80,14 +129,24 @@ def no_drop_alerts(df: DataFrame, key: str = "id", value: str = "temp", clock: s
     # (the pending one is already due), so it starts a segment as well.
     quiet = F.col("clock_us") - F.col("_prev.c") >= F.lit(seconds * 1_000_000)
     starts = with_prev.withColumn("_start", (prev.isNull() | drop | quiet).cast("int"))
-    segged = drop_plan(running(replan(plan, starts), ["seq"], [Measure("seg", "sum", F.col("_start"))],
-                               keep_plan=True)).drop("_prev", "_start")
-    firsts = segged.groupBy("id", "seg").agg(F.min("clock_us").alias("next_us"))
-    following = firsts.select(F.col("id").alias("_id"), (F.col("seg") - 1).alias("_seg"), "next_us")
-    joined = segged.join(following, (segged["id"] == following["_id"]) & (segged["seg"] == following["_seg"]),
-                         "left").select("id", "seg", "seq", "clock_us", "next_us")
-    ordered = joined.repartition("id", "seg").sortWithinPartitions("id", "seg", "seq")
-    alerts = ordered.mapInArrow(_segment_chains(seconds * 1_000_000), NO_DROP_SCHEMA)
+    segged = running(replan(plan, starts), ["seq"], [Measure("seg", "sum", F.col("_start"))], keep_plan=True)
+    segged = segged.select("id", "seg", BUCKET, "seq", "clock_us")
+    segments = segged.groupBy("id", "seg").agg(F.min("clock_us").alias("next_us"),
+                                               (F.min(BUCKET) < F.max(BUCKET)).alias("long"))
+    following = segments.select("id", (F.col("seg") - 1).alias("seg"), "next_us")
+    joined = segged.join(following, ["id", "seg"], "left")
+    place, delay_us = ["id", "seg", BUCKET], seconds * 1_000_000
+    if plan.split:
+        spanning = segged.join(segments.where("long").select("id", "seg"), ["id", "seg"])
+        exits = (spanning.repartition(*place).sortWithinPartitions(*place, "seq")
+                 .mapInArrow(_slice_exits(delay_us), f"id string, seg long, {BUCKET} long, entry_us long, exit_us long"))
+        pending = (exits.repartition("id", "seg").sortWithinPartitions(*place, "entry_us")
+                   .mapInArrow(_pending_before, f"id string, seg long, {BUCKET} long, due_us long"))
+        joined = joined.join(pending, place, "left")
+    else:
+        joined = joined.withColumn("due_us", F.lit(None).cast("long"))
+    ordered = joined.repartition(*place).sortWithinPartitions(*place, "seq")
+    alerts = ordered.mapInArrow(_segment_chains(delay_us), NO_DROP_SCHEMA)
     return alerts.select(F.col("id").alias(key), F.timestamp_micros("alert_us").alias("alert_time"))
 
 
