@@ -75,6 +75,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], right_pref
     return [left[c].eqNullSafe(right[right_prefix + c]) for c in cols]
 
 
+def _cuts_reached(cuts: Column, order_num: Column, most: int) -> Column:
+    """The number of sorted cuts (at most ``most``) at or below the order value, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(cuts, at + step - 1) <= order_num, at + step).otherwise(at)).cast("long")
+
+
 def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
                  rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
                  broadcast_rows: int = BROADCAST_ROWS) -> BucketPlan:
@@ -91,21 +98,14 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
         rows_per_bucket = int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
     order_num = F.col(order_num) if isinstance(order_num, str) else order_num
     if not keys:
-        # Three scalars: row count and the order range of the whole input.
-        st = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_num).alias("lo"),
-                    F.max(order_num).alias("hi")).first()
-        if st is None or st["lo"] is None:
-            return BucketPlan(df.withColumn(BUCKET, F.lit(0).cast("long")), [], False)
-        n = int(st["n"])
+        n = df.agg(F.count(order_num)).first()[0]
         parallel = df.sparkSession.sparkContext.defaultParallelism
-        target = max(-(-n // rows_per_bucket), min(parallel, n // MIN_GLOBAL_BUCKET_ROWS))
+        target = min(max(-(-n // rows_per_bucket), min(parallel, n // MIN_GLOBAL_BUCKET_ROWS)), MAX_CUTS + 1)
         if target <= 1:
             return BucketPlan(df.withColumn(BUCKET, F.lit(0).cast("long")), [], False)
-        width = max(1, -(-(int(st["hi"]) - int(st["lo"]) + 1) // target))
-        n_buckets = (int(st["hi"]) - int(st["lo"])) // width + 1
-        bucket = F.floor((order_num - F.lit(int(st["lo"]))) / F.lit(width)).cast("long")
-        return BucketPlan(df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("long"))),
-                          [], True, n_buckets)
+        shares = [i / target for i in range(1, target)]
+        cuts = sorted(set(df.agg(F.percentile_approx(order_num, shares, 20 * target + 10_000)).first()[0]))
+        return BucketPlan(df.withColumn(BUCKET, _cuts_reached(F.lit(cuts), order_num, len(cuts))), [], True, len(cuts) + 1)
 
     n_buckets = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)).cast("int")
     crowded = df.groupBy(*keys).agg(n_buckets.alias("_nb")).where("_nb > 1").select(
@@ -135,10 +135,7 @@ def plan_buckets(df: DataFrame, keys: list[str], order_num: Column | str,
         checkpoint_root(df.sparkSession)
         cuts = cuts.checkpoint()
     joined = df.join(cuts, _null_safe_on(df, cuts, keys, "_k_"), "left")
-    # The number of cuts at or below the row's order value, by binary search.
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(points.bit_length()))])
-    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get("_cuts", at + step - 1) <= order_num, at + step).otherwise(at))
+    bucket = _cuts_reached(F.col("_cuts"), order_num, points)
     out = (joined.withColumn(BUCKET, F.when(F.col("_cuts").isNull(), 0).otherwise(bucket).cast("long"))
            .withColumn(HOT, F.col("_cuts").isNotNull()).drop(*["_k_" + k for k in keys], "_cuts"))
     return BucketPlan(out, keys, True, total if few else broadcast_rows + 1)
