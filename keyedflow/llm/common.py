@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ class WordTable(dict):
         if value is None:
             value = self.compute(word)
         self[word] = value
-        self.held += getsizeof(word) + getsizeof(value) + 100  # 100: the place in the table
+        self.held += 5 * len(word) + 200  # the word, a value of about its size, their places
         return value
 
 

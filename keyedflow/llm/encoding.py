@@ -60,6 +60,8 @@ class TextEncoder:
     def _word(self, word: str) -> bytes:
         if word.isascii() and (word.isalpha() or word[0] == " " and word[1:].isalpha()):
             return self._part(word)  # letters alone, after at most one space, are one part
+        if word[-1] in ",." and word.isascii() and word[1:-1].isalpha() and (word[0] == " " or word[0].isalpha()):
+            return self.parts[word[:-1]] + self.parts[word[-1]]  # such a sign after letters is the next one
         return b"".join(map(self.parts.__getitem__, self.split(word)))
 
     def _stretches(self, text: str, size: int = 1 << 20) -> Iterator[str]:
