@@ -30,9 +30,12 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, streami
     return reader.schema(schema).options(header="false", **(options or {})).csv(path)
 
 
-def scan_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """A file or a whole folder as one ``value`` row per line (batch or stream)."""
-    reader = spark.readStream if streaming else spark.read
+def scan_text(spark: SparkSession, path: str, streaming: bool = False,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file or a whole folder as one ``value`` row per line (batch or stream). Only line feeds end a line."""
+    reader = (spark.readStream if streaming else spark.read).option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path)
 
 
