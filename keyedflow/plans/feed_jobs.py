@@ -7,6 +7,8 @@ replay short ranges as whole equal rows, so each identity is read once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,9 +191,22 @@ def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_reading_archive(spark: SparkSession, base_dir: str, out: str) -> None:
-    """Write ``<out>/archive`` and ``<out>/quarantine``; tables already there stay as they are."""
-    clean_reading_archive(spark, base_dir).write.mode("ignore").parquet(f"{out}/archive")
-    rejected_records(spark, base_dir).write.mode("ignore").parquet(f"{out}/quarantine")
+    """Write the archive and its rejects as a new version under ``out``.
+
+    The version counts once both tables are complete, which a row in ``<out>/versions`` says. A run that
+    fails leaves the last complete version in force, and the next run starts afresh.
+    """
+    version = uuid.uuid4().hex
+    clean_reading_archive(spark, base_dir).write.parquet(f"{out}/{version}/archive")
+    rejected_records(spark, base_dir).write.parquet(f"{out}/{version}/quarantine")
+    done = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
+    done.write.mode("append").parquet(f"{out}/versions")
+
+
+def read_reading_archive(spark: SparkSession, out: str, table: str = "archive") -> DataFrame:
+    """The last complete version of ``archive`` or ``quarantine``."""
+    last = spark.read.parquet(f"{out}/versions").agg(F.max_by("version", "written_at")).first()[0]
+    return spark.read.parquet(f"{out}/{last}/{table}")
 
 
 def topic_file_crosscheck(spark: SparkSession, base_dir: str) -> DataFrame:

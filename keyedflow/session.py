@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not re.match(r"local(\[|$)", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="keyedflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

@@ -44,10 +44,25 @@ class FoldProcessor(StatefulProcessor):
         pass
 
 
-def keyed_fold(df: DataFrame, key: str | list[str], order: list[str], fold: Fold) -> DataFrame:
+class SeededFoldProcessor(FoldProcessor):
+    """A fold whose first run starts from stored states, given as columns named like the state's."""
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update(tuple(initialState[name] for name in self.fold.state_schema.names))
+
+
+def keyed_fold(df: DataFrame, key: str | list[str], order: list[str], fold: Fold,
+               stored: DataFrame | None = None) -> DataFrame:
     """Run ``fold`` per ``key`` (a column or a list of columns; the fold then gets a
-    tuple) on a batch or streaming DataFrame (append output)."""
+    tuple) on a batch or streaming DataFrame (append output).
+
+    ``stored`` has the key columns and the columns of the fold's state, one row per key. It is
+    read only when the query starts without a checkpoint.
+    """
     keys = [key] if isinstance(key, str) else list(key)
+    if stored is not None:
+        return df.groupBy(*keys).transformWithState(
+            SeededFoldProcessor(fold, order), fold.output_schema, "Append", "None", stored.groupBy(*keys))
     return (df.groupBy(*keys).transformWithState(
         FoldProcessor(fold, order), fold.output_schema, "Append", "None"))
 

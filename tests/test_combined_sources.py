@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.plans import feed_jobs, running_jobs
 from keyedflow.sources.tables import readings
@@ -28,17 +29,22 @@ def test_archive_counts_every_accepted_record(spark, dataset):
     assert {(r.id, r.ts, _same(r.temp)): r.copies for r in got} == want
 
 
-def test_archive_is_written_once(spark, tmp_path):
+def test_archive_after_a_failed_and_a_repeated_write(spark, tmp_path, monkeypatch):
     base, out = data_dir("odd"), str(tmp_path)
-    feed_jobs.write_reading_archive(spark, base, out)
-    files = sorted(p.name for p in tmp_path.rglob("*.parquet"))
-    feed_jobs.write_reading_archive(spark, base, out)
-    assert sorted(p.name for p in tmp_path.rglob("*.parquet")) == files
-    accepted = spark.read.parquet(f"{out}/archive").groupBy().sum("copies").first()[0]
-    rejected = spark.read.parquet(f"{out}/quarantine")
-    assert rejected.where("source is null or reason is null").count() == 0
-    assert accepted + rejected.count() == (
-        readings(spark, base).count() + feed_jobs.parse_feed_readings(spark, base).count())
+    feed_jobs.write_reading_archive(spark, data_dir("sf0.001"), out)
+    with monkeypatch.context() as patch:
+        patch.setattr(feed_jobs, "rejected_records", lambda *_: spark.range(1).select(F.raise_error(F.lit("made up"))))
+        with pytest.raises(Exception, match="made up"):
+            feed_jobs.write_reading_archive(spark, base, out)
+    assert feed_jobs.read_reading_archive(spark, out).count() == (
+        feed_jobs.clean_reading_archive(spark, data_dir("sf0.001")).count())
+    for _ in range(2):
+        feed_jobs.write_reading_archive(spark, base, out)
+        accepted = feed_jobs.read_reading_archive(spark, out).groupBy().sum("copies").first()[0]
+        rejected = feed_jobs.read_reading_archive(spark, out, "quarantine")
+        assert rejected.where("source is null or reason is null").count() == 0
+        assert accepted + rejected.count() == (
+            readings(spark, base).count() + feed_jobs.parse_feed_readings(spark, base).count())
 
 
 @pytest.mark.parametrize("dataset,bucket", [("sf0.001", None), ("sf0.001", "300"), ("odd", None)])
