@@ -15,18 +15,34 @@ from keyedflow.session import checkpoint_root
 class WordTable(dict):
     """A value per word, computed when the word is first met.
 
-    Text repeats its words, so per-word work is done once per word and task. The table holds
-    at most about ``limit`` words and ``max_bytes``: when half of that is reached, its words are
-    set aside, and those that have not returned when this happens again are dropped.
+    Text repeats its words, so per-word work is done once per word and task. The
+    table is emptied when it reaches ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000, max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable, limit: int = 200_000):
         super().__init__()
-        self.compute, self.limit, self.max_bytes = compute, limit // 2, max_bytes // 2
-        self.held, self.aside = 0, {}
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, word):
-        if len(self) >= self.limit or self.held >= self.max_bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[word] = self.compute(word)
+        return value
+
+
+class RecentWords(dict):
+    """Like ``WordTable``, but words that return stay, and ``max_bytes`` bounds the memory.
+
+    When half of it is reached, the words are set aside; those that have not returned when this
+    happens again are dropped.
+    """
+
+    def __init__(self, compute: Callable, max_bytes: int = 24 << 20):
+        super().__init__()
+        self.compute, self.max_bytes, self.held, self.aside = compute, max_bytes // 2, 0, {}
+
+    def __missing__(self, word):
+        if self.held >= self.max_bytes:
             self.aside, self.held = dict(self), 0
             self.clear()
         value = self.aside.pop(word, None)

@@ -12,7 +12,7 @@ import numpy as np
 import regex
 
 from keyedflow.llm.bpe import SPACE, SPLIT, byte_letters
-from keyedflow.llm.common import WordTable
+from keyedflow.llm.common import RecentWords
 
 
 class TextEncoder:
@@ -44,8 +44,8 @@ class TextEncoder:
         self.cut = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])").search
         self.split = regex.compile(SPLIT).findall
         self.letters = byte_letters()
-        self.parts = WordTable(self._part, max_bytes=table_bytes // 2)
-        self.table = WordTable(self._word, max_bytes=table_bytes // 2)
+        self.parts = RecentWords(self._part, table_bytes // 2)
+        self.table = RecentWords(self._word, table_bytes // 2)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

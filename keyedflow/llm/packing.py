@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import WordTable, saved, slices
+from keyedflow.llm.common import RecentWords, saved, slices
 
 
 @dataclass
@@ -162,7 +162,7 @@ class WordEncoder:
     def __init__(self, tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.parts = WordTable(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
+        self.parts = RecentWords(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
 
         # Whether letters stay whole and a comma or full stop after them is a part of its own.
         cut = tokenizer.pre_tokenizer and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab, ab.")]
@@ -198,7 +198,7 @@ class WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 32 << 20) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 24 << 20) -> DataFrame:
     """Token ids of every whole text plus ``end_id``, cut where longer than ``capacity``.
 
     Columns: the id, ``piece`` (from 0), ``start`` (ids of the document before it),
