@@ -1,21 +1,9 @@
-"""Streaming allowed lateness and buffered event-time results.
+"""Event-time counts that wait for the watermark.
 
-Built-in streaming windows drop a row as soon as its window falls behind the
-watermark, and never show it to user code. ``applyInPandasWithState`` without a
-timeout does see such rows and can read the watermark, so the classes here keep
-their own open windows (or buffered rows) per key:
-
-* ``lateness_stream``: tumbling or sliding windows with allowed lateness. A row
-  whose window has ended but is within the lateness updates the window and emits
-  it again; a row too late for every one of its windows goes to the side output.
-* ``event_time_count_stream``: cumulative count per key in event-time order; rows
-  wait in state until the watermark passes their time, then equal times share one
-  result. An event-time timeout flushes a key that receives no further rows; rows
-  already behind the watermark when they arrive are dropped, as for any late row.
-
-The watermark is Spark's: the largest event time of earlier micro-batches minus the
-delay. Delivered one row per micro-batch, this is exactly the per-row watermark of
-the batch replay in ``operators.watermark``.
+A row waits in its key's state until the watermark has passed its time; then rows of equal time
+share one result. An event-time timeout flushes a key that gets no further rows. Rows already behind
+the watermark when they arrive are dropped, as for any late row. Spark's watermark is the
+largest event time of earlier micro-batches minus the delay.
 """
 
 from __future__ import annotations
@@ -26,68 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LATENESS_OUTPUT = ("kind string, id string, window_start long, window_end long, cnt long, "
-                   "emits long, seq long, ts long")
-LATENESS_STATE = "starts array<long>, counts array<long>, emits array<long>"
-
-
-def _lateness_fn(size: int, slide: int, lateness: int):
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        wm_ms = state.getCurrentWatermarkMs()
-        wm = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
-        if state.exists:
-            starts, counts, emits = (list(x) for x in state.get)
-        else:
-            starts, counts, emits = [], [], []
-        windows = {s: [c, e] for s, c, e in zip(starts, counts, emits)}
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        changed, late = set(), []
-        for seq, ts in zip(rows["seq"].to_numpy(), rows["ts"].to_numpy()):
-            ts, seq = int(ts), int(seq)
-            last = ts - ts % slide
-            accepted = False
-            for s in range(last - size + slide, last + 1, slide):
-                end = s + size
-                if wm is not None and wm >= end + lateness:
-                    continue
-                w = windows.setdefault(s, [0, 0])
-                w[0] += 1
-                if wm is not None and wm >= end:
-                    w[1] += 1          # a late row re-emits the window at once
-                changed.add(s)
-                accepted = True
-            if not accepted:
-                late.append((seq, ts))
-        out = [("window", k, s, s + size, windows[s][0], windows[s][1], None, None) for s in sorted(changed)]
-        out += [("late", k, None, None, None, None, seq, ts) for seq, ts in late]
-        # Windows past the lateness can no longer change; their final emit counts
-        # the firing when the watermark passed the end.
-        keep = {s: w for s, w in windows.items() if wm is None or wm < s + size + lateness}
-        state.update((list(keep), [w[0] for w in keep.values()], [w[1] for w in keep.values()]))
-        if out:
-            yield pd.DataFrame.from_records(out, columns=["kind", "id", "window_start", "window_end",
-                                                          "cnt", "emits", "seq", "ts"])
-
-    return run
-
-
-def lateness_stream(df: DataFrame, size: int = 5, slide: int | None = None, delay: int = 2,
-                    lateness: int = 2, key: str = "id") -> DataFrame:
-    """Window updates (``kind='window'``) and late side-output rows (``kind='late'``).
-
-    Needs ``seq``, ``key`` and ``ts`` (epoch seconds). ``emits`` counts the late
-    re-emissions so far; the first firing of a window is when the watermark passes
-    its end, which happens after the window's last update here.
-    """
-    slide = slide or size
-    timed = (df.where(F.col("ts").isNotNull()).select(key, "seq", "ts")
-             .withColumn("rt", F.timestamp_seconds("ts"))
-             .withWatermark("rt", f"{delay} seconds"))
-    return timed.groupBy(key).applyInPandasWithState(
-        _lateness_fn(size, slide, lateness), LATENESS_OUTPUT, LATENESS_STATE, "append", "NoTimeout")
-
-
 EVENT_COUNT_OUTPUT = "seq long, id string, ts long, cnt long"
 EVENT_COUNT_STATE = "n long, seqs array<long>, tss array<long>"
 

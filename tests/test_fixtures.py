@@ -10,6 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from keyedflow.functions.numbers import double_text
 from keyedflow.functions.parse import parse_csv
 from keyedflow.functions.text import split_keep_inner
 from keyedflow.operators import alerts as A
@@ -194,6 +195,13 @@ def test_running_means_are_exact(spark, bucket, smallest, largest):
         assert found.where("not is_add").count() == sum(len(want) - 1 for want in means.values())
 
 
+def test_number_text_has_no_exponent(spark):
+    values = [10_000_000.0, -12345678.9, 1e20, 0.00012, -1.25e-5, 36.0, 0.0, 31.27, 1e-3, float("nan")]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(double_text("v")).collect()
+    assert [r[0] for r in rows] == ["10000000.0", "-12345678.9", "100000000000000000000.0", "0.00012",
+                                    "-0.0000125", "36.0", "0.0", "31.27", "0.001", "NaN"]
+
+
 def test_latest_text(sample):
     got = {r.id: r.temp for r in stores.latest_by_key(sample).collect()}
     assert got == {"attic": "33.0", "boiler": "44.5", "pier": "-2.0", "vault": "12.25"}

@@ -205,34 +205,6 @@ def _one_row_files(rows: list[tuple], folder: str) -> None:
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
 
 
-def _lateness_run(spark, times, size, slide):
-    from keyedflow.streaming.lateness import lateness_stream
-    root = tempfile.mkdtemp(prefix="run-")
-    inbox = os.path.join(root, "in")
-    _one_row_files([(i + 1, t) for i, t in enumerate(times)], inbox)
-    stream = spark.readStream.schema("seq long, id string, ts long, temp double") \
-        .option("maxFilesPerTrigger", 1).parquet(inbox)
-    out = os.path.join(root, "out")
-    SJ._start(lateness_stream(stream, size=size, slide=slide), os.path.join(root, "ckpt"), None,
-              sink_path=out).awaitTermination(600)
-    return spark.read.parquet(out)
-
-
-def test_tumbling_lateness_stream(spark):
-    res = _lateness_run(spark, [100, 104, 107, 103, 109, 102, 106], 5, 5)
-    wins = res.where("kind = 'window'").groupBy("window_start").agg(F.max("cnt").alias("cnt"),
-                                                                    F.max("emits").alias("late_emits"))
-    assert sorted(map(tuple, wins.collect())) == [(100, 3, 1), (105, 3, 0)]
-    assert [r.ts for r in res.where("kind = 'late'").collect()] == [102]
-
-
-def test_sliding_lateness_stream(spark):
-    res = _lateness_run(spark, [100, 109, 102, 114, 103], 10, 5)
-    assert [r.ts for r in res.where("kind = 'late'").collect()] == [103]
-    wins = dict(res.where("kind = 'window'").groupBy("window_start").agg(F.max("cnt")).collect())
-    assert wins[95] == 1 and wins[100] == 3
-
-
 def test_event_time_count_stream(spark):
     from keyedflow.streaming.lateness import event_time_count_stream
     root = tempfile.mkdtemp(prefix="run-")
@@ -402,3 +374,31 @@ def test_lines_of_a_lagging_source_are_counted(spark):
         .option("maxFilesPerTrigger", 1).parquet(inbox)
     SJ._start(WD.distinct_lines(stream), os.path.join(root, "ckpt"), None, sink_path=out).awaitTermination(600)
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["word0", "word1", "word2"]
+
+
+def test_hot_words_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "word_lines", "line_id", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        lines = spark.readStream.schema(WORD_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
+        return SJ.start_hot_words(lines, out, ckpt)
+    _run_twice(start, staging, inbox)
+    _same_rows(SJ.hot_words_state(spark, out), word_jobs.hot_words_sliding(spark, BASE))
+
+
+def test_tag_streams(spark):
+    from keyedflow.plans import reading_jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    staging = _split(spark, "readings", "seq", 2, os.path.join(root, "staging"))
+    inbox, out, ckpt = (os.path.join(root, d) for d in ("inbox", "out", "ckpt"))
+
+    def start():
+        stream = spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
+        return SJ.start_tag_streams(stream.select("seq", "id", "ts", "temp"), out, ckpt, reading_jobs.TAG_STREAMS)
+    _run_twice(start, staging, inbox)
+    want = reading_jobs.reading_tag_streams(spark, BASE)
+    for name in reading_jobs.TAG_STREAMS:
+        _same_rows(read_batches(spark, os.path.join(out, name)).select("seq", "id", "ts", "temp"),
+                   want.where(F.col("stream") == name).drop("stream"))
