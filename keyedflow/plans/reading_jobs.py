@@ -150,6 +150,23 @@ def keyed_process_function(spark: SparkSession, base_dir: str) -> DataFrame:
     return process_table(df, "id", SensorWatch(), "seq", F.col("ts") * 1000, F.unix_millis("pt"))
 
 
+KEYED_PROCESS_FUNCTION_SQL = """
+WITH w AS (SELECT seq, id, ts, temp, epoch_us(pt) // 1000 AS now, row_number() OVER (PARTITION BY id ORDER BY seq) AS cnt,
+                  max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm FROM readings),
+n AS (SELECT *, lead(seq) OVER k AS next_seq, lead(wm) OVER k AS next_wm, lead(now) OVER k AS next_now
+      FROM w WINDOW k AS (PARTITION BY id ORDER BY seq))
+SELECT 'main' AS tag, id, seq, temp, cnt, ts * 1000 AS at_ms FROM n
+UNION ALL
+SELECT 'low', id, seq, temp, cnt, ts * 1000 FROM n
+WHERE temp IS NULL OR lower(CAST(temp AS VARCHAR)) = 'nan' OR NOT temp > 30
+UNION ALL
+SELECT 'overdue', id, NULL, NULL, cnt, (ts + 10) * 1000 FROM n
+WHERE ts IS NOT NULL AND (next_seq IS NULL OR next_wm >= ts + 10)
+UNION ALL
+SELECT 'silent', id, NULL, NULL, cnt, now + 10000 FROM n WHERE next_seq IS NULL OR next_now >= now + 10000
+"""
+
+
 SITE_PATTERN = r"^th_([a-z]+)_"
 
 
