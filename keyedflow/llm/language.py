@@ -51,7 +51,7 @@ class LanguageModel:
 
 
 def sample_rows(rows: DataFrame, label: str, per_label: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``per_label`` rows of each label, those whose ids have the smallest hashes.
+    """At most ``per_label`` different rows of each label, those whose ids have the smallest hashes.
 
     Rows whose hash is far too large for that are left out first, so about twice ``per_label``
     rows of a label meet in one task, however many it has. The labels are a model's classes
@@ -60,11 +60,18 @@ def sample_rows(rows: DataFrame, label: str, per_label: int, id_col: str = "doc_
     place = F.xxhash64(id_col) / F.lit(2.0 ** 64) + 0.5  # even between 0 and 1
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_all"))
     near = rows.join(F.broadcast(counts), label).where(place * F.col("_all") <= 2 * per_label + 50)
+    near = near.distinct()
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
     return (near.withColumn("_n", F.row_number().over(order))
             .where(F.col("_n") <= per_label).select(rows.columns))
 
 
+def one_text(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``chosen`` (the id and ``_label``; a bounded sample) with one text of each id, the first in order."""
+    return (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+            .groupBy(id_col, "_label").agg(F.min(text_col).alias(text_col)))
+
+
 def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
                          per_language: int = 400, dimensions: int = 16, epochs: int = 12, rate: float = 0.5,
                          false_rejects: float = 0.001, seed: int = 7) -> LanguageModel:
@@ -87,8 +94,8 @@ def train_language_model(docs: DataFrame, label_col: str = "lang", id_col: str =
             out.append((found, (counts / max(1, len(buckets))).astype(np.float32)))
         return pd.DataFrame(out, columns=["bucket", "weight"])
 
-    # The sample is bounded by per_language rows of each language.
-    rows = (usable.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+    # The sample is bounded by per_language rows of each language, also where rows are repeated.
+    rows = (one_text(usable, chosen, id_col, text_col)
             .select("_label", F.xxhash64(id_col).alias("_order"), features(text_col).alias("_x"))
             .toArrow().to_pandas().sort_values(["_order", "_label"], ignore_index=True))
     languages = sorted(rows["_label"].unique())

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.common import WordTable
-from keyedflow.llm.language import sample_rows
+from keyedflow.llm.language import one_text, sample_rows
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -51,6 +51,12 @@ def _soft_plus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
 
+def _lower(text: str) -> str:
+    """Lower case, with letters left alone whose lower case is longer, so that places stay the same."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          label_col: str = "toxic", per_label: int = 1500, least_texts: int = 3,
                          iterations: int = 400, rate: float = 0.05, shrink: float = 2e-4) -> ToxicityModel:
@@ -68,7 +74,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
         return texts.map(lambda t: [[f for w in sorted(set(WORD.findall(s))) for f in word_features(w)]
                                     for s in SENTENCE.findall(t.lower())])
 
-    rows = (docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(F.broadcast(chosen), id_col)
+    rows = (one_text(docs.where(F.col(text_col).isNotNull()), chosen, id_col, text_col)
             .select("_label", F.xxhash64(id_col).alias("_order"), sentences(text_col).alias("_sentences")))
     # Which features can count is found in Spark; the driver gets only those.
     seen = (rows.select("_label", F.explode(F.array_distinct(F.flatten("_sentences"))).alias("feature"))
@@ -130,7 +136,7 @@ def score_toxicity(model: ToxicityModel, text: Column | str = "text", offending:
         for texts in batches:
             out = []
             for text in texts:
-                lower, total, found, counted = (text or "").lower(), model.leak, [], set()
+                lower, total, found, counted = _lower(text or ""), model.leak, [], set()
                 if any(map(weight_of.__getitem__, WORD.findall(lower))):
                     for m in SENTENCE.finditer(lower):
                         signs = frozenset(w for w in WORD.findall(m[0]) if weight_of[w])
