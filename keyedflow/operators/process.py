@@ -95,7 +95,8 @@ def fire_due(function: KeyedFunction, context: Context) -> None:
         function.on_timer(*due, context)
 
 
-def handle_row(function: KeyedFunction, context: Context, row: Any, watermark: float | None, now: float | None) -> None:
+def handle_row(function: KeyedFunction, context: Context, row: Any, watermark: float | None,
+               now: float | None) -> None:
     """Advance the clocks to a row, fire what is due, then hand over the row."""
     context.watermark, context.now = watermark, now
     fire_due(function, context)
@@ -115,8 +116,9 @@ def process_table(df: DataFrame, key: str, function: KeyedFunction, order: str,
 
     The watermark before a row is the largest event time of all earlier rows, of any key, minus
     ``delay_ms``. Timers still pending after a key's last row fire in the end, but not those that
-    they set; without ``fire_pending`` they stay silent, as on a stream that may go on. A row without event time is handled like the others and leaves the watermark alone.
-    Null is a key of its own. Rows of one key run in one task unless the function ``carries``.
+    they set; without ``fire_pending`` they stay silent, as on a stream that may go on. A row without
+    event time is handled like the others and leaves the watermark alone. Null is a key of its own.
+    Rows of one key run in one task unless the function ``carries``.
     """
     schema = output_schema(function, df.schema[key])
     rows = df.withColumns({"event_ms": event_ms.cast("long"), "now_ms": now_ms.cast("long")})

@@ -182,8 +182,7 @@ def map_with_setup(spark: SparkSession, base_dir: str) -> DataFrame:
         return re.compile(SITE_PATTERN)
 
     def tag(pattern, pdf: pd.DataFrame) -> pd.DataFrame:
-        site = pdf["id"].map(lambda s: (m.group(1) if (m := pattern.match(s)) else None))
-        return pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"], "site": site,
+        return pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"], "site": pdf["id"].str.extract(pattern, expand=False),
                              "high": (pdf["temp"] > 30).fillna(False)})
 
     df = readings(spark, base_dir).select("seq", "id", "temp")

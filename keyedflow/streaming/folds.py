@@ -271,36 +271,6 @@ class FirstSeen(Fold):
         return (True,), [(key, row[self.order])]
 
 
-class TaggedCounter(Fold):
-    """Example keyed process: a per-sensor count in state, the main output for every
-    reading and a ``low`` side output for readings not above ``limit`` (null and NaN
-    included). Output ``(tag, seq, id, ts, temp, cnt)``; side rows carry no ``ts``."""
-
-    def __init__(self, limit: float = 30.0):
-        self.limit = limit
-        self.state_schema = _schema(("n", L))
-        self.output_schema = _schema(("tag", S), ("seq", L), ("id", S), ("ts", L), ("temp", D), ("cnt", L))
-
-    def carry_measures(self):
-        """The state is a prefix count, so a batch replay can start mid-key from a carry."""
-        from pyspark.sql import functions as F
-        return [("_carry_n", "count", F.lit(1))]
-
-    def state_from(self, carry: dict) -> tuple:
-        return (carry["_carry_n"] or 0,)
-
-    def initial(self):
-        return (0,)
-
-    def step(self, key, state, row):
-        n = state[0] + 1
-        t = row["temp"]
-        out = [("main", row["seq"], key, row["ts"], t, n)]
-        if t is None or _nan(t) or not t > self.limit:
-            out.append(("low", row["seq"], key, None, t, n))
-        return (n,), out
-
-
 class NewOffsets(Fold):
     """Drops replayed queue messages, in whatever order files or batches bring them.
 

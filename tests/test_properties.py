@@ -120,12 +120,3 @@ def test_no_drop_alerts_equal_replay_model(spark, data, bucket):
     got = sorted((r.id, int(r.alert_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
                  for r in no_drop_alerts(df, rows_per_bucket=bucket).collect())
     assert got == sorted(model(rows))
-
-
-@SETTINGS
-@given(data=rows, bucket=st.integers(1, 12))
-def test_keyed_process_replay_split_equals_whole(spark, data, bucket):
-    df = _frame(spark, data)
-    split = replay_fold(df, "id", ["seq"], folds.TaggedCounter(), rows_per_bucket=bucket)
-    whole = replay_fold(df, "id", ["seq"], folds.TaggedCounter(), rows_per_bucket=10**9)
-    _same(split, whole)

@@ -9,8 +9,7 @@ from tests.conftest import ROOT
 SCRIPT = """
 from keyedflow.session import build_session, checkpoint_root
 spark = build_session("local[1]")
-root = checkpoint_root(spark)
-assert root and checkpoint_root(spark).rstrip("/").startswith(root.rstrip("/").replace("file:", "")) or root in checkpoint_root(spark)
+assert checkpoint_root(spark) and checkpoint_root(spark)
 assert spark.range(3).checkpoint().count() == 3
 print("done")
 """
