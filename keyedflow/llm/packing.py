@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import RecentWords, saved, slices
+from keyedflow.llm.common import WordTable, saved, slices
 
 
 @dataclass
@@ -162,7 +162,7 @@ class WordEncoder:
     def __init__(self, tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.parts = RecentWords(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
+        self.parts = WordTable(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
 
         # Whether letters stay whole and a comma or full stop after them is a part of its own.
         cut = tokenizer.pre_tokenizer and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab, ab.")]
@@ -198,7 +198,7 @@ class WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 24 << 20) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", table_words: int = 250_000) -> DataFrame:
     """Token ids of every whole text plus ``end_id``, cut where longer than ``capacity``.
 
     Columns: the id, ``piece`` (from 0), ``start`` (ids of the document before it),
@@ -220,23 +220,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        # Text repeats its words: each is encoded once per task. When the table holds ``table_bytes``
-        # its words are set aside, and those that have not returned by the next time are dropped.
+        # Text repeats its words: each is encoded once per task, until the table is full.
         encoder = WordEncoder(tokenizer)
         table: dict[bytes, bytes] = {}
-        aside: dict[bytes, bytes] = {}
-        held = 0
         for batch in slices(batches, text_col, max_bytes=4 << 20):
             split = [(text.as_py() or "").encode().split() for text in batch.column(text_col)]
-            if held > table_bytes:
-                table, aside, held = {}, table, 0
-            new = set().union(*split).difference(table)
-            back = new.intersection(aside)
-            table.update(zip(back, map(aside.__getitem__, back)))
-            new = list(new - back)
-            ids = encoder(new)
-            table.update(zip(new, ids))
-            held += sum(map(len, new)) + sum(map(len, ids)) + 170 * len(new) + 200 * len(back)
+            if len(table) > table_words:
+                table.clear()
+            new = list(set().union(*split).difference(table))
+            table.update(zip(new, encoder(new)))
             keys, piece, start, length, ids = [], [], [], [], []
             for key, words in zip(batch.column(id_col).to_pylist(), split):
                 whole = b"".join(map(table.__getitem__, words)) + end
