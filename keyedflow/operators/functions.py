@@ -31,17 +31,20 @@ class SensorWatch(KeyedFunction):
         return None if event_ms is None else event_ms + self.ms, now_ms + self.ms
 
     def on_row(self, row, context):
-        n, *expected = context.state
-        following = self._expect(row.event_ms, context.now)
-        for clock, before, after in zip((EVENT, PROCESSING), expected, following):
-            if before is not None:
-                context.delete_timer(clock, before)
-            if after is not None:
-                context.set_timer(clock, after)
-        context.state = (n + 1, *following)
-        context.emit(row.seq, row.temp, n + 1, row.event_ms)
-        if row.temp is None or not row.temp > self.limit:  # NaN is not above the limit
-            context.emit(row.seq, row.temp, n + 1, row.event_ms, to="low")
+        seq, temp, event_ms = row.seq, row.temp, row.event_ms
+        n, overdue, silent = context.state
+        if overdue is not None:
+            context.delete_timer(EVENT, overdue)
+        if silent is not None:
+            context.delete_timer(PROCESSING, silent)
+        overdue, silent = self._expect(event_ms, context.now)
+        if overdue is not None:
+            context.set_timer(EVENT, overdue)
+        context.set_timer(PROCESSING, silent)
+        context.state = (n + 1, overdue, silent)
+        context.emit(seq, temp, n + 1, event_ms)
+        if temp is None or not temp > self.limit:  # NaN is not above the limit
+            context.emit(seq, temp, n + 1, event_ms, to="low")
 
     def on_timer(self, clock, at, context):
         context.emit(None, None, context.state[0], at, to="overdue" if clock == EVENT else "silent")

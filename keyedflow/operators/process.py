@@ -15,12 +15,13 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from keyedflow.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, HOT, Measure, plan_buckets, running, running_by_key
+from keyedflow.operators.scan import (BUCKET, DEFAULT_BUCKET_ROWS, HOT, Measure, bucket_carries, join_carries,
+                                      plan_buckets, replan, running_by_key)
 
 EVENT, PROCESSING = "event", "processing"
 MAIN = "main"
@@ -59,7 +60,7 @@ class KeyedFunction:
         raise NotImplementedError
 
 
-@dataclass
+@dataclass(slots=True)
 class Context:
     """What a keyed function can see and do for the key at hand."""
 
@@ -83,8 +84,12 @@ class Context:
         self.rows.append((to, self.key, *values))
 
     def next_due(self) -> tuple[str, int] | None:
-        reached = {EVENT: self.watermark, PROCESSING: self.now}
-        return min((t for t in self.timers if reached[t[0]] is not None and t[1] <= reached[t[0]]), default=None)
+        due = None
+        for timer in self.timers:
+            reached = self.watermark if timer[0] == EVENT else self.now
+            if reached is not None and timer[1] <= reached and (due is None or timer < due):
+                due = timer
+        return due
 
 
 def fire_due(function: KeyedFunction, context: Context) -> None:
@@ -109,6 +114,24 @@ def output_schema(function: KeyedFunction, key: T.StructField) -> T.StructType:
     return T.StructType([T.StructField("tag", T.StringType()), key, *T.StructType.fromDDL(function.output).fields])
 
 
+def plain_values(column: pa.Array) -> list:
+    """``column.to_pylist()``, many times faster for numbers, texts and UTC times."""
+    kind = column.type
+    if pa.types.is_string(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(kind) or pa.types.is_floating(kind):
+        if not column.null_count:
+            return column.to_numpy().tolist()
+        values = column.fill_null(0).to_numpy().tolist()
+        for at in column.is_null().to_numpy(zero_copy_only=False).nonzero()[0].tolist():
+            values[at] = None
+        return values
+    if kind == pa.timestamp("us", tz="UTC"):
+        zone = pa.scalar(0, kind).as_py().tzinfo
+        return [v and v.replace(tzinfo=zone) for v in column.to_numpy(zero_copy_only=False).tolist()]
+    return column.to_pylist()
+
+
 def process_table(df: DataFrame, key: str, function: KeyedFunction, order: str, event_ms: Column, now_ms: Column,
                   delay_ms: int = 2000, fire_pending: bool = True,
                   rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -122,33 +145,40 @@ def process_table(df: DataFrame, key: str, function: KeyedFunction, order: str,
     """
     schema = output_schema(function, df.schema[key])
     rows = df.withColumns({"event_ms": event_ms.cast("long"), "now_ms": now_ms.cast("long")})
+    group, carried = [key], function.carries()
+    # Busy keys are found before the watermark, whose pass over the table is then made once.
+    plan = plan_buckets(rows, [key], order, rows_per_bucket) if carried else None
+    split = plan is not None and plan.split
+    if split:
+        rows = plan.df.withColumnsRenamed({BUCKET: "_part", HOT: "_busy"})
     rows = running_by_key(rows, [], [order], order,
                           [Measure("_seen", "max", F.col("event_ms"), inclusive=False)], rows_per_bucket=rows_per_bucket)
     rows = rows.withColumn("watermark_ms", F.col("_seen") - F.lit(delay_ms)).drop("_seen")
-    group, carried = [key], function.carries()
-    if carried:
-        plan = plan_buckets(rows, [key], order, rows_per_bucket)
-        rows = plan.df.drop(BUCKET, HOT)
-        if plan.split:
-            last = plan.df.where(F.col(HOT)).groupBy(F.col(key).alias("_key")).agg(F.max(BUCKET).alias("_last"))
-            rows = running(plan, [order], carried, keep_plan=True).drop(HOT)
-            rows = rows.join(last, rows[key].eqNullSafe(last["_key"]), "left").drop("_key")
-            group = [key, BUCKET]
+    if split:
+        plan = replan(plan, rows.withColumnsRenamed({"_part": BUCKET, "_busy": HOT}))
+        carries = bucket_carries(plan, carried)
+        last = F.max("_k_" + BUCKET).over(Window.partitionBy("_k_" + key)).alias("_last")
+        rows = join_carries(plan, plan.df.drop(HOT), carries.select("*", last))
+        group = [key, BUCKET]
+    carry_names = ["_c_" + m.name for m in carried] if split else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow, current, context, ends = to_arrow_schema(schema), object(), None, True
+        carried_over = namedtuple("Carried", [n[3:] for n in carry_names])
         for batch in batches:
-            make = namedtuple("Row", batch.schema.names, rename=True)
-            at = [batch.schema.names.index(c) for c in group]
+            names = [n for n in batch.schema.names if n not in carry_names]
+            columns = [plain_values(batch.column(n)) for n in names]
+            places = zip(*(columns[names.index(c)] for c in group))
             done = []
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                row, place = make(*values), [values[i] for i in at]
+            for at, (place, row) in enumerate(zip(places, map(namedtuple("Row", names, rename=True)._make, zip(*columns)))):
                 if place != current:
                     done += finish(context, ends)
-                    split = len(group) > 1
-                    state, timers = (function.resume(row) if split and place[1] else (function.initial(), set()))
+                    if split and place[1]:
+                        state, timers = function.resume(carried_over(*(batch.column(n)[at].as_py() for n in carry_names)))
+                    else:
+                        state, timers = function.initial(), set()
                     current, context = place, Context(place[0], state, timers)
-                    ends = not split or values[-1] is None or values[-1] == place[1]
+                    ends = not split or row[-1] is None or row[-1] == place[1]
                 handle_row(function, context, row, row.watermark_ms, row.now_ms)
             if context:
                 done += context.rows
