@@ -5,92 +5,118 @@ from __future__ import annotations
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators.scan import (BUCKET, DEFAULT_BUCKET_ROWS, Measure, plan_buckets, replan, running,
+from keyedflow.operators.process import plain_values
+from keyedflow.operators.scan import (BUCKET, DEFAULT_BUCKET_ROWS, HOT, Measure, join_carries, plan_buckets,
                                       running_by_key)
 from keyedflow.operators.watermark import with_watermark_before
 
 NO_DROP_SCHEMA = "id string, alert_us long"
+EXITS_SCHEMA = f"id string, {BUCKET} long, entry_us long, exit_us long, first_v double, last_v double"
+PENDING_SCHEMA = f"_k_id string, _k_{BUCKET} long, due_us long, last_v double"
+ANY_TIME = np.iinfo(np.int64).max
 
 
-def _slices(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict]:
-    """Rows sorted by ``keys``, as NumPy columns for each of their values."""
-    held = None
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows sorted by id and bucket, as NumPy columns for each bucket."""
+    parts, place = [], None
     for batch in batches:
-        pdf = batch.to_pandas()
-        held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-        cuts = np.flatnonzero((held[keys] != held[keys].shift()).any(axis=1))
-        for start, end in zip(cuts, cuts[1:]):
-            yield {c: held[c].to_numpy()[start:end] for c in held}
-        held = held.iloc[cuts[-1]:] if len(cuts) else None
-    if held is not None and len(held):
-        yield {c: held[c].to_numpy() for c in held}
-
-
-def _slice_exits(delay_us: int):
-    """For each row of a slice that can be the first to set a deadline there, the deadline that is
-    pending after the slice. Each row points to the next one that sets a deadline after it; following
-    pointers of pointers leads to the last such row of the slice."""
+        columns = {n: c.to_numpy(zero_copy_only=False) for n, c in zip(batch.schema.names, batch.columns)}
+        ids, buckets = columns["id"], columns[BUCKET]
+        changes = np.flatnonzero((ids[1:] != ids[:-1]) | (buckets[1:] != buckets[:-1])) + 1
+        for start, end in zip([0, *changes], [*changes, len(ids)]):
+            if start == end:
+                continue
+            if parts and place != (ids[start], buckets[start]):
+                yield {n: np.concatenate([p[n] for p in parts]) for n in columns}
+                parts = []
+            place = ids[start], buckets[start]
+            parts.append({n: c[start:end] for n, c in columns.items()})
+    if parts:
+        yield {n: np.concatenate([p[n] for p in parts]) for n in parts[0]}
+
+
+def _bucket_exits(delay_us: int):
+    """For each row of a bucket that can be the first to set a deadline there, the deadline that is
+    pending after the bucket. Each row points to the next one that sets a deadline after it; following
+    pointers of pointers leads to the last such row of the bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches, ["id", "seg", BUCKET]):
-            clock = rows["clock_us"]
-            after = np.searchsorted(clock, clock + delay_us)
-            last = np.where(after < len(clock), after, np.arange(len(clock)))
+        for rows in _slices(batches):
+            clock, v, n = rows["clock_us"], rows["v"], len(rows["v"])
+            drops = np.append(np.flatnonzero(v[1:] < v[:-1]) + 1, n)
+            after = np.minimum(np.searchsorted(clock, clock + delay_us),
+                               drops[np.searchsorted(drops, np.arange(n), side="right").clip(max=len(drops) - 1)])
+            last = np.where(after < n, after, np.arange(n))
             while not np.array_equal(last, further := last[last]):
                 last = further
-            # An earlier deadline is over less than ``delay_us`` after the slice begins.
-            first = min(int(after[0]) + 1, len(clock))
+            # An earlier deadline is over less than ``delay_us`` after the bucket begins, or at its first drop.
+            first = min(int(after[0]) + 1, n)
+            entries = clock[:first].copy()
+            if after[0] < n:
+                entries[-1] = ANY_TIME
             yield pa.RecordBatch.from_pydict({
-                "id": rows["id"][:first], "seg": rows["seg"][:first], BUCKET: rows[BUCKET][:first],
-                "entry_us": clock[:first], "exit_us": clock[last[:first]] + delay_us})
+                "id": pa.array(rows["id"][:first], pa.string()), BUCKET: rows[BUCKET][:first], "entry_us": entries,
+                "exit_us": clock[last[:first]] + delay_us, "first_v": np.full(first, v[0], float),
+                "last_v": np.full(first, v[-1], float)})
 
     return run
 
 
 def _pending_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The deadline pending before each slice of a segment, from the exits of the slices in order."""
-    segment, due = None, None
-    for rows in _slices(batches, ["id", "seg", BUCKET]):
-        key = rows["id"][0], rows["seg"][0]
-        if key != segment:
-            segment, due = key, None
-        yield pa.RecordBatch.from_pydict({"id": [key[0]], "seg": [key[1]], BUCKET: rows[BUCKET][:1],
-                                          "due_us": pa.array([due], pa.int64())})
-        entry = 0 if due is None else int(np.searchsorted(rows["entry_us"], due))
+    """The deadline pending before each bucket of a key and the value before it, from the exits in order."""
+    key, due, value = object(), None, None
+    for rows in _slices(batches):
+        if rows["id"][0] != key:
+            key, due, value = rows["id"][0], None, None
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([key], pa.string()), pa.array(rows[BUCKET][:1], pa.int64()), pa.array([due], pa.int64()),
+             pa.array([value], pa.float64())], names=["_k_id", "_k_" + BUCKET, "due_us", "last_v"])
+        sets_at_once = due is None or rows["first_v"][0] < value
+        entry = 0 if sets_at_once else int(np.searchsorted(rows["entry_us"], due))
         if entry < len(rows["entry_us"]):
             due = int(rows["exit_us"][entry])
+        value = float(rows["last_v"][0])
 
 
-def _segment_chains(delay_us: int):
-    """Replay of the deadline chain inside each slice of a segment, rows sorted by seq.
-
-    A segment starts at a key's first row or at a drop row; within it, the row that
-    sets the deadline is followed by the first row at least ``delay_us`` later, and
-    so on. Each setter's deadline fires unless the next segment starts before it.
-    """
+def _deadlines(delay_us: int, split: bool):
+    """Replay of each key's deadline over its rows, or over those of one bucket of a busy key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur = None
-        setter_due = None
+        key = part = due = last = None
+        ends = False
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("id", "seg", BUCKET, "clock_us", "next_us", "due_us"))
             out_k, out_t = [], []
-            for k, g, part, now, next_us, due in zip(*columns):
-                if (k, g, part) != cur:
-                    cur, setter_due = (k, g, part), due
-                if setter_due is None or now >= setter_due:
-                    setter_due = now + delay_us
-                    if next_us is None or next_us >= setter_due:
-                        out_k.append(k)
-                        out_t.append(setter_due)
-            if out_k:
-                yield pa.RecordBatch.from_arrays([pa.array(out_k, pa.string()), pa.array(out_t, pa.int64())],
-                                                 names=["id", "alert_us"])
+            columns = (plain_values(batch.column(c)) for c in ("id", BUCKET, "clock_us", "v"))
+            for at, (k, b, now, v) in enumerate(zip(*columns)):
+                if b != part or k != key:
+                    if ends:
+                        out_k.append(key)
+                        out_t.append(due)
+                    key, part, due, last, ends = k, b, None, None, True
+                    if split:
+                        due, last, final = (batch.column(c)[at].as_py() for c in ("due_us", "last_v", "final"))
+                        ends = final is not False
+                if due is None:
+                    due = now + delay_us
+                elif due <= now:
+                    out_k.append(k)
+                    out_t.append(due)
+                    due = now + delay_us
+                elif v < last:
+                    due = now + delay_us
+                last = v
+            yield from alerts(out_k, out_t)
+        if ends:
+            yield from alerts([key], [due])
+
+    def alerts(keys: list, times: list) -> Iterator[pa.RecordBatch]:
+        if keys:
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(times, pa.int64())],
+                                             names=["id", "alert_us"])
 
     return run
 
@@ -106,47 +132,26 @@ def no_drop_alerts(df: DataFrame, key: str = "id", value: str = "temp", clock: s
     pending deadline (NaN comparisons never do); the last value is always updated.
     Deadlines still pending at the end fire. Null values are skipped.
 
-    After a key's first row a deadline is always pending, so a drop row always sets
-    the next deadline, and so does a row arriving ``seconds`` or more after the
-    previous one: such rows cut a key into independent segments. Two prefix
-    scans find each row's segment; each segment's first clock value tells the segment
-    before it when the next drop comes. What remains is the chain of deadline-setting rows
-    inside one segment. A segment of a busy key may span several slices of its rows: each slice
-    first tells which deadline it would leave behind for every row that the chain can enter at, these
-    few rows are followed in order, and then all slices are replayed at once.
+    Rows are shuffled once and each key is replayed in order. A busy key is cut into buckets: each
+    bucket first tells which deadline it would leave behind for every row that can set the first one
+    there, these few rows are followed in order, and then all buckets are replayed at once.
     """
     rows = (df.where(F.col(value).isNotNull())
             .select(F.col(key).alias("id"), F.col(order).alias("seq"),
                     F.unix_micros(F.col(clock)).alias("clock_us"), F.col(value).alias("v")))
     plan = plan_buckets(rows, ["id"], "seq", rows_per_bucket)
-    with_prev = running(plan, ["seq"], [
-        Measure("_prev", "max", F.struct(F.col("seq").alias("o"), F.col("v").alias("v"),
-                                         F.col("clock_us").alias("c")), inclusive=False)],
-        keep_plan=True)
-    prev = F.col("_prev.v")
-    drop = prev.isNotNull() & ~F.isnan("v") & ~F.isnan(prev) & (F.col("v") < prev)
-    # A row at least ``seconds`` after the key's previous row also sets a new deadline
-    # (the pending one is already due), so it starts a segment as well.
-    quiet = F.col("clock_us") - F.col("_prev.c") >= F.lit(seconds * 1_000_000)
-    starts = with_prev.withColumn("_start", (prev.isNull() | drop | quiet).cast("int"))
-    segged = running(replan(plan, starts), ["seq"], [Measure("seg", "sum", F.col("_start"))], keep_plan=True)
-    segged = segged.select("id", "seg", BUCKET, "seq", "clock_us")
-    segments = segged.groupBy("id", "seg").agg(F.min("clock_us").alias("next_us"),
-                                               (F.min(BUCKET) < F.max(BUCKET)).alias("long"))
-    following = segments.select("id", (F.col("seg") - 1).alias("seg"), "next_us")
-    joined = segged.join(following, ["id", "seg"], "left")
-    place, delay_us = ["id", "seg", BUCKET], seconds * 1_000_000
+    place, delay_us = ["id", BUCKET], seconds * 1_000_000
+    rows = plan.df.drop(HOT)
     if plan.split:
-        spanning = segged.join(segments.where("long").select("id", "seg"), ["id", "seg"])
-        exits = (spanning.repartition(*place).sortWithinPartitions(*place, "seq")
-                 .mapInArrow(_slice_exits(delay_us), f"id string, seg long, {BUCKET} long, entry_us long, exit_us long"))
-        pending = (exits.repartition("id", "seg").sortWithinPartitions(*place, "entry_us")
-                   .mapInArrow(_pending_before, f"id string, seg long, {BUCKET} long, due_us long"))
-        joined = joined.join(pending, place, "left")
-    else:
-        joined = joined.withColumn("due_us", F.lit(None).cast("long"))
-    ordered = joined.repartition(*place).sortWithinPartitions(*place, "seq")
-    alerts = ordered.mapInArrow(_segment_chains(delay_us), NO_DROP_SCHEMA)
+        busy = plan.df.where(F.col(HOT)).drop(HOT).withColumn("v", F.col("v").cast("double"))
+        exits = (busy.repartition(*place).sortWithinPartitions(*place, "seq")
+                 .mapInArrow(_bucket_exits(delay_us), EXITS_SCHEMA))
+        pending = (exits.repartition("id").sortWithinPartitions(*place, "entry_us")
+                   .mapInArrow(_pending_before, PENDING_SCHEMA))
+        final = F.col("_k_" + BUCKET) == F.max("_k_" + BUCKET).over(Window.partitionBy("_k_id"))
+        rows = join_carries(plan, rows, pending.select("*", final.alias("final")))
+    alerts = (rows.repartition(*place).sortWithinPartitions(*place, "seq")
+              .mapInArrow(_deadlines(delay_us, plan.split), NO_DROP_SCHEMA))
     return alerts.select(F.col("id").alias(key), F.timestamp_micros("alert_us").alias("alert_time"))
 
 

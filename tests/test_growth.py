@@ -30,3 +30,20 @@ def test_column_values_equal_those_of_arrow():
         got = plain_values(column)
         assert got == column.to_pylist() and list(map(type, got)) == list(map(type, column.to_pylist()))
     assert plain_values(columns[5])[0].utcoffset() == datetime.timedelta(0)
+
+
+def test_alerts_shuffle_the_readings_once(spark):
+    df = timed(spark).select("id", "seq", F.col("ts").cast("double").alias("temp"), F.timestamp_seconds("ts").alias("pt"))
+    assert plan_of(no_drop_alerts(df)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("rows_per_bucket", [4, 50])
+def test_alerts_across_the_buckets_of_busy_sensors(spark, rows_per_bucket):
+    rng, clock, rows = random.Random(8), 0, []
+    for i in range(400):
+        clock += rng.choice([0, 900_000, 4_000_000, 10_000_000])
+        rows.append({"seq": i, "id": rng.choice("aab"), "temp": rng.choice([1.0, 2.0, 2.0, 3.0, float("nan")]), "pt_us": clock})
+    df = spark.createDataFrame([(r["seq"], r["id"], r["temp"], r["pt_us"]) for r in rows],
+                               "seq long, id string, temp double, pt_us long").withColumn("pt", F.timestamp_micros("pt_us"))
+    found = no_drop_alerts(df, rows_per_bucket=rows_per_bucket).select("id", F.unix_micros("alert_time"))
+    assert sorted(map(tuple, found.collect())) == sorted(models.no_drop_alerts(rows))
