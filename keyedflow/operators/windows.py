@@ -12,7 +12,7 @@ from typing import Callable
 import numpy as np
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,14 +55,17 @@ def window_aggregate(df: DataFrame, keys: list[str], time_col: str, size: str,
 
 _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 _PARTIAL = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+# Sliding windows of a key are built for this many window lengths at a time.
+BLOCK_WINDOWS = 64
 
 
 def sliding_panes(df: DataFrame, keys: list[str], t_num: Column | str, size: int, slide: int,
                   aggs: dict[str, tuple[str, Column | str]], to_time=F.timestamp_seconds) -> DataFrame:
     """Sliding windows ``[s, s + size)`` for every ``s`` divisible by ``slide``, computed
     from panes: each key's rows are first aggregated per ``slide``-long pane (map-side
-    combined), then every pane's partial result is copied to the ``size / slide``
-    windows that contain it and merged. Rows are expanded after aggregation, not before.
+    combined). Panes are then sorted within blocks of a key's time, and every pane gives the
+    windows in which it is the first one, merged from the panes that follow it. So windows
+    are written as they are found, and a task never holds a table of them.
 
     ``t_num`` is a numeric time in the unit of ``size`` and ``slide``; ``aggs`` maps an
     output name to (``count`` | ``sum`` | ``min`` | ``max``, column). ``to_time`` turns
@@ -74,12 +77,31 @@ def sliding_panes(df: DataFrame, keys: list[str], t_num: Column | str, size: int
     pane = (t - F.pmod(t, F.lit(slide))).alias("_pane")
     partial = df.where(t.isNotNull()).groupBy(*keys, pane).agg(
         *[_PARTIAL[kind](expr).alias(name) for name, (kind, expr) in aggs.items()])
-    starts = F.sequence(F.col("_pane") - F.lit(size - slide), F.col("_pane"), F.lit(slide))
-    expanded = partial.select(*keys, F.explode(starts).alias("_s"), *aggs)
-    merged = expanded.groupBy(*keys, "_s").agg(
-        *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()])
-    return merged.select(*keys, to_time(F.col("_s")).alias("window_start"),
-                         to_time(F.col("_s") + F.lit(size)).alias("window_end"), *aggs)
+    # A block makes the windows that start in it; the last of them reach into the next block.
+    length, reach, at = BLOCK_WINDOWS * size, size - slide, F.col("_pane")
+    block = at - F.pmod(at, F.lit(length))
+    blocks = F.when(at - block < F.lit(reach), F.array(block - F.lit(length), block)).otherwise(F.array(block))
+    placed = partial.select(*keys, "_pane", *aggs, F.explode(blocks).alias("_block"))
+    ordered = Window.partitionBy(*keys, "_block").orderBy("_pane")
+    first = F.greatest(F.lag("_pane").over(ordered) + F.lit(slide), at - F.lit(reach), F.col("_block"))
+    last = F.least(at, F.col("_block") + F.lit(length - slide))
+    ahead = F.collect_list(F.struct("_pane", *aggs)).over(ordered.rangeBetween(Window.currentRow, reach))
+    found = (placed.select(*keys, first.alias("_first"), last.alias("_last"), ahead.alias("_ahead"))
+             .where(F.col("_first") <= F.col("_last"))
+             .select(*keys, "_ahead", F.explode(F.sequence("_first", "_last", F.lit(slide))).alias("_s")))
+    inside = F.filter("_ahead", lambda p: p["_pane"] < F.col("_s") + F.lit(size))
+    types = partial.agg(*[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]).schema
+    return found.select(*keys, to_time(F.col("_s")).alias("window_start"),
+                        to_time(F.col("_s") + F.lit(size)).alias("window_end"),
+                        *[_merged(kind, inside[name], types[name].dataType).alias(name)
+                          for name, (kind, _) in aggs.items()])
+
+
+def _merged(kind: str, values: Column, to: T.DataType) -> Column:
+    """The partial results of several panes as one; nulls count for nothing."""
+    if kind in ("min", "max"):
+        return F.array_min(values) if kind == "min" else F.array_max(values)
+    return F.aggregate(values, F.lit(None).cast(to), lambda so_far, v: F.coalesce(so_far + v, so_far, v).cast(to))
 
 
 def gapped_hop(df: DataFrame, key: str, ts_col: str, size: int, slide: int,

@@ -47,3 +47,10 @@ def test_alerts_across_the_buckets_of_busy_sensors(spark, rows_per_bucket):
                                "seq long, id string, temp double, pt_us long").withColumn("pt", F.timestamp_micros("pt_us"))
     found = no_drop_alerts(df, rows_per_bucket=rows_per_bucket).select("id", F.unix_micros("alert_time"))
     assert sorted(map(tuple, found.collect())) == sorted(models.no_drop_alerts(rows))
+
+
+def test_sliding_windows_are_written_as_they_are_found(spark):
+    # Above the step that makes several windows of a pane, nothing gathers them again.
+    windows = W.sliding_panes(timed(spark), ["id"], "ts", 30, 5, {"cnt": ("count", F.lit(1))})
+    above, expansion, _ = plan_of(windows).partition("Generate explode")
+    assert expansion and "Aggregate" not in above and "Exchange" not in above
