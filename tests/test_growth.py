@@ -54,3 +54,15 @@ def test_sliding_windows_are_written_as_they_are_found(spark):
     windows = W.sliding_panes(timed(spark), ["id"], "ts", 30, 5, {"cnt": ("count", F.lit(1))})
     above, expansion, _ = plan_of(windows).partition("Generate explode")
     assert expansion and "Aggregate" not in above and "Exchange" not in above
+
+
+def test_sliding_windows_equal_those_of_spark_across_blocks_and_gaps(spark):
+    rng, block = random.Random(3), 30 * W.BLOCK_WINDOWS
+    times = [block * b + rng.choice([-31, -30, -26, -5, -1, 0, 4, 24, 25, 29, 30]) for b in (-1, 0, 1, 5) for _ in range(9)]
+    df = spark.createDataFrame([(rng.choice(["a", "b", None]), t, rng.choice([None, 1.0, 2.5])) for t in times],
+                               "id string, ts long, temp double")
+    aggs = {"cnt": ("count", F.lit(1)), "total": ("sum", "temp"), "low": ("min", "temp"), "high": ("max", "temp")}
+    want = W.window_aggregate(W.event_time(df), ["id"], "rt", "30 seconds", slide="5 seconds", aggs=[
+        F.count(F.lit(1)).alias("cnt"), F.sum("temp").alias("total"), F.min("temp").alias("low"), F.max("temp").alias("high")])
+    got = W.sliding_panes(df, ["id"], "ts", 30, 5, aggs)
+    assert got.dtypes == want.dtypes and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
