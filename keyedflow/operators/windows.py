@@ -144,8 +144,11 @@ def session_ids(df: DataFrame, key: str, time_num: Column | str, gap: int, order
 def sessions(df: DataFrame, key: str, time_num: Column | str, gap: int, aggs: list[Column],
              order: str = "seq", rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Batch session windows: ``key, _session, _last`` plus ``aggs`` per session."""
-    rows = session_ids(df, key, time_num, gap, order, rows_per_bucket)
-    return rows.groupBy(key, "_session").agg(F.max("_t").alias("_last"), *aggs)
+    rows = session_ids(df, key, time_num, gap, order, rows_per_bucket).repartition(key, "_session")
+    # With a struct among the results, Spark aggregates sorted rows, which it can spill bit by bit, and
+    # keeps no table of all sessions in memory.
+    found = rows.groupBy(key, "_session").agg(F.max(F.struct("_t")).alias("_last"), *aggs)
+    return found.withColumn("_last", F.col("_last._t"))
 
 
 def stream_sessions(df: DataFrame, key: str, time_col: str, gap: str, aggs: list[Column],

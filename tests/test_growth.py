@@ -66,3 +66,8 @@ def test_sliding_windows_equal_those_of_spark_across_blocks_and_gaps(spark):
         F.count(F.lit(1)).alias("cnt"), F.sum("temp").alias("total"), F.min("temp").alias("low"), F.max("temp").alias("high")])
     got = W.sliding_panes(df, ["id"], "ts", 30, 5, aggs)
     assert got.dtypes == want.dtypes and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_sessions_keep_no_table_in_memory(spark):
+    plan = plan_of(W.sessions(timed(spark), "id", "ts", 5, [F.count(F.lit(1)).alias("cnt")]))
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
