@@ -1,8 +1,9 @@
 """Time windows (tumbling, sliding, gapped hops, offsets), sessions and count windows.
 
 Time windows are half-open ``[start, end)`` and aligned to the epoch (plus an
-optional offset). They are plain grouped aggregations, so Spark aggregates each
-map partition before the shuffle and a hot key costs no more than a cold one.
+optional offset). Except for sliding ones on tables (``sliding_panes``), they are plain
+grouped aggregations, so Spark aggregates each map partition before the shuffle and a hot
+key costs no more than a cold one.
 """
 
 from __future__ import annotations
@@ -57,15 +58,19 @@ _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 _PARTIAL = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 # Sliding windows of a key are built for this many window lengths at a time.
 BLOCK_WINDOWS = 64
+# One task makes the sliding windows of about this many rows.
+ROWS_PER_TASK = 1 << 18
 
 
 def sliding_panes(df: DataFrame, keys: list[str], t_num: Column | str, size: int, slide: int,
-                  aggs: dict[str, tuple[str, Column | str]], to_time=F.timestamp_seconds) -> DataFrame:
+                  aggs: dict[str, tuple[str, Column | str]], to_time=F.timestamp_seconds,
+                  rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Sliding windows ``[s, s + size)`` for every ``s`` divisible by ``slide``, computed
-    from panes: each key's rows are first aggregated per ``slide``-long pane (map-side
-    combined). Panes are then sorted within blocks of a key's time, and every pane gives the
-    windows in which it is the first one, merged from the panes that follow it. So windows
-    are written as they are found, and a task never holds a table of them.
+    from panes. Rows are counted, then dealt by key and block of time to as many tasks as give
+    each about ``rows_per_task``, so a task needs no more memory when the table grows. There
+    they are aggregated per ``slide``-long pane. The panes of a block are sorted, and every
+    pane gives the windows in which it is the first one, merged from the panes that follow it.
+    So windows are written as they are found, and a task never holds a table of them.
 
     ``t_num`` is a numeric time in the unit of ``size`` and ``slide``; ``aggs`` maps an
     output name to (``count`` | ``sum`` | ``min`` | ``max``, column). ``to_time`` turns
@@ -74,14 +79,15 @@ def sliding_panes(df: DataFrame, keys: list[str], t_num: Column | str, size: int
     if size % slide:
         raise ValueError("size must be a multiple of slide")
     t = F.col(t_num) if isinstance(t_num, str) else t_num
-    pane = (t - F.pmod(t, F.lit(slide))).alias("_pane")
-    partial = df.where(t.isNotNull()).groupBy(*keys, pane).agg(
-        *[_PARTIAL[kind](expr).alias(name) for name, (kind, expr) in aggs.items()])
+    rows = df.where(t.isNotNull())
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
     # A block makes the windows that start in it; the last of them reach into the next block.
     length, reach, at = BLOCK_WINDOWS * size, size - slide, F.col("_pane")
     block = at - F.pmod(at, F.lit(length))
     blocks = F.when(at - block < F.lit(reach), F.array(block - F.lit(length), block)).otherwise(F.array(block))
-    placed = partial.select(*keys, "_pane", *aggs, F.explode(blocks).alias("_block"))
+    placed = (rows.withColumn("_pane", t - F.pmod(t, F.lit(slide))).withColumn("_block", F.explode(blocks))
+              .repartition(tasks, *keys, "_block").groupBy(*keys, "_block", "_pane")
+              .agg(*[_PARTIAL[kind](expr).alias(name) for name, (kind, expr) in aggs.items()]))
     ordered = Window.partitionBy(*keys, "_block").orderBy("_pane")
     first = F.greatest(F.lag("_pane").over(ordered) + F.lit(slide), at - F.lit(reach), F.col("_block"))
     last = F.least(at, F.col("_block") + F.lit(length - slide))
@@ -90,7 +96,7 @@ def sliding_panes(df: DataFrame, keys: list[str], t_num: Column | str, size: int
              .where(F.col("_first") <= F.col("_last"))
              .select(*keys, "_ahead", F.explode(F.sequence("_first", "_last", F.lit(slide))).alias("_s")))
     inside = F.filter("_ahead", lambda p: p["_pane"] < F.col("_s") + F.lit(size))
-    types = partial.agg(*[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]).schema
+    types = placed.agg(*[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]).schema
     return found.select(*keys, to_time(F.col("_s")).alias("window_start"),
                         to_time(F.col("_s") + F.lit(size)).alias("window_end"),
                         *[_merged(kind, inside[name], types[name].dataType).alias(name)

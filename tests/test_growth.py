@@ -56,6 +56,15 @@ def test_sliding_windows_are_written_as_they_are_found(spark):
     assert expansion and "Aggregate" not in above and "Exchange" not in above
 
 
+def test_more_tasks_make_the_sliding_windows_of_more_rows(spark):
+    df, aggs = spark.range(3000).select((F.col("id") % 7).alias("id"), F.col("id").alias("ts")), {"cnt": ("count", F.lit(1))}
+    few, many = (W.sliding_panes(df, ["id"], "ts", 30, 5, aggs, rows_per_task=n) for n in (3000, 100))
+    # Rows move once, and nothing aggregates them before.
+    below = plan_of(many).partition("Exchange hashpartitioning(id")[2]
+    assert "_block" in below and ", 30), REPARTITION_BY_NUM" in below and "Aggregate" not in below and "Exchange" not in below
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_sliding_windows_equal_those_of_spark_across_blocks_and_gaps(spark):
     rng, block = random.Random(3), 30 * W.BLOCK_WINDOWS
     times = [block * b + rng.choice([-31, -30, -26, -5, -1, 0, 4, 24, 25, 29, 30]) for b in (-1, 0, 1, 5) for _ in range(9)]
