@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -14,13 +15,17 @@ import regex
 from keyedflow.llm.bpe import SPACE, SPLIT, byte_letters
 from keyedflow.llm.common import RecentWords
 
+# Letters of the Latin blocks, all of them letters in the vocabulary's pattern too.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+
 
 class TextEncoder:
     """Token ids of texts, as the library gives them without special tokens added.
 
-    Byte-level vocabularies never join a word with the white space after it, so the words of a
-    text, each with the white space before it, are encoded on their own and looked up when they
-    return. New words are cut by the vocabulary's pattern, and new parts go to the library's model.
+    Byte-level vocabularies never join a word with the white space after it, nor letters with the
+    signs after them. So the words of a text, each with the white space before it, and the signs
+    that follow them are encoded on their own and looked up when they return. A new word of Latin
+    letters goes to the library's model; others are cut by the vocabulary's pattern first.
     Other vocabularies encode each text in one call. Special tokens inside a text get their own
     id, or with ``plain_special`` count as ordinary text.
     """
@@ -40,12 +45,14 @@ class TextEncoder:
                         and cutter.get("use_regex", True) and not cutter["add_prefix_space"])
         added = [] if plain_special else [t["content"] for t in spec["added_tokens"]]
         self.at_special = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
-        self.words = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
+        # Letters count as a whole word only if no other character outside ASCII follows, which may be a letter.
+        self.words = re.compile(f" ?[{LATIN}]++(?![^\\x00-\\x7F])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
+        self.plain = re.compile(f" ?[{LATIN}]+").fullmatch
         self.cut = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])").search
         self.split = regex.compile(SPLIT).findall
         self.letters = byte_letters()
-        self.parts = RecentWords(self._part, table_bytes // 2)
-        self.table = RecentWords(self._word, table_bytes // 2)
+        self.parts = RecentWords(self._part, table_bytes // 8)
+        self.table = RecentWords(self._word, table_bytes - table_bytes // 8)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -58,10 +65,8 @@ class TextEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and (word.isalpha() or word[0] == " " and word[1:].isalpha()):
-            return self._part(word)  # letters alone, after at most one space, are one part
-        if word[-1] in ",." and word.isascii() and word[1:-1].isalpha() and (word[0] == " " or word[0].isalpha()):
-            return self.parts[word[:-1]] + self.parts[word[-1]]  # such a sign after letters is the next one
+        if self.plain(word):
+            return self._part(word)
         return b"".join(map(self.parts.__getitem__, self.split(word)))
 
     def _stretches(self, text: str, size: int = 1 << 20) -> Iterator[str]:
@@ -80,3 +85,13 @@ class TextEncoder:
         return b"".join(self._whole(part) if odd else b"".join(
             b"".join(map(self.table.__getitem__, self.words(stretch))) for stretch in self._stretches(part))
                         for odd, part in ((n % 2, part) for n, part in enumerate(parts)))
+
+
+def kept_encoder(tokenizer_file: str, table_bytes: int = 256 << 20) -> TextEncoder:
+    """The encoder of this Python process, which its later tasks use again with the words it knows."""
+    return _kept(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns, table_bytes)
+
+
+@lru_cache(maxsize=1)
+def _kept(tokenizer_file: str, changed: int, table_bytes: int) -> TextEncoder:
+    return TextEncoder(tokenizer_file, table_bytes=table_bytes)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from keyedflow.llm.common import slices
-from keyedflow.llm.encoding import TextEncoder
+from keyedflow.llm.encoding import TextEncoder, kept_encoder
 
 MARK = b"ids\x00"
 HEADER = "<4sI32s"  # mark, bytes per id, SHA-256 of the dictionary
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         system, base = _file_system(folder)
         system.create_dir(f"{base}/data", recursive=True)
         name, part = f"{uuid.uuid4().hex}.ids", TaskContext.get().partitionId()
-        encoder = TextEncoder(tokenizer_file)
+        encoder = kept_encoder(tokenizer_file)
         compress = zstandard.ZstdCompressor(level=level, dict_data=_dictionary(content)).compress
         offset, before = struct.calcsize(HEADER), 0
         with system.open_output_stream(f"{base}/data/{name}") as out:

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from keyedflow.llm import tokenfiles
-from keyedflow.llm.encoding import TextEncoder
+from keyedflow.llm.encoding import TextEncoder, kept_encoder
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts: null, empty, a special token, no spaces, repeated rows, a long one.
@@ -50,3 +50,18 @@ def test_words_on_their_own_encode_like_the_whole_text(plain):
     whole.encode_special_tokens = plain
     for text in [t or "" for t in TEXTS] + ["a\n\n b\t\x85c \x1c d'll  ", "é　　x<|endoftext|><|endoftext|>"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_later_tasks_of_a_process_know_the_words_of_earlier_ones():
+    encoder, whole = kept_encoder(BYTES), Tokenizer.from_file(BYTES)
+    encoder.encode("some known, words")
+    assert kept_encoder(BYTES) is encoder and " known" in encoder.table
+    encoder.table.compute = encoder.parts.compute = None  # a word that is not known would fail now
+    assert np.frombuffer(encoder.encode("some words, known"), "<u4").tolist() == whole.encode("some words, known").ids
+    encoder.table.compute, encoder.parts.compute = encoder._word, encoder._part
+
+
+def test_letters_end_where_the_vocabulary_ends_them():
+    encoder, whole = TextEncoder(BYTES), Tokenizer.from_file(BYTES)
+    for text in ["abce\u0301f", "ab\u0250c, d\u00d7e\u00f7f", "don't, d'll \u00fcber-\u00e9t\u00e9.", "ab\u0436 ab\u4e2d ab\u00aa", "a1b_c"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
