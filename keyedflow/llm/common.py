@@ -41,10 +41,13 @@ class RecentWords(dict):
         super().__init__()
         self.compute, self.max_bytes, self.held, self.aside = compute, max_bytes // 2, 0, {}
 
-    def __missing__(self, word):
+    def _make_room(self) -> None:
         if self.held >= self.max_bytes:
             self.aside, self.held = dict(self), 0
             self.clear()
+
+    def __missing__(self, word):
+        self._make_room()
         value = self.aside.pop(word, None)
         if value is None:
             value = self.compute(word)
@@ -52,6 +55,21 @@ class RecentWords(dict):
         self.held += 5 * len(word) + 200  # the word, a value of about its size, their places
         return value
 
+    def learn(self, words: set, compute_all: Callable[[list], list], at_once: int = 10_000) -> None:
+        """Take in all ``words``, which stay until the next call; new ones are computed many at once."""
+        self._make_room()
+        missing, new = [word for word in words if word not in self], []
+        for word in missing:
+            value = self.aside.pop(word, None)
+            if value is None:
+                new.append(word)
+            else:
+                self[word] = value
+        for at in range(0, len(new), at_once):
+            part = new[at:at + at_once]
+            self.update(zip(part, compute_all(part)))
+        self.held += 5 * sum(map(len, missing)) + 200 * len(missing)
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the session's shared checkpoint folder.

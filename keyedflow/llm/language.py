@@ -184,5 +184,6 @@ def predict_language(model: LanguageModel, text: Column | str = "text") -> Colum
                 best = int(p.argmax())
                 out.append((model.languages[best], float(p[best]), bool(p[best] >= model.threshold)))
             yield pd.DataFrame(out, columns=["lang", "score", "accepted"])
+        del table  # it and ``add`` refer to each other and would outlive their task until a full garbage collection
 
     return predict(text)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.common import WordTable, saved, slices
+from keyedflow.llm.common import RecentWords, saved, slices
 
 
 @dataclass
@@ -159,10 +159,12 @@ class WordEncoder:
     than words, are looked up in a table before the tokenizer's model is asked.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+    def __init__(self, tokenizer, table_bytes: int = 16 << 20):
+        self.tokenizer, model = tokenizer, tokenizer.model
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.parts = WordTable(lambda part: np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes())
+        # The table must not refer back to this encoder: both would outlive their task until a full garbage collection.
+        self.parts = RecentWords(lambda part: np.array([t.id for t in model.tokenize(part)], "<u4").tobytes(),
+                                 table_bytes)
 
         # Whether letters stay whole and a comma or full stop after them is a part of its own.
         cut = tokenizer.pre_tokenizer and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab, ab.")]
@@ -198,7 +200,7 @@ class WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text", table_words: int = 250_000) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 48 << 20) -> DataFrame:
     """Token ids of every whole text plus ``end_id``, cut where longer than ``capacity``.
 
     Columns: the id, ``piece`` (from 0), ``start`` (ids of the document before it),
@@ -220,15 +222,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        # Text repeats its words: each is encoded once per task, until the table is full.
+        # Text repeats its words: those that keep returning are encoded once per task.
         encoder = WordEncoder(tokenizer)
-        table: dict[bytes, bytes] = {}
-        for batch in slices(batches, text_col, max_bytes=4 << 20):
+        table = RecentWords(encoder, table_bytes)
+        for batch in slices(batches, text_col, max_bytes=1 << 20):
             split = [(text.as_py() or "").encode().split() for text in batch.column(text_col)]
-            if len(table) > table_words:
-                table.clear()
-            new = list(set().union(*split).difference(table))
-            table.update(zip(new, encoder(new)))
+            table.learn(set().union(*split), encoder)
             keys, piece, start, length, ids = [], [], [], [], []
             for key, words in zip(batch.column(id_col).to_pylist(), split):
                 whole = b"".join(map(table.__getitem__, words)) + end

@@ -1,12 +1,16 @@
 """Operators on small made-up rows, against brute force, round trips and held-out labels."""
 
+import gc
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 import corpus_pipeline
 from keyedflow.llm import bpe, chat, hamming, language, lattice, licenses, minhash, packing, shards, toxicity
@@ -64,6 +68,35 @@ def test_packing_of_odd_texts(spark):
     assert packing.pack_documents(empty(docs), WORDS).count() == 0
 
 
+def test_encoding_many_new_words_takes_little_memory():
+    """Also with garbage collection off, a task leaves nothing in the Python process, which later tasks use again."""
+    class Rows:  # gives back what the tasks of a DataFrame would run
+        schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    encode = packing.token_pieces(Rows(), WORDS)
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    texts = [" ".join(f"{n:x}{i:03x}-{i:x}".translate(letters) for i in range(1000)) for n in range(100)]  # none returns
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts)], ["doc_id", "text"])
+    list(encode(iter([batch.slice(0, 1)])))  # loads the libraries
+    gc.collect()
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert sum(pieces.num_rows for pieces in encode(iter([batch]))) >= 100
+        left, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert left < 1 << 20
+    assert peak < 48 << 20
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_packing_plan_is_never_worse_than_plain_best_fit(seed):
     rng = np.random.default_rng(seed)
