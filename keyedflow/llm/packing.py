@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.common import RecentWords, saved, slices
+from keyedflow.llm.encoding import kept_western
 
 
 @dataclass
@@ -222,15 +223,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        # Text repeats its words: those that keep returning are encoded once per task.
+        # Western text is encoded as it comes. Of other words, those that keep returning are encoded once per task.
+        western = kept_western(tokenizer_file)
+        stretches = western.stretches if western else lambda text: [text.encode().split()]
         encoder = WordEncoder(tokenizer)
         table = RecentWords(encoder, table_bytes)
         for batch in slices(batches, text_col, max_bytes=1 << 20):
-            split = [(text.as_py() or "").encode().split() for text in batch.column(text_col)]
-            table.learn(set().union(*split), encoder)
+            split = [stretches(text.as_py() or "") for text in batch.column(text_col)]
+            table.learn(set().union(*(part for parts in split for part in parts if isinstance(part, list))), encoder)
             keys, piece, start, length, ids = [], [], [], [], []
-            for key, words in zip(batch.column(id_col).to_pylist(), split):
-                whole = b"".join(map(table.__getitem__, words)) + end
+            for key, parts in zip(batch.column(id_col).to_pylist(), split):
+                whole = b"".join(western.encode(part) if isinstance(part, str) else b"".join(map(table.__getitem__, part))
+                                 for part in parts) + end
                 for n, at in enumerate(range(0, len(whole), width)):
                     part = whole[at:at + width]
                     keys.append(key)

@@ -4,6 +4,7 @@ import gc
 import hashlib
 import os
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 import corpus_pipeline
 from keyedflow.llm import bpe, chat, hamming, language, lattice, licenses, minhash, packing, shards, toxicity
 from keyedflow.llm.components import components
+from keyedflow.llm.encoding import kept_western
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -68,6 +70,41 @@ def test_packing_of_odd_texts(spark):
     assert packing.pack_documents(empty(docs), WORDS).count() == 0
 
 
+def test_western_text_is_encoded_like_the_library_does():
+    encoder, whole = kept_western(WORDS), tokenizer(WORDS)
+    assert kept_western(BYTES) is None  # that vocabulary cuts texts in another way
+    known = [chr(c) for c in range(0x250) if not encoder.other(chr(c))]
+    rng = np.random.default_rng(0)
+    texts = [f"{c} a{c}b {c}{c}1'{c}e'{c} {c}'S" for c in known]
+    texts += ["".join(rng.choice(known, n)) for n in (*range(1, 200), 3000)]
+    texts += ["".join(rng.choice([*letters], n)) for letters in ("etaoinshr", "-.,!*") for n in (99, 101, 499, 501, 20_000)]
+    for text in [*texts, "", " "]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert encoder.encode("two words " * 120_000) == encoder.encode("two words") * 120_000
+
+
+def test_new_words_are_encoded_faster_than_by_the_library():
+    class Rows:  # gives back what the tasks of a DataFrame would run
+        schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    encode, whole = packing.token_pieces(Rows(), WORDS), tokenizer(WORDS)
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    text = " ".join(f"{n:05x}{n * 7919 % 65536:04x}".translate(letters) for n in range(50_000))  # made up, none returns
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(["first", text])], ["doc_id", "text"])
+    list(encode(iter([batch.slice(0, 1)])))  # loads the vocabulary
+    began = time.process_time()
+    whole.encode(text, add_special_tokens=False)
+    library = time.process_time() - began
+    assert sum(pieces.num_rows for pieces in encode(iter([batch.slice(1)]))) > 1
+    assert time.process_time() - began - library < library * 2 / 3
+
+
 def test_encoding_many_new_words_takes_little_memory():
     """Also with garbage collection off, a task leaves nothing in the Python process, which later tasks use again."""
     class Rows:  # gives back what the tasks of a DataFrame would run
