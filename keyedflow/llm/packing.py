@@ -17,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -219,14 +220,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        @lru_cache(maxsize=1)
+        def word_encoder() -> WordEncoder:  # takes much memory, so it is loaded when a word needs it
+            tokenizer = Tokenizer.from_file(tokenizer_file)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return WordEncoder(tokenizer)
+
+        def encoder(words: list[bytes]) -> list[bytes]:
+            return word_encoder()(words)
 
         # Western text is encoded as it comes. Of other words, those that keep returning are encoded once per task.
         western = kept_western(tokenizer_file)
         stretches = western.stretches if western else lambda text: [text.encode().split()]
-        encoder = WordEncoder(tokenizer)
         table = RecentWords(encoder, table_bytes)
         for batch in slices(batches, text_col, max_bytes=1 << 20):
             split = [stretches(text.as_py() or "") for text in batch.column(text_col)]

@@ -25,6 +25,17 @@ ODD = [None, "", " \n\t ", "Ünïcode  two  spaces\n\n next", "a<|endoftext|> b
        "x" * 5000, "same text here", "same text here", "word " * 6000, " nbsp em \x1c fs"]
 
 
+class Rows:
+    """Gives back what the tasks of a DataFrame would run."""
+    schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
 def odd_docs(spark):
     rows = [(i, t, "other", None) for i, t in enumerate(ODD)]
     return spark.createDataFrame(rows, "doc_id long, text string, size string, ids string")
@@ -83,16 +94,23 @@ def test_western_text_is_encoded_like_the_library_does():
     assert encoder.encode("two words " * 120_000) == encoder.encode("two words") * 120_000
 
 
-def test_new_words_are_encoded_faster_than_by_the_library():
-    class Rows:  # gives back what the tasks of a DataFrame would run
-        schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
-
-        def select(self, *columns):
-            return self
+def test_tasks_load_the_tokenizer_only_for_words_that_need_it(monkeypatch):
+    """It takes much memory beside the vocabulary that the Python process keeps."""
+    encode, whole = packing.token_pieces(Rows(), WORDS), tokenizer(WORDS)
+    texts = pa.RecordBatch.from_arrays([pa.array(range(len(ODD))), pa.array(ODD)], ["doc_id", "text"])
+    ids = {}
+    for pieces in encode(iter([texts])):
+        for i, part in zip(pieces.column("doc_id").to_pylist(), pieces.column("ids").to_pylist()):
+            ids[i] = ids.get(i, b"") + part
+    assert [np.frombuffer(ids[i], "<u4").tolist() for i in range(len(ODD))] == [
+        whole.encode(text or "", add_special_tokens=False).ids + [1] for text in ODD]
+    monkeypatch.setattr(packing, "WordEncoder", None)
+    assert sum(pieces.num_rows for pieces in encode(iter([texts.slice(6, 3)]))) == 3
+    with pytest.raises(TypeError):
+        list(encode(iter([texts.slice(5, 1)])))
 
-        def mapInArrow(self, function, schema):
-            return function
 
+def test_new_words_are_encoded_faster_than_by_the_library():
     encode, whole = packing.token_pieces(Rows(), WORDS), tokenizer(WORDS)
     letters = str.maketrans("0123456789", "ghijklmnop")
     text = " ".join(f"{n:05x}{n * 7919 % 65536:04x}".translate(letters) for n in range(50_000))  # made up, none returns
@@ -107,15 +125,6 @@ def test_new_words_are_encoded_faster_than_by_the_library():
 
 def test_encoding_many_new_words_takes_little_memory():
     """Also with garbage collection off, a task leaves nothing in the Python process, which later tasks use again."""
-    class Rows:  # gives back what the tasks of a DataFrame would run
-        schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
-
-        def select(self, *columns):
-            return self
-
-        def mapInArrow(self, function, schema):
-            return function
-
     encode = packing.token_pieces(Rows(), WORDS)
     letters = str.maketrans("0123456789", "ghijklmnop")
     texts = [" ".join(f"{n:x}{i:03x}-{i:x}".translate(letters) for i in range(1000)) for n in range(100)]  # none returns
